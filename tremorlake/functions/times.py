@@ -17,6 +17,12 @@ def epoch_ms_to_timestamp(milliseconds: str) -> Column:
     return F.expr(f"timestamp_seconds(if(abs({seconds}) <= {_MAX_TIMESTAMP_SECONDS}, {seconds}, NULL))")
 
 
+def plausible_timestamp(milliseconds: str) -> Column:
+    """:func:`epoch_ms_to_timestamp`, but null outside the years 1600 to 9999."""
+    first, last = midnight_ms_sql("DATE'1600-01-01'"), midnight_ms_sql("DATE'9999-12-31' + 1")
+    return F.when(F.expr(f"{milliseconds} >= {first} AND {milliseconds} < {last}"), epoch_ms_to_timestamp(milliseconds))
+
+
 def midnight(day: date | str) -> Column:
     """The instant at which a day begins."""
     return F.expr(f"TIMESTAMP_LTZ'{day} 00:00:00Z'")

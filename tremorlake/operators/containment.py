@@ -15,24 +15,26 @@ from pyspark.sql import functions as F
 
 from tremorlake.functions.projection import valid_position_sql
 from tremorlake.operators import outlines
-from tremorlake.operators.joins import lookup_table
+from tremorlake.operators.joins import Lookup
 from tremorlake.operators.partitions import partition_by
 
 CELL_DEGREES = 0.5
 
+_EDGE_BYTES, _POLYGON_BYTES = 56, 128
+
 
 @dataclass(frozen=True)
 class ContainmentIndex:
     """The polygons that reach each grid cell."""
 
-    cells: DataFrame
+    cells: Lookup
     cell_degrees: float
 
     @classmethod
     def of_layer(cls, layer: DataFrame, cell_degrees: float = CELL_DEGREES) -> "ContainmentIndex":
         """Index a layer. Smaller cells make a larger index and cheaper lookups, never other answers."""
-        entries = "sum(size(_polygons) + size(flatten(_polygons.edges)))"
-        return cls(lookup_table(_index_cells(layer, cell_degrees), entries), cell_degrees)
+        cell_bytes = f"{_POLYGON_BYTES} * size(_polygons) + {_EDGE_BYTES} * size(flatten(_polygons.edges))"
+        return cls(Lookup.of(_index_cells(layer, cell_degrees), cell_bytes), cell_degrees)
 
     def touching(self, points: DataFrame, output: str, x: str = "longitude", y: str = "latitude") -> DataFrame:
         """Add ``output``: the features that hold each point or have it on a ring, lowest id first.
@@ -47,10 +49,13 @@ class ContainmentIndex:
         touches = f"(size(filter(p.edges, e -> {flips})) % 2 = 1) != p.odd OR exists(p.edges, e -> {on_edge})"
         features = f"coalesce(array_distinct(filter(_polygons, p -> {touches})._feature), array())"
         valid = valid_position_sql(x, y)
-        same_cell = f"""_column = floor(if({valid}, {x}, NULL) / {self.cell_degrees}D)
-            AND _row = floor(if({valid}, {y}, NULL) / {self.cell_degrees}D)"""
-        joined = points.join(self.cells, F.expr(same_cell), "left")
-        return joined.withColumn(output, F.expr(features)).drop(*self.cells.columns)
+        located = points.selectExpr(
+            "*",
+            f"floor(if({valid}, {x}, NULL) / {self.cell_degrees}D) AS _column",
+            f"floor(if({valid}, {y}, NULL) / {self.cell_degrees}D) AS _row",
+        )
+        joined = self.cells.join(located, ["_column", "_row"], "left")
+        return joined.withColumn(output, F.expr(features)).drop(*self.cells.rows.columns)
 
     def first_touching(self, points: DataFrame, output: str, x: str = "longitude", y: str = "latitude") -> DataFrame:
         """Add ``output``: the touching feature with the lowest id, or null."""

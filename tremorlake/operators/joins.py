@@ -1,52 +1,98 @@
-"""Lookups that broadcast a side of checked size and otherwise split hot keys."""
+"""Joins that hold up when one key has most of the rows: broadcast a side of measured size, or salt."""
 
-from collections.abc import Mapping, Sequence
-from functools import partial
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.operators.partitions import shuffle_partitions
-from tremorlake.session import concurrently
 from tremorlake.sources.scratch import materialize_measured
 
-# The most entries (narrow rows, or edges of a boundary index) that are ever broadcast.
-BROADCAST_LIMIT = 3_000_000
+BROADCAST_BYTES = 128 * 2**20
+# A key with more rows than this on one side, or more pairs, is split over several tasks.
+ROWS_PER_SALT = 500_000
+PAIRS_PER_SALT = 25_000_000
 
+# What a row takes in a broadcast hash table, besides its columns.
+_ROW_OVERHEAD_BYTES = 64
 
-def broadcast_if_small(side: DataFrame, entries: int) -> DataFrame:
-    """Mark a join side for broadcast only if ``entries``, a count or a proven bound, allows it."""
-    return F.broadcast(side) if entries <= BROADCAST_LIMIT else side.hint("merge")
 
+@dataclass(frozen=True)
+class Lookup:
+    """A join side that is stored and measured, so that each join to it is chosen by its real size."""
 
-def lookup_table(side: DataFrame, entries: str = "count(1)") -> DataFrame:
-    """Store a join side, measure it with the SQL aggregate ``entries`` and broadcast it if small.
+    rows: DataFrame
+    size_bytes: int
 
-    A larger one is joined by shuffle. Being stored, it enters that shuffle directly, which is the
-    plan shape in which adaptive execution splits a hot key over several tasks.
-    """
-    return broadcast_if_small(*materialize_measured(side, f"coalesce({entries}, 0)"))
+    @classmethod
+    def of(cls, side: DataFrame, nested_bytes: str = "0") -> "Lookup":
+        """Store ``side``. ``nested_bytes`` is SQL for what a row holds in arrays and structs."""
+        texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in side.dtypes if kind in ("string", "binary")]
+        row_bytes = " + ".join([f"{_ROW_OVERHEAD_BYTES + 8 * len(side.columns)}L", nested_bytes, *texts])
+        return cls(*materialize_measured(side, f"coalesce(sum({row_bytes}), 0)"))
+
+    @property
+    def is_empty(self) -> bool:
+        return self.size_bytes == 0
+
+    @property
+    def is_small(self) -> bool:
+        return self.size_bytes <= BROADCAST_BYTES
+
+    def where(self, condition: Column | str) -> "Lookup":
+        return replace(self, rows=self.rows.where(condition))
+
+    def hinted(self) -> DataFrame:
+        """The rows, marked for broadcast if they are small and for a shuffle otherwise."""
+        return self.rows.hint("broadcast" if self.is_small else "merge")
+
+    def join(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """Join ``rows``, on the left, to this side. They are not shuffled while the side is small."""
+        if self.is_small or rows.isStreaming:
+            return rows.join(self.hinted(), list(keys), how)
+        return salted_join(rows, self.rows, keys, how)
 
 
-def salted_lookups(rows: DataFrame, sides: Mapping[str, DataFrame], spread_by: str) -> DataFrame:
-    """Left-join each side on the column it is listed under, when one value may hold most of ``rows``.
+def lookup_join(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join to a :class:`Lookup` that is needed only once."""
+    return Lookup.of(side).join(rows, keys, how)
 
-    A side has one row per key. It is counted, and broadcast if small. Otherwise rows are salted by
-    the column ``spread_by``, and each side row is copied only to the salts that its key really has.
+
+def key_loads(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's number of ``left_rows`` and ``right_rows``."""
+    both = left.selectExpr(*keys, "true AS on_left").unionByName(right.selectExpr(*keys, "false AS on_left"))
+    counts = F.expr("count_if(on_left) AS left_rows"), F.expr("count_if(NOT on_left) AS right_rows")
+    return both.groupBy(*keys).agg(*counts)
+
+
+def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left equi-join in which no task gets much of any one key.
+
+    The keys are counted first. A hot key's rows are dealt into salts by their hash, which a retried
+    task reproduces, and are copied once for each salt of the other side. Other keys are left alone.
+    Only an inner join can salt its right side.
     """
-    measured = concurrently(rows.sparkSession, *(partial(materialize_measured, side) for side in sides.values()))
-    joined = salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(4 * shuffle_partitions(rows))))
-    for key, (side, side_rows) in zip(sides, measured):
-        if side_rows <= BROADCAST_LIMIT:
-            joined = joined.join(F.broadcast(side), key, "left")
-        else:
-            copies = salted.select(key, "_salt").distinct().join(side.hint("merge"), key)
-            joined = joined.join(copies.hint("merge"), [key, "_salt"], "left")
-    return joined.drop("_salt")
+    pair_salts = f"double(left_rows) * right_rows / {PAIRS_PER_SALT}"
+    right_salts = f"ceil(greatest(1, right_rows / {ROWS_PER_SALT}, sqrt({pair_salts})))" if how == "inner" else "1L"
+    left_salts = f"ceil(greatest(1, left_rows / {ROWS_PER_SALT}, {pair_salts} / {right_salts}))"
+    salts = key_loads(left, right, keys).selectExpr(*keys, f"{left_salts} AS _left", f"{right_salts} AS _right")
+    hot = Lookup.of(salts.where("_left * _right > 1"))
+    if hot.is_empty:
+        return left.join(right, list(keys), how)
+
+    def salted(side: DataFrame, own: str, other: str) -> DataFrame:
+        return null_safe_join(side, hot.hinted(), keys, "left").select(
+            *side.columns,
+            F.pmod(F.xxhash64(*side.columns), F.coalesce(own, F.lit(1))).alias(own),
+            F.explode(F.sequence(F.lit(0), F.coalesce(other, F.lit(1)) - 1)).alias(other),
+        )
+
+    copies = salted(right, "_right", "_left").hint("merge")
+    return salted(left, "_left", "_right").join(copies, [*keys, "_left", "_right"], how).drop("_left", "_right")
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which two nulls are equal. The keys appear once."""
-    twins = {name: f"_right_{name}" for name in keys}
+    twins = {name: f"_twin_{name}" for name in keys}
     equal = " AND ".join(f"{name} <=> {twin}" for name, twin in twins.items())
     return left.join(right.withColumnsRenamed(twins), F.expr(equal), how).drop(*twins.values())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tremorlake import schemas
-from tremorlake.operators.joins import lookup_table
+from tremorlake.operators.joins import lookup_join
 
 
 class Mismatch(NamedTuple):
@@ -63,8 +63,8 @@ def check_accepted_values(rows: DataFrame, column: str, accepted: Sequence) -> D
 
 def check_relationships(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
     """The child rows whose non-null key no parent row has."""
-    keys = lookup_table(parent.select(F.col(field).alias(column)).distinct())
-    return child.where(F.col(column).isNotNull()).join(keys, column, "left_anti")
+    keys = parent.select(F.col(field).alias(column)).distinct()
+    return lookup_join(child.where(F.col(column).isNotNull()), keys, [column], "left_anti")
 
 
 def null_profile(rows: DataFrame, schema: StructType) -> DataFrame:

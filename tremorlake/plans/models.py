@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +11,10 @@ from pyspark.sql.types import StructType
 from tremorlake import schemas
 from tremorlake.functions.text import surrogate_key
 from tremorlake.functions.times import date_key, utc_date
-from tremorlake.operators.joins import salted_lookups
+from tremorlake.operators.joins import Lookup
 from tremorlake.plans.data_tests import DataTest, accepted_values, not_null, relationship, unique
 from tremorlake.schemas import DATE, INT, STRING
+from tremorlake.session import concurrently
 
 # The raw columns that staging renames, and those that it drops.
 STAGING_NAMES = {
@@ -211,8 +213,12 @@ def with_dimension_check(star: Inputs) -> DataFrame:
 
 def _join_known_keys(events: DataFrame, star: Inputs, dimensions: tuple[Model, ...]) -> DataFrame:
     """Add ``known_<key>`` from each dimension. One can hold a key twice, so only distinct keys are joined."""
-    known = {
-        model.key: star[model.name].select(model.key).distinct().selectExpr("*", f"{model.key} AS known_{model.key}")
-        for model in dimensions
-    }
-    return salted_lookups(events, known, spread_by="event_id")
+
+    def known_keys(model: Model) -> Lookup:
+        keys = star[model.name].select(model.key).distinct()
+        return Lookup.of(keys.withColumn(f"known_{model.key}", F.col(model.key)))
+
+    lookups = concurrently(events.sparkSession, *(partial(known_keys, model) for model in dimensions))
+    for model, lookup in zip(dimensions, lookups):
+        events = lookup.join(events, [model.key], "left")
+    return events

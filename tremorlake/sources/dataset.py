@@ -23,3 +23,7 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table with its declared schema."""
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+
+
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    return [read_table(spark, data_dir, name) for name in names]
