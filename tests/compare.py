@@ -4,8 +4,20 @@ import math
 from collections.abc import Iterable, Sequence
 from datetime import datetime, timezone
 
+import duckdb
 from pyspark.sql import DataFrame
 
+from tremorlake.sources.dataset import TABLES, table_path
+
+
+def open_database(data_dir: str) -> duckdb.DuckDBPyConnection:
+    """DuckDB with a view of each input table."""
+    connection = duckdb.connect()
+    connection.sql("SET TimeZone = 'UTC'")
+    for name in TABLES:
+        connection.read_parquet(table_path(data_dir, name)).create_view(name)
+    return connection
+
 
 def records(frame: DataFrame) -> list[dict]:
     """The rows as dicts. Timestamps are in UTC, whatever the machine's time zone."""
@@ -39,5 +51,5 @@ def _plain(value):
 
 def _close(a, b, tolerance: float) -> bool:
     if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=1e-9, abs_tol=tolerance)
+        return math.isclose(a, b, rel_tol=1e-12, abs_tol=tolerance)
     return a == b

@@ -15,12 +15,12 @@ from tremorlake.operators.spacetime import place_events, with_cubes_within
 from tremorlake.session import concurrently
 
 
-def nearest_to_outsiders(points: DataFrame, layer: DataFrame, key: str, by: Sequence[str] = ()) -> DataFrame:
+def nearest_to_outsiders(points: DataFrame, layer: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The valid points that touch no feature, with the ``nearest`` one that equals them in ``by``."""
 
     def outsiders() -> TiledPoints:
         touched = ContainmentIndex.of_layer(layer).first_touching(points.where(valid_position()), "touched")
-        return TiledPoints.of(touched.where("touched IS NULL").drop("touched"), key)
+        return TiledPoints.of(touched.where("touched IS NULL").drop("touched"))
 
     outside, index = concurrently(points.sparkSession, outsiders, lambda: NearestIndex.of_layer(layer, by))
     return index.nearest(outside)

@@ -18,7 +18,7 @@ from tremorlake.operators import outlines
 from tremorlake.operators.joins import Lookup
 from tremorlake.operators.partitions import partition_by
 
-CELL_DEGREES = 0.5
+CELL_DEGREES = 1.0
 
 _EDGE_BYTES, _POLYGON_BYTES = 56, 128
 
@@ -34,56 +34,73 @@ class ContainmentIndex:
     def of_layer(cls, layer: DataFrame, cell_degrees: float = CELL_DEGREES) -> "ContainmentIndex":
         """Index a layer. Smaller cells make a larger index and cheaper lookups, never other answers."""
         cell_bytes = f"{_POLYGON_BYTES} * size(_polygons) + {_EDGE_BYTES} * size(flatten(_polygons.edges))"
-        return cls(Lookup.of(_index_cells(layer, cell_degrees), cell_bytes), cell_degrees)
+        return cls(Lookup.of(_polygons_by_cell(_edges_by_cell(layer, cell_degrees)), cell_bytes), cell_degrees)
 
     def touching(self, points: DataFrame, output: str, x: str = "longitude", y: str = "latitude") -> DataFrame:
         """Add ``output``: the features that hold each point or have it on a ring, lowest id first.
 
         Every row is kept, and an invalid position touches nothing. ``points`` may be a stream.
         """
-        side = f"((e.x2 - e.x1) * ({y} - e.y1) - (e.y2 - e.y1) * ({x} - e.x1))"
-        on_edge = f"""{x} >= e.x1 AND {x} <= e.x2
-            AND {y} >= least(e.y1, e.y2) AND {y} <= greatest(e.y1, e.y2) AND {side} = 0"""
-        crosses_ray = f"(e.y1 > {y}) != (e.y2 > {y}) AND ({side} > 0) = (e.y2 > e.y1)"
-        flips = f"({crosses_ray}) != (e.leaves AND e.y2 > {y})"
-        touches = f"(size(filter(p.edges, e -> {flips})) % 2 = 1) != p.odd OR exists(p.edges, e -> {on_edge})"
-        features = f"coalesce(array_distinct(filter(_polygons, p -> {touches})._feature), array())"
         valid = valid_position_sql(x, y)
         located = points.selectExpr(
             "*",
             f"floor(if({valid}, {x}, NULL) / {self.cell_degrees}D) AS _column",
             f"floor(if({valid}, {y}, NULL) / {self.cell_degrees}D) AS _row",
         )
+        features = f"array_distinct(filter(_polygons, polygon -> {_touches_sql('polygon', x, y)}).feature)"
         joined = self.cells.join(located, ["_column", "_row"], "left")
-        return joined.withColumn(output, F.expr(features)).drop(*self.cells.rows.columns)
+        return joined.withColumn(output, F.expr(f"coalesce({features}, array())")).drop(*self.cells.rows.columns)
 
     def first_touching(self, points: DataFrame, output: str, x: str = "longitude", y: str = "latitude") -> DataFrame:
         """Add ``output``: the touching feature with the lowest id, or null."""
         return self.touching(points, output, x, y).withColumn(output, F.get(output, 0))
 
 
-def _index_cells(layer: DataFrame, cell_degrees: float) -> DataFrame:
-    size = f"{cell_degrees}D"
-    ends = "named_struct('x', _x1, 'y', _y1), named_struct('x', _x2, 'y', _y2)"
-    west_to_east = outlines.with_edges(outlines.runs(layer)).selectExpr(
-        "_feature", "polygon_no", f"least({ends}) AS west", f"greatest({ends}) AS east"
+def _touches_sql(polygon: str, x: str, y: str) -> str:
+    side = f"((e.x2 - e.x1) * ({y} - e.y1) - (e.y2 - e.y1) * ({x} - e.x1))"
+    in_box = f"{x} >= e.x1 AND {x} <= e.x2 AND {y} >= least(e.y1, e.y2) AND {y} <= greatest(e.y1, e.y2)"
+    crosses_ray = f"(e.y1 > {y}) != (e.y2 > {y}) AND ({side} > 0) = (e.y2 > e.y1)"
+    flips = f"size(filter({polygon}.edges, e -> ({crosses_ray}) != (e.leaves AND e.y2 > {y})))"
+    return f"({flips} % 2 = 1) != {polygon}.odd OR exists({polygon}.edges, e -> {in_box} AND {side} = 0)"
+
+
+def _edges_by_cell(layer: DataFrame, cell_degrees: float) -> DataFrame:
+    """Each edge, turned to run from west to east, under every cell that its bounding box reaches."""
+
+    def cell(coordinate: str) -> str:
+        return f"floor({coordinate} / {cell_degrees}D)"
+
+    eastwards = outlines.edges(layer).selectExpr(
+        f"struct({', '.join(outlines.feature_columns(layer))}) AS feature",
+        "polygon_no",
+        "least(x1, x2) AS x1",
+        "greatest(x1, x2) AS x2",
+        "if(x1 <= x2, y1, y2) AS y1",
+        "if(x1 <= x2, y2, y1) AS y2",
     )
-    by_column = west_to_east.selectExpr(
-        "*", f"explode(sequence(floor(west.x / {size}), floor(east.x / {size}))) AS _column"
+    by_column = eastwards.selectExpr("*", f"explode(sequence({cell('x1')}, {cell('x2')})) AS _column")
+    south, north = cell("least(y1, y2)"), cell("greatest(y1, y2)")
+    return partition_by(by_column, "_column").selectExpr(
+        "*", f"{cell('x2')} > _column AS leaves", f"{south} AS south", f"explode(sequence({south}, {north})) AS _row"
+    )
+
+
+def _polygons_by_cell(edges: DataFrame) -> DataFrame:
+    """Walk down each column of each polygon, carrying the parity, and fill the gaps in which it is odd."""
+    border = edges.groupBy("_column", "feature.feature_id", "polygon_no", "_row").agg(
+        F.first("feature").alias("feature"),
+        F.expr("collect_list(struct(x1, y1, x2, y2, leaves)) AS edges"),
+        F.expr("count_if(leaves AND south = _row) AS flips"),
     )
-    strip = f"""collect_list(named_struct(
-        'south', floor(least(west.y, east.y) / {size}),
-        'north', floor(greatest(west.y, east.y) / {size}),
-        'edge', named_struct('x1', west.x, 'y1', west.y, 'x2', east.x, 'y2', east.y,
-                             'leaves', floor(east.x / {size}) > _column))) AS strip"""
-    strips = partition_by(by_column, "_column").groupBy("_column", "_feature", "polygon_no").agg(F.expr(strip))
-    by_cell = strips.selectExpr("*", "explode(sequence(array_min(strip.south), array_max(strip.north))) AS _row")
-    parts = by_cell.selectExpr(
+    southwards = "OVER (PARTITION BY _column, feature_id, polygon_no ORDER BY _row DESC)"
+    walked = border.selectExpr("*", f"sum(flips) {southwards} AS flips_so_far", f"lead(_row) {southwards} AS next_row")
+    inner_cells = "if(flips_so_far % 2 = 1, coalesce(_row - next_row - 1, 0), 0)"
+    filled = walked.selectExpr("*", f"explode(sequence(0, {inner_cells})) AS step").selectExpr(
         "_column",
-        "_row",
-        "_feature",
-        "size(filter(strip, s -> s.edge.leaves AND s.south > _row)) % 2 = 1 AS odd",
-        "filter(strip, s -> s.south <= _row AND s.north >= _row).edge AS edges",
+        "_row - step AS _row",
+        "feature",
+        "step > 0 OR (flips_so_far - flips) % 2 = 1 AS odd",
+        "if(step = 0, edges, array()) AS edges",
     )
-    polygons = "sort_array(collect_list(if(odd OR size(edges) > 0, struct(_feature, odd, edges), NULL))) AS _polygons"
-    return parts.groupBy("_column", "_row").agg(F.expr(polygons)).where("size(_polygons) > 0")
+    polygons = F.expr("sort_array(collect_list(struct(feature, odd, edges))) AS _polygons")
+    return filled.groupBy("_column", "_row").agg(polygons)

@@ -28,7 +28,8 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
 
 def skip_existing(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop rows whose key is stored. A null key always counts as new. Only the stored keys are read."""
-    return rows.join(stored.select(*keys), list(keys), "left_anti").select(rows.columns)
+    new = rows.join(stored.select(*keys), list(keys), "left_anti")
+    return new if new.columns == rows.columns else new.select(rows.columns)
 
 
 def distinct_reports(reports: DataFrame, *columns: str) -> DataFrame:

@@ -1,8 +1,7 @@
 """The rings, edges and vertices of a boundary layer.
 
 A *layer* has the columns ``feature_id``, any attributes, and ``geometry``. The spatial joins start
-from its *runs*, stretches of a few consecutive edges, so that a very long coast spreads over cells
-and tasks like any other border.
+from its *runs*, stretches of consecutive edges, so that no row is large however long a coast is.
 """
 
 from pyspark.sql import DataFrame
@@ -11,55 +10,53 @@ from pyspark.sql import functions as F
 from tremorlake.functions.projection import mollweide_sql
 from tremorlake.operators.partitions import partition_by
 
-EDGES_PER_RUN = 10
+EDGES_PER_RUN = 128
 
 RING = ("feature_id", "polygon_no", "ring_no")
 
 
-def attribute_columns(layer: DataFrame) -> list[str]:
-    return [name for name in layer.columns if name not in ("feature_id", "geometry")]
+def feature_columns(layer: DataFrame) -> list[str]:
+    """The id and the attributes."""
+    return ["feature_id", *(name for name in layer.columns if name not in ("feature_id", "geometry"))]
 
 
 def vertices(layer: DataFrame) -> DataFrame:
     """One row per vertex as written, numbered from 0 within its feature, polygon and ring."""
-    numbered = _rings(layer).select("*", F.posexplode("ring").alias("vertex_no", "vertex"))
-    return numbered.select(*RING, "vertex_no", *attribute_columns(layer), "vertex.x", "vertex.y")
+    numbered = _rings(layer).selectExpr("*", "posexplode(ring) AS (vertex_no, vertex)")
+    return numbered.select(*RING, "vertex_no", *feature_columns(layer)[1:], "vertex.x", "vertex.y")
 
 
 def runs(layer: DataFrame, projected: bool = False) -> DataFrame:
-    """One row per run: its ``RING``, ``_feature`` (id and attributes) and vertices ``_xs``, ``_ys``.
+    """One row per run: its feature's columns, its ``RING`` and its vertices ``xs``, ``ys``.
 
     Each run ends on the first vertex of the next. With ``projected`` the vertices are moved to the
     Mollweide plane, and edges stay straight between them.
     """
-    cut = f"""explode(transform(
-        sequence(0, greatest(size(ring) - 2, 0), {EDGES_PER_RUN}),
-        head -> transform(
-            sequence(head, least(head + {EDGES_PER_RUN}, greatest(size(ring) - 1, 1))),
-            i -> ring[i % size(ring)]))) AS run"""
-    feature = F.struct("feature_id", *attribute_columns(layer)).alias("_feature")
-    pieces = partition_by(_rings(layer).where("size(ring) > 0").select(*RING, feature, F.expr(cut)), *RING)
+    kept = [*feature_columns(layer), *RING[1:]]
+    heads = f"explode(sequence(1, greatest(size(ring) - 1, 1), {EDGES_PER_RUN})) AS head"
+    run = f"if(size(ring) = 1, concat(ring, ring), slice(ring, head, {EDGES_PER_RUN + 1})) AS run"
+    pieces = _rings(layer).where("size(ring) > 0").selectExpr("*", heads).selectExpr(*kept, run)
     if projected:
-        pieces = pieces.withColumn("run", F.expr(f"transform(run, v -> {mollweide_sql('v.x', 'v.y')})"))
-    return pieces.selectExpr(*RING, "_feature", "run.x AS _xs", "run.y AS _ys")
+        moved = f"transform(run, v -> {mollweide_sql('v.x', 'v.y')}) AS run"
+        pieces = partition_by(pieces, *RING).selectExpr(*kept, moved)
+    return pieces.selectExpr(*kept, "run.x AS xs", "run.y AS ys")
 
 
-def with_edges(rows: DataFrame) -> DataFrame:
-    """Repeat each row for every edge ``(_x1, _y1, _x2, _y2)`` of its run; keep it once if it has none."""
-    numbered = rows.selectExpr("*", "explode_outer(sequence(1, array_size(_xs) - 1)) AS _edge")
-    return numbered.selectExpr(
-        "*", "_xs[_edge - 1] AS _x1", "_ys[_edge - 1] AS _y1", "_xs[_edge] AS _x2", "_ys[_edge] AS _y2"
-    )
+def edges(layer: DataFrame, projected: bool = False) -> DataFrame:
+    """One row per edge ``(x1, y1, x2, y2)``, with its feature's columns and its ``RING``."""
+    numbered = runs(layer, projected).selectExpr("*", "explode(sequence(1, size(xs) - 1)) AS i")
+    ends = "xs[i - 1] AS x1", "ys[i - 1] AS y1", "xs[i] AS x2", "ys[i] AS y2"
+    return numbered.selectExpr(*feature_columns(layer), *RING[1:], *ends)
 
 
 def feature_areas(layer: DataFrame) -> DataFrame:
     """``(feature_id, area_km2)`` in the equal-area plane: outer rings minus holes."""
-    edges = with_edges(runs(layer, projected=True))
-    rings = edges.groupBy(*RING).agg(F.expr("abs(sum((_x1 + _x2) * (_y2 - _y1))) / 2e6 AS area_km2"))
+    shoelace = F.expr("abs(sum((x1 + x2) * (y2 - y1))) / 2e6 AS area_km2")
+    rings = edges(layer, projected=True).groupBy(*RING).agg(shoelace)
     return rings.groupBy("feature_id").agg(F.expr("sum(if(ring_no = 0, area_km2, -area_km2)) AS area_km2"))
 
 
 def _rings(layer: DataFrame) -> DataFrame:
-    kept = ["feature_id", *attribute_columns(layer)]
-    polygons = layer.select(*kept, F.posexplode("geometry").alias("polygon_no", "polygon"))
-    return polygons.select(*kept, "polygon_no", F.posexplode("polygon").alias("ring_no", "ring"))
+    kept = feature_columns(layer)
+    polygons = layer.selectExpr(*kept, "posexplode(geometry) AS (polygon_no, polygon)")
+    return polygons.selectExpr(*kept, "polygon_no", "posexplode(polygon) AS (ring_no, ring)")

@@ -44,7 +44,7 @@ def enforce_contract(rows: DataFrame, contract: StructType) -> DataFrame:
     """The rows in the contract's column order. Raises :class:`ContractError` on any mismatch."""
     if mismatches := check_contract(rows, contract):
         raise ContractError(mismatches)
-    return rows.select(contract.names)
+    return rows if rows.columns == contract.names else rows.select(contract.names)
 
 
 def check_not_null(rows: DataFrame, column: str) -> DataFrame:

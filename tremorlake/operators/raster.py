@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tremorlake.operators import outlines
 from tremorlake.operators.joins import Lookup
+from tremorlake.operators.partitions import partition_by
 
 # Spans are listed under stretches of this many degrees, so that a point is compared with only a few.
 _STRETCH_DEGREES = 10
@@ -25,21 +26,24 @@ def approximate_touching(points: DataFrame, layer: DataFrame, output: str, toler
         "*", f"floor(latitude / {spacing} + 0.5D) AS _line", f"floor(longitude / {_STRETCH_DEGREES}) AS _stretch"
     )
     spans = Lookup.of(_spans(layer, spacing), f"{_SPAN_BYTES} * size(_spans)")
-    feature = F.expr("array_min(filter(_spans, span -> longitude >= span.west AND longitude <= span.east)._feature)")
+    feature = F.expr("array_min(filter(_spans, span -> longitude >= span.west AND longitude <= span.east).feature)")
     return spans.join(located, ["_line", "_stretch"], "left").select(*points.columns, feature.alias(output))
 
 
 def _spans(layer: DataFrame, spacing: str) -> DataFrame:
-    lines = f"explode(sequence(floor(least(_y1, _y2) / {spacing}), ceil(greatest(_y1, _y2) / {spacing}))) AS _line"
+    """Along a line, a polygon's crossings in order are alternately where it begins and where it ends."""
     y = f"_line * {spacing}"
-    crossings = outlines.with_edges(outlines.runs(layer)).selectExpr("*", lines).where(f"(_y1 > {y}) != (_y2 > {y})")
-    in_order = F.expr(f"sort_array(collect_list(_x1 + (_x2 - _x1) * ({y} - _y1) / (_y2 - _y1))) AS xs")
+    lines = f"explode(sequence(floor(least(y1, y2) / {spacing}), ceil(greatest(y1, y2) / {spacing}))) AS _line"
+    stretches = f"explode(sequence(floor(west / {_STRETCH_DEGREES}), floor(east / {_STRETCH_DEGREES}))) AS _stretch"
+    crossings = outlines.edges(layer).selectExpr("*", lines).where(f"(y1 > {y}) != (y2 > {y})")
+    feature = outlines.feature_columns(layer)
     return (
-        crossings.groupBy("_line", "_feature", "polygon_no")
-        .agg(in_order)
+        partition_by(crossings, "_line")
+        .groupBy("_line", *feature, "polygon_no")
+        .agg(F.expr(f"sort_array(collect_list(x1 + (x2 - x1) * ({y} - y1) / (y2 - y1))) AS xs"))
         .selectExpr("*", "explode(sequence(0, size(xs) - 2, 2)) AS entry")
-        .selectExpr("_line", "_feature", "xs[entry] AS west", "xs[entry + 1] AS east")
-        .selectExpr("*", f"explode(sequence(floor(west / {_STRETCH_DEGREES}), floor(east / {_STRETCH_DEGREES}))) AS _stretch")
+        .selectExpr("_line", f"struct({', '.join(feature)}) AS feature", "xs[entry] AS west", "xs[entry + 1] AS east")
+        .selectExpr("*", stretches)
         .groupBy("_line", "_stretch")
-        .agg(F.expr("collect_list(struct(west, east, _feature)) AS _spans"))
+        .agg(F.expr("collect_list(struct(west, east, feature)) AS _spans"))
     )

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tremorlake import schemas
 from tremorlake.operators import quality
-from tremorlake.sources.tables import empty_table
 
 # ``value`` is the offending value, or for a test that judges single rows, the row as JSON.
 VIOLATION = schemas.struct(
@@ -44,25 +43,37 @@ def relationship(column: str, parent: str) -> DataTest:
     return DataTest("relationships", column, parent=parent)
 
 
-def find_violations(rows: DataFrame, tests: Sequence[DataTest], parents: Mapping[str, DataFrame]) -> DataFrame:
-    """One ``VIOLATION`` row per failure. All null tests share a single scan."""
-    whole_row = [f"to_json(struct({', '.join(rows.columns)})) AS value", "1L AS occurrences"]
-    found = [empty_table(rows.sparkSession, VIOLATION)]
-    if required := [test.column for test in tests if test.name == "not_null"]:
-        null_columns = ", ".join(f"if({name} IS NULL, '{name}', NULL)" for name in required)
-        labels = f"explode(array_compact(array({null_columns}))) AS column_name", "'not_null' AS test_name"
-        found.append(rows.where(quality.lacks_required(required)).selectExpr(*labels, *whole_row))
-    for test in tests:
-        if test.name == "not_null":
-            continue
-        if test.name == "unique":
+def count_failures(
+    rows: DataFrame, tests: Sequence[DataTest], parents: Mapping[str, DataFrame]
+) -> dict[DataTest, int]:
+    """Each test's number of :func:`violations`, from one query in which all null tests share a scan."""
+    nulls = [f"{number}, count_if({t.column} IS NULL)" for number, t in enumerate(tests) if t.name == "not_null"]
+    counts = [rows.selectExpr(f"explode(map({', '.join(nulls)}))")] if nulls else []
+    for number, test in enumerate(tests):
+        if test.name == "relationships":
+            # Counting first leaves one row per key for the join, however hot a key is.
+            keys = rows.where(F.col(test.column).isNotNull()).groupBy(test.column).count()
+            orphans = keys.join(parents[test.parent].select(test.column), test.column, "left_anti")
+            counts.append(orphans.selectExpr(str(number), "coalesce(sum(count), 0)"))
+        elif test.name != "not_null":
+            counts.append(violations(rows, test, parents).selectExpr(str(number), "count(1)"))
+    found = dict(reduce(DataFrame.union, counts).collect()) if counts else {}
+    return {test: found[number] for number, test in enumerate(tests)}
+
+
+def violations(rows: DataFrame, test: DataTest, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """One ``VIOLATION`` row per failure of a test."""
+    whole_row = f"to_json(struct({', '.join(rows.columns)})) AS value", "1L AS occurrences"
+    match test.name:
+        case "not_null":
+            failures = quality.check_not_null(rows, test.column).selectExpr(*whole_row)
+        case "unique":
             failures = quality.check_unique(rows, test.column)
-        elif test.name == "accepted_values":
+        case "accepted_values":
             failures = quality.check_accepted_values(rows, test.column, test.accepted)
-        elif test.name == "relationships":
+        case "relationships":
             orphans = quality.check_relationships(rows, test.column, parents[test.parent], test.column)
             failures = orphans.selectExpr(*whole_row)
-        else:
+        case _:
             raise ValueError(f"unknown data test {test.name!r}")
-        found.append(failures.selectExpr(f"'{test.column}' AS column_name", f"'{test.name}' AS test_name", "*"))
-    return reduce(DataFrame.unionByName, found)
+    return failures.selectExpr(f"'{test.column}' AS column_name", f"'{test.name}' AS test_name", "*")

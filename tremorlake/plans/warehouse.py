@@ -30,6 +30,7 @@ class Warehouse:
         self.reservations = self.table("offset_reservations", RESERVATION)
         self.log = self.table("message_log", LOGGED_MESSAGE)
         self.manifests = self.table("batch_manifests", schemas.MANIFEST)
+        self.broker_manifests = self.table("broker_manifests", schemas.MANIFEST)
         self.publish_runs = self.table("publish_runs", PUBLISH_RUN)
         self.raw = self.table("raw_events", schemas.RAW_EVENT, ("year", "month"))
         self.load_runs = self.table("load_runs", LOAD_RUN)

@@ -2,5 +2,36 @@
 
 Every query takes ``(spark, data_dir)`` and returns a DataFrame. A query that writes does so in a
 fresh scratch folder. A ``*_SQL`` constant states the result of the query above it independently,
-in DuckDB's dialect, and the test suite compares the two.
+for DuckDB in a UTC session, and the test suite compares the two.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+TOPICS = (
+    "jobs",
+    "feed",
+    "messages",
+    "geography",
+    "raw_table",
+    "star",
+    "quality",
+    "reports",
+    "sequences",
+    "streams",
+    "learning",
+)
+
+
+def catalogue() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All queries by name: the public functions of the ``TOPICS`` modules."""
+    modules = [import_module(f"{__name__}.{topic}") for topic in TOPICS]
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }

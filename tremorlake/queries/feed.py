@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tremorlake import schemas
 from tremorlake.analytics import audits
-from tremorlake.operators.partitions import use_all_cores
 from tremorlake.plans.warehouse import Warehouse
+from tremorlake.queries.inputs import read_responses
 from tremorlake.sources import feed
-from tremorlake.sources.dataset import read_table
 
 SCAN_START, SCAN_END = date(2024, 1, 10), date(2024, 2, 20)
 
@@ -35,10 +34,6 @@ records AS (
 """
 
 
-def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return use_all_cores(read_table(spark, data_dir, "feed_responses"))
-
-
 def flatten_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """One 28-field record per feature of every readable response."""
     return feed.flatten_features(read_responses(spark, data_dir))

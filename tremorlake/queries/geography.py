@@ -6,17 +6,13 @@ from tremorlake.analytics import geography
 from tremorlake.functions.projection import mollweide, valid_position
 from tremorlake.operators import outlines
 from tremorlake.operators.containment import ContainmentIndex
-from tremorlake.operators.geocode import Geocoder
 from tremorlake.operators.keyed import distinct_reports
 from tremorlake.operators.raster import approximate_touching
 from tremorlake.plans.revisions import regeocode
 from tremorlake.plans.warehouse import Warehouse
+from tremorlake.queries.inputs import boundary_paths, geocoder_of_files, geocoder_of_tables
 from tremorlake.sources import boundaries
 from tremorlake.sources.dataset import read_table, read_tables
-from tremorlake.sources.files import write_files
-from tremorlake.sources.scratch import scratch_folder
-
-COUNTRY_FILE, REGION_FILE = "countries.shp", "regions.geojson"
 
 VALID_POSITION = "abs(longitude) <= 180 AND abs(latitude) <= 90"
 _POSITIONS = f"(SELECT DISTINCT report_id, longitude, latitude FROM quake_reports WHERE {VALID_POSITION})"
@@ -37,34 +33,20 @@ IN_COUNTRY = _TOUCHING.format(layer="country_shapes", points=_POSITIONS)
 IN_REGION = _TOUCHING.format(layer="region_shapes", points=_POSITIONS)
 
 
-def unpack_boundary_files(spark: SparkSession, data_dir: str) -> str:
-    """Put the boundary files into a folder, as the load job gets them, and return it."""
-    folder = scratch_folder(spark, "boundaries")
-    write_files(read_table(spark, data_dir, "boundary_files"), folder)
-    return folder
-
-
-def geocoder_of_files(spark: SparkSession, data_dir: str) -> Geocoder:
-    folder = unpack_boundary_files(spark, data_dir)
-    return Geocoder.from_files(spark, f"{folder}/{COUNTRY_FILE}", f"{folder}/{REGION_FILE}")
-
-
-def geocoder_of_tables(spark: SparkSession, data_dir: str) -> Geocoder:
-    return Geocoder.build(*read_tables(spark, data_dir, "country_shapes", "region_shapes"))
-
-
 def _positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_reports(read_table(spark, data_dir, "quake_reports").where(valid_position()), "longitude", "latitude")
 
 
 def load_regions_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vertex of the region layer, read from its GeoJSON file."""
-    return outlines.vertices(boundaries.read_geojson(spark, f"{unpack_boundary_files(spark, data_dir)}/{REGION_FILE}"))
+    _, path = boundary_paths(spark, data_dir)
+    return outlines.vertices(boundaries.read_geojson(spark, path))
 
 
 def load_countries_shapefile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vertex of the country layer, read from its shapefile."""
-    return outlines.vertices(boundaries.read_shapefile(spark, f"{unpack_boundary_files(spark, data_dir)}/{COUNTRY_FILE}"))
+    path, _ = boundary_paths(spark, data_dir)
+    return outlines.vertices(boundaries.read_shapefile(spark, path))
 
 
 def mollweide_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +96,7 @@ def approx_country_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """For reported positions in no country, the nearest one and its distance."""
     countries = read_table(spark, data_dir, "country_shapes")
-    found = geography.nearest_to_outsiders(_positions(spark, data_dir), countries, "report_id")
+    found = geography.nearest_to_outsiders(_positions(spark, data_dir), countries)
     return found.select("report_id", "nearest.feature_id", "nearest.country", "distance_m")
 
 
@@ -122,7 +104,7 @@ def nearest_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """For stored events in no region, the nearest region of their stored country."""
     stored, regions = read_tables(spark, data_dir, "stored_quakes", "region_shapes")
     points = stored.select("event_id", "country", "longitude", "latitude")
-    found = geography.nearest_to_outsiders(points, regions, "event_id", by=["country"])
+    found = geography.nearest_to_outsiders(points, regions, by=["country"])
     return found.select("event_id", "nearest.feature_id", "nearest.region", "distance_m")
 
 

@@ -9,7 +9,8 @@ from tremorlake.operators import quality
 from tremorlake.plans import models
 from tremorlake.plans.star import build_star_schema
 from tremorlake.plans.warehouse import Warehouse
-from tremorlake.queries.star import STAGED, first_load
+from tremorlake.queries.inputs import first_load
+from tremorlake.queries.star import STAGED
 from tremorlake.sources.dataset import read_table, read_tables, table_path
 from tremorlake.sources.tables import small_table
 

@@ -11,10 +11,9 @@ from tremorlake.functions.times import midnight
 from tremorlake.plans import models, star
 from tremorlake.plans.models import Model
 from tremorlake.plans.warehouse import Warehouse
+from tremorlake.queries.inputs import FIRST_LOAD_END, first_load
 from tremorlake.sources.dataset import read_table
 
-# The first of two loads sees the rows last updated before this day.
-FIRST_LOAD_END = "2024-02-01"
 # Three builds see the events before these days, and then all.
 BUILD_ENDS = ("2023-01-01", "2024-01-01")
 
@@ -32,10 +31,6 @@ SELECT * FROM first_load UNION ALL SELECT DISTINCT {{columns}} FROM {STAGED} ANT
 """
 
 
-def first_load(stored: DataFrame) -> DataFrame:
-    return stored.where(F.col("updated_time") < midnight(FIRST_LOAD_END))
-
-
 def _load_twice(spark: SparkSession, data_dir: str, *layers: Sequence[Model]) -> Warehouse:
     stored, warehouse = read_table(spark, data_dir, "stored_quakes"), Warehouse.temporary(spark)
     for raw in (first_load(stored), stored):

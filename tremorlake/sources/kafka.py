@@ -1,11 +1,15 @@
 """A Kafka topic as a message table. Needs Spark's ``spark-sql-kafka-0-10`` package and a broker."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tremorlake import schemas
+from tremorlake.sources.manifests import manifest_ranges, offset_bounds, outer_bounds, select_batches, to_manifests
+from tremorlake.sources.tables import empty_table
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -30,6 +34,14 @@ class KafkaTopic:
         records = self.spark.read.format("kafka").options(**self.read_options(starting_offsets, ending_offsets)).load()
         return as_messages(records)
 
+    def read_batches(self, manifests: DataFrame, batch_ids: Sequence[int] | None = None) -> DataFrame:
+        """One bounded read that spans the ranges of the given batches, by default all."""
+        spans = outer_bounds(manifest_ranges(select_batches(manifests, batch_ids))).selectExpr("*", "0 AS batch_id")
+        bounds = offset_bounds(to_manifests(spans, "batch_id"), self.name).first()
+        if bounds is None:
+            return empty_table(self.spark, schemas.MESSAGE)
+        return self.read(bounds.starting_offsets, bounds.ending_offsets)
+
     def stream(self) -> DataFrame:
         return as_messages(self.spark.readStream.format("kafka").options(**self.read_options()).load())
 

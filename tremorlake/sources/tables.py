@@ -90,8 +90,8 @@ class Table:
             inherited = [folder for folder in self._partition_folders() if folder.partition("/")[2] not in touched]
             self._replace(unchanged.unionByName(added, allowMissingColumns=True), inherited)
 
-    def register(self, namespace: str, name: str) -> None:
-        """Create the table if absent and make its live rows queryable in SQL as ``namespace.name``.
+    def register(self, namespace: str, name: str) -> str:
+        """Create the namespace and the table if absent, and return the name under which SQL sees its live rows.
 
         Call it again after writing, to show the catalog new partitions, columns and versions.
         """
@@ -111,6 +111,7 @@ class Table:
             f"""CREATE OR REPLACE VIEW {namespace}.{name} AS SELECT {", ".join(definition.schema.names)} FROM {files}
             WHERE {_folder_name_sql(["version"])} IN ({live}) OR {_folder_name_sql(levels)} IN ({live})"""
         )
+        return f"{namespace}.{name}"
 
     def superseded_folders(self) -> list[str]:
         """Folders that no longer belong to the table, for its owner to expire."""
