@@ -3,13 +3,11 @@ from collections.abc import Callable, Iterator
 from functools import cache
 from pathlib import Path
 
-import duckdb
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
 from tests import naive, samples
-from tests.compare import open_database
 from tremorlake.operators.geocode import Geocoder
 from tremorlake.plans.warehouse import Warehouse
 from tremorlake.session import build_session
@@ -25,7 +23,10 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.checkpoint.dir": str(folder / "checkpoints"),
         "spark.sql.warehouse.dir": str(folder / "catalog"),
-        "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder}",
+        # The tests are many short jobs, for which the JVM's quick compiler is the faster one.
+        "spark.driver.extraJavaOptions": (
+            f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={folder}"
+        ),
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -62,11 +63,6 @@ def table(data_dir) -> Callable[[str], list[dict]]:
     return cache(lambda name: pq.read_table(table_path(data_dir, name)).to_pylist())
 
 
-@pytest.fixture(scope="session")
-def database(data_dir) -> duckdb.DuckDBPyConnection:
-    return open_database(data_dir)
-
-
 @pytest.fixture(scope="session")
 def table_layers(table) -> tuple[naive.Layer, naive.Layer]:
     return naive.Layer(table("country_shapes")), naive.Layer(table("region_shapes"))

@@ -27,7 +27,8 @@ def items(warehouse):
 
 def test_appending_skips_stored_keys_but_never_a_null_key(spark, items):
     for expected in (2, 1):
-        assert items.append_new(small_table(spark, [("a", 2, 9), ("a ", 2, 1), (None, 2, 1)], ITEM), ["key"]) == expected
+        offered = small_table(spark, [("a", 2, 9), ("a ", 2, 1), (None, 2, 1)], ITEM)
+        assert items.append_new(offered, ["key"]) == expected
     assert_same(items.read().where("value = 2").select("key"), [("a ",), (None,), (None,)])
 
 

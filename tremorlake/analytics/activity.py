@@ -70,7 +70,9 @@ def epicentre_grid(events: DataFrame, finest_degrees: float = 0.5, widths: Seque
     zoomed = finest.select("*", F.posexplode(F.lit(list(widths))).alias("zoom", "width"))
     cell = [F.expr(f"int(floor({axis} / width)) AS {axis}") for axis in ("cell_x", "cell_y")]
     return zoomed.groupBy("zoom", *cell).agg(
-        F.sum("events").alias("event_count"), F.max("magnitude").alias("max_magnitude"), F.max("depth").alias("max_depth")
+        F.sum("events").alias("event_count"),
+        F.max("magnitude").alias("max_magnitude"),
+        F.max("depth").alias("max_depth"),
     )
 
 

@@ -38,8 +38,12 @@ def layer_disagreements(reports: DataFrame, countries: DataFrame, regions: DataF
         WHEN by_country IS NOT NULL AND by_region IS NULL THEN 'no_region'
         WHEN by_country IS NULL AND by_region IS NOT NULL THEN 'no_country'
         WHEN NOT by_country.country <=> by_region.country THEN 'different_country' END"""
+    # The generator keeps the filter below from being pushed down, which would test every point twice.
     named = touched.selectExpr(
-        f"explode_outer(array({kind})) AS kind", "by_country.country", "by_region.country AS region_country", "report_id"
+        f"explode_outer(array({kind})) AS kind",
+        "by_country.country",
+        "by_region.country AS region_country",
+        "report_id",
     )
     counts = F.count("*").alias("reports"), F.min("report_id").alias("first_report_id")
     return named.where("kind IS NOT NULL").groupBy("kind", "country", "region_country").agg(*counts)
@@ -62,7 +66,8 @@ def countries_within_reach(
     nearby = (
         by_cube.join(with_cubes_within(place_events(strong, "event_id"), sphere.AXES, reach, side), ["cube"])
         .where(f"{sphere.chord_sql(sphere.AXES, vertex)} <= {reach}")
-        .selectExpr("event_id", "feature_id", "country", f"{sphere.great_circle_sql(sphere.AXES, vertex)} AS distance_km")
+        .withColumn("distance_km", F.expr(sphere.great_circle_sql(sphere.AXES, vertex)))
+        .select(inside.columns)
     )
     least = F.min("distance_km").alias("distance_km")
     return inside.unionByName(nearby).groupBy("event_id", "feature_id", "country").agg(least)

@@ -22,7 +22,7 @@ def quality_profile(events: DataFrame, max_gap_degrees: float = 180) -> DataFram
         F.count_if(F.col("gap") > max_gap_degrees).alias("poorly_located"),
     )
     medians = exact_medians(events.unpivot(keys, list(MEDIANS), "measure", "value"), [*keys, "measure"], "value")
-    side_by_side = [F.expr(f"max(if(measure = '{name}', median, NULL)) AS {column}") for name, column in MEDIANS.items()]
+    side_by_side = [F.expr(f"max(if(measure = '{name}', median, NULL)) AS {MEDIANS[name]}") for name in MEDIANS]
     profile = null_safe_join(totals, medians.groupBy(*keys).agg(*side_by_side), keys, "left")
     return profile.select(*keys, "event_count", "reviewed_share", *MEDIANS.values(), "poorly_located")
 

@@ -56,4 +56,5 @@ def cumulative_energy(events: DataFrame) -> DataFrame:
 def _magnitude_bins(events: DataFrame, *keys: str) -> DataFrame:
     earthquakes = events.where("event_type = 'earthquake' AND magnitude IS NOT NULL")
     tenth = F.expr("int(floor(round(magnitude * 100) / 10)) AS magnitude_bin")
-    return earthquakes.groupBy(*keys, tenth).agg(F.count("*").alias("event_count"), F.sum("magnitude").alias("magnitudes"))
+    totals = F.count("*").alias("event_count"), F.sum("magnitude").alias("magnitudes")
+    return earthquakes.groupBy(*keys, tenth).agg(*totals)

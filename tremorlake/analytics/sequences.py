@@ -1,4 +1,4 @@
-"""Events that belong together: duplicates, aftershocks, trigger chains, swarms and neighbours."""
+"""Events that belong together: duplicates, aftershocks, trigger chains and neighbours."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,19 +7,10 @@ from tremorlake.functions import sphere
 from tremorlake.functions.text import list_items
 from tremorlake.functions.times import SECONDS_PER_DAY
 from tremorlake.operators.graph import connected_components, tree_roots
-from tremorlake.operators.joins import Lookup, lookup_join, salted_join
+from tremorlake.operators.joins import lookup_join
 from tremorlake.operators.neighbours import nearest_earlier
-from tremorlake.operators.spacetime import (
-    CELL,
-    CENTRE,
-    Grid,
-    WindowSearch,
-    best_windows,
-    holds_sql,
-    open_windows,
-    place_events,
-)
-from tremorlake.sources.scratch import materialize, materialize_measured
+from tremorlake.operators.spacetime import CELL, CENTRE, Grid, best_windows, holds_sql, open_windows, place_events
+from tremorlake.sources.scratch import materialize
 
 # How far and how long aftershocks follow a main shock, by its magnitude (Gardner and Knopoff, 1974).
 AFTERSHOCK_REACH_KM = "pow(10, 0.1238D * magnitude + 0.983D)"
@@ -35,7 +26,7 @@ def cross_network_duplicates(events: DataFrame, reach_km: float = 100, seconds:
     An event is offered only to the other networks present in a cell, so that a busy network's
     events are never paired among themselves.
     """
-    grid = Grid(8 * reach_km, 8 * seconds)
+    grid = Grid(4 * reach_km, 4 * seconds)
     placed = place_events(events.where("network IS NOT NULL"), "event_id", "network")
     located = placed.selectExpr("*", *grid.cell_sql())
     own = "event_id AS own_id", "network AS own_network", "t AS own_t"
@@ -57,9 +48,7 @@ def decluster(events: DataFrame, min_magnitude: float = 5) -> DataFrame:
     until = f"t + least({AFTERSHOCK_DAYS} * {SECONDS_PER_DAY}, {_FOREVER_SECONDS}D)"
     mains = placed.where(F.col("magnitude") >= min_magnitude)
     windows = open_windows(mains, AFTERSHOCK_REACH_KM, "t", until, "-magnitude AS weakness", "event_id AS main_id")
-    windows, (reach, length) = materialize_measured(windows, "array(max(reach), max(until - after))")
-    grid = Grid(2 * (reach or 1), length or 1)
-    strongest = best_windows(placed.drop("magnitude"), windows, grid, ["weakness", "after", "main_id"])
+    strongest = best_windows(placed.drop("magnitude"), windows, ["weakness", "after", "main_id"])
     return (
         placed.join(strongest, "event_id", "left")
         .selectExpr("event_id", "if(-weakness > magnitude, main_id, NULL) AS mainshock_id")
@@ -72,46 +61,9 @@ def trigger_chains(events: DataFrame, min_magnitude: float = 4, reach_km: float
     placed = place_events(events.where(F.col("magnitude") >= min_magnitude), "event_id")
     seconds = days * SECONDS_PER_DAY
     windows = open_windows(placed, reach_km, "t", f"t + {seconds}", "-t AS age", "event_id AS parent")
-    parents = best_windows(placed, windows, Grid(2 * reach_km, seconds), ["age", "parent"])
-    forest = placed.join(parents, "event_id", "left").selectExpr("event_id AS node", "parent")
-    return tree_roots(forest).toDF("event_id", "parent_id", "root_id", "generation")
-
-
-def swarms(events: DataFrame, reach_km: float = 20, seconds: int = 3600, min_events: int = 3) -> DataFrame:
-    """The events chained together by short steps in space and time, named after their swarm's first event.
-
-    Cells are so small that all events in one are linked. So only the cells need connecting, and one
-    link between two of them is enough, however many events they hold.
-    """
-    # A cube's diagonal is under 1.74 sides.
-    cliques = Grid(reach_km / 1.74, seconds)
-    placed = place_events(events, "event_id").selectExpr("*", *cliques.cell_sql())
-    placed = placed.selectExpr("event_id", *sphere.AXES, "t", "concat_ws('/', cube, period) AS node")
-    components = connected_components(_cell_links(placed.drop("event_id"), cliques, reach_km, seconds))
-    members = lookup_join(placed, components, ["node"], "left").withColumn("swarm", F.coalesce("component", "node"))
-    named = members.groupBy("swarm").agg(
-        F.expr("min(struct(t, event_id)).event_id AS swarm_id"), F.count("*").alias("swarm_size")
-    )
-    large = named.where(F.col("swarm_size") >= min_events)
-    return lookup_join(members, large, ["swarm"]).select("event_id", "swarm_id", "swarm_size")
-
-
-def _cell_links(placed: DataFrame, cliques: Grid, reach_km: float, seconds: int) -> DataFrame:
-    def link_whole_boxes(offers: DataFrame) -> tuple[DataFrame, DataFrame]:
-        sure = F.expr("reaches_all AND (first_t > after OR last_t <= until)")
-        foreign = offers.where("a != b")
-        links = Lookup.of(foreign.where(sure).select("a", "b").distinct())
-        return links.rows, links.join(foreign.where(~sure), ["a", "b"], "left_anti")
-
-    search = WindowSearch(
-        answer=lambda pairs: pairs.selectExpr("a", "node AS b"),
-        settle=link_whole_boxes,
-        summaries=lambda grid: ["min(node) AS b"],
-    )
-    coarse = Grid(16 * cliques.side_km, 4 * cliques.span_seconds)
-    offers = coarse.offers(open_windows(placed, reach_km, "t - 1", f"t + {seconds}", "node AS a"))
-    sure_links, unsure = link_whole_boxes(search.offers_to_boxes(placed, offers, coarse, cliques))
-    return sure_links.unionByName(search.run(placed, materialize(unsure.select(offers.columns)), cliques))
+    parents = best_windows(placed, windows, ["age", "parent"])
+    forest = placed.join(parents, "event_id", "left").selectExpr("event_id AS node", "parent", "t")
+    return tree_roots(forest, order="t").toDF("event_id", "parent_id", "root_id", "generation")
 
 
 def nearest_past_events(
@@ -130,7 +82,7 @@ def associated_id_groups(reports: DataFrame) -> DataFrame:
     A group is named by its least event id. Ids that occur only in lists link, but do not count.
     """
     named = reports.where("event_id IS NOT NULL")
-    components = connected_components(named.select(F.col("event_id").alias("a"), F.explode(list_items("ids")).alias("b")))
+    components = connected_components(named.select("event_id", F.explode(list_items("ids"))).toDF("a", "b"))
     linked = named.selectExpr("event_id AS node").distinct().join(components, "node", "left")
     members = materialize(linked.withColumnRenamed("node", "event_id"))
     sizes = F.min("event_id").alias("group_id"), F.count("*").alias("group_size")

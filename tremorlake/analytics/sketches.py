@@ -45,7 +45,8 @@ def measure_quantiles(
         )
         for name in measures
     ]
-    listed = events.groupBy("country").agg(F.array(*summaries).alias("summaries")).select("country", F.inline("summaries"))
+    by_country = events.groupBy("country").agg(F.array(*summaries).alias("summaries"))
+    listed = by_country.select("country", F.inline("summaries"))
     quantiles = [f"`values`[{place}] AS {name}" for place, name in enumerate(QUANTILES)]
     return listed.where("value_count > 0").selectExpr("country", "measure", "value_count", *quantiles)
 
@@ -63,5 +64,6 @@ def frequent_places(reports: DataFrame, min_share: float = 0.002) -> DataFrame:
         F.expr(f"approx_top_k_accumulate(name, {tracked}) AS sketch"), F.count("*").alias("total")
     )
     merged = groups.selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(total) AS total")
-    estimates = merged.selectExpr("total", f"inline(approx_top_k_estimate(sketch, {listed})) AS (place_name, estimated_rows)")
+    top = f"inline(approx_top_k_estimate(sketch, {listed})) AS (place_name, estimated_rows)"
+    estimates = merged.selectExpr("total", top)
     return estimates.where(f"estimated_rows >= {0.75 * min_share}D * total").drop("total")

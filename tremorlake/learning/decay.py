@@ -33,9 +33,9 @@ def fit_decay(
     grid = Grid(2 * reach_km, seconds)
     offers = grid.offers(open_windows(mains, reach_km, "t", f"t + {seconds}", "event_id"))
     parts = WindowSearch(_sum_pairs, _sum_boxes, _time_moments).run(place_events(events), offers, grid)
-    totals = parts.groupBy("event_id").agg(F.sum("followers").alias("followers"), F.sum("log_delays").alias("log_delays"))
+    totals = parts.groupBy("event_id").agg(*(F.sum(name).alias(name) for name in ("followers", "log_delays")))
     exponent = _exponent_sql("log_delays / followers", days)
-    return totals.where(F.col("followers") >= min_followers).selectExpr("event_id", "followers", f"{exponent} AS decay_p")
+    return totals.where(f"followers >= {min_followers}").selectExpr("event_id", "followers", f"{exponent} AS decay_p")
 
 
 def _delay_sql(time: str) -> str:

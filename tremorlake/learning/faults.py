@@ -42,7 +42,8 @@ class FaultTracer:
         fault = Window.partitionBy("component")
         extent = sum((F.max(axis).over(fault) - F.min(axis).over(fault)) ** 2 for axis in AXES) ** 0.5
         named = grouped.withColumns({"fault_id": F.min("node").over(fault), "extent": extent})
-        return materialize(named.where(F.col("extent") >= self.min_length_km).select("fault_id", *AXES, *_ALONG, "width_km"))
+        long_enough = named.where(F.col("extent") >= self.min_length_km)
+        return materialize(long_enough.select("fault_id", *AXES, *_ALONG, "width_km"))
 
     def assign(self, events: DataFrame, knots: DataFrame) -> DataFrame:
         """Each event's ``fault_id``, its ``offset_km`` from the trace and the point of the trace beside it.
@@ -50,19 +51,23 @@ class FaultTracer:
         An event belongs to the nearest knot that it lies beside, within three times the fault's width.
         The others get nulls.
         """
-        reach = f"hypot({self.cube_km}D, 3 * width_km)"
-        listed = with_cubes_within(knots, AXES, reach, f"{2 * self.cube_km}D")
+        reach, side = f"hypot({self.cube_km}D, 3 * width_km)", f"{2 * self.cube_km}D"
+        listed = with_cubes_within(knots, AXES, reach, side)
         by_cube = listed.groupBy("cube").agg(F.collect_list(F.struct(*knots.columns)).alias("knots"))
-        placed = place_events(events, "event_id").selectExpr("*", f"{sphere.cube_sql(AXES, f'{2 * self.cube_km}D')} AS cube")
+        placed = place_events(events, "event_id").selectExpr("*", f"{sphere.cube_sql(AXES, side)} AS cube")
         offered = Lookup.of(by_cube, f"{_KNOT_BYTES} * size(knots)").join(placed, ["cube"], "left")
 
         at, along = [f"knot.{axis}" for axis in AXES], [f"knot.{axis}" for axis in _ALONG]
         ahead, aside = _ahead_and_aside_sql(at, along, AXES)
         beside = f"filter(knots, knot -> abs({ahead}) <= {self.cube_km} AND {aside} <= 3 * knot.width_km)"
-        nearest = f"array_min(transform({beside}, knot -> struct({sphere.chord_sql(AXES, at)} AS km, knot))).knot AS knot"
+        measured = f"transform({beside}, knot -> struct({sphere.chord_sql(AXES, at)} AS km, knot))"
+        nearest = f"array_min({measured}).knot AS knot"
         foot = [f"({start} + {ahead} * {step})" for start, step in zip(at, along)]
         return offered.selectExpr("event_id", *AXES, nearest).selectExpr(
-            "event_id", "knot.fault_id", f"{aside} AS offset_km", *_position_sql(foot, "trace_longitude", "trace_latitude")
+            "event_id",
+            "knot.fault_id",
+            f"{aside} AS offset_km",
+            *_position_sql(foot, "trace_longitude", "trace_latitude"),
         )
 
     def polylines(self, knots: DataFrame) -> DataFrame:
@@ -79,7 +84,8 @@ class FaultTracer:
     def _knots(self, events: DataFrame) -> DataFrame:
         # The root keeps one busy spot, such as a quarry, from outweighing the line that it lies near.
         cubes = place_events(events).groupBy(F.expr(f"{sphere.cube_sql(AXES, f'{self.cube_km}D')} AS node"))
-        points = materialize(cubes.agg(F.sqrt(F.count("*")).alias("weight"), *(F.avg(axis).alias(axis) for axis in AXES)))
+        middle = [F.avg(axis).alias(axis) for axis in AXES]
+        points = materialize(cubes.agg(F.sqrt(F.count("*")).alias("weight"), *middle))
         east = ("-sin(bearing)", "cos(bearing)", "0D")
         north = ("-sin(height) * cos(bearing)", "-sin(height) * sin(bearing)", "cos(height)")
         framed = points.selectExpr("*", "atan2(y, x) AS bearing", "atan2(z, hypot(x, y)) AS height")
@@ -101,7 +107,8 @@ class FaultTracer:
             "v * cos(angle) - u * sin(angle) AS shift",
         )
         on_line = shapes.where(
-            f"cubes >= {self.min_cubes} AND length_km >= {self.min_elongation} * width_km AND abs(shift) <= {self.cube_km}"
+            f"""cubes >= {self.min_cubes} AND length_km >= {self.min_elongation} * width_km
+            AND abs(shift) <= {self.cube_km}"""
         )
         frame = list(zip(AXES, east, north))
         return on_line.selectExpr(

@@ -29,7 +29,8 @@ def forecast(events: DataFrame, cutoff: Column, min_magnitude: float = 4, cell_d
     every_cell = events.sparkSession.range(columns * rows, numPartitions=1).selectExpr(
         f"id % {columns}", f"id div {columns}", "0L", "0L", "0D"
     )
-    spread = counts.union(every_cell).selectExpr("*", "explode(sequence(-1, 1)) AS east", "explode(sequence(-1, 1)) AS north")
+    around = [f"explode(sequence(-1, 1)) AS {way}" for way in ("east", "north")]
+    spread = counts.union(every_cell).selectExpr("*", *around)
     own = [F.expr(f"sum({name}) FILTER (WHERE east = 0 AND north = 0) AS {name}") for name in counts.columns[2:]]
     cells = (
         spread.where(f"y + north BETWEEN 0 AND {rows - 1}")

@@ -38,7 +38,8 @@ def review_pairs(reports: DataFrame) -> DataFrame:
 def fit_corrections(pairs: DataFrame, prior_events: float = 1.0) -> DataFrame:
     """Each network's mean correction, drawn toward the overall mean as if by ``prior_events`` more events."""
     change = f"greatest(-{_LARGEST_BIAS}D, least(reviewed_magnitude - automatic_magnitude, {_LARGEST_BIAS}D))"
-    sums = pairs.groupBy(F.expr(f"{_NETWORK} AS network")).agg(F.expr(f"sum({change}) AS total"), F.count("*").alias("n"))
+    by_network = pairs.groupBy(F.expr(f"{_NETWORK} AS network"))
+    sums = by_network.agg(F.expr(f"sum({change}) AS total"), F.count("*").alias("n"))
     sums, overall = materialize_measured(sums, "coalesce(sum(total) / sum(n), 0D)")
     known = sums.select("network", ((F.col("total") + prior_events * overall) / (F.col("n") + prior_events)))
     others = pairs.sparkSession.range(1, numPartitions=1).select(F.lit(None), F.lit(overall))

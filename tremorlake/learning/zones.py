@@ -3,11 +3,14 @@
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tremorlake import schemas
 from tremorlake.functions.projection import valid_position
 from tremorlake.functions.sphere import AXES, cartesian_sql
 from tremorlake.sources.scratch import materialize_measured
@@ -53,7 +56,11 @@ def _unit_vectors(events: DataFrame) -> DataFrame:
 
 
 def _with_zone(points: DataFrame, centres: Sequence[Centre]) -> DataFrame:
-    # The squared distance to a centre, less the point's own squared length, which is the same for all.
-    distances = [f"{x * x + y * y + z * z}D - 2 * (x * {x}D + y * {y}D + z * {z}D)" for x, y, z in centres]
-    measured = points.selectExpr("*", f"array({', '.join(distances)}) AS _distances")
-    return measured.selectExpr("*", "int(array_position(_distances, array_min(_distances))) - 1 AS zone_no")
+    matrix = np.array(centres)
+
+    @F.arrow_udf(schemas.INT)
+    def nearest_centre(x: pa.Array, y: pa.Array, z: pa.Array) -> pa.Array:
+        squares = sum((axis.to_numpy()[:, None] - values) ** 2 for axis, values in zip((x, y, z), matrix.T))
+        return pa.array(squares.argmin(axis=1), pa.int32())
+
+    return points.withColumn("zone_no", nearest_centre(*AXES))

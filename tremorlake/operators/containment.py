@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tremorlake.functions.projection import valid_position_sql
 from tremorlake.operators import outlines
 from tremorlake.operators.joins import Lookup
-from tremorlake.operators.partitions import partition_by
+from tremorlake.operators.partitions import spread_by
 
 CELL_DEGREES = 1.0
 
@@ -80,7 +80,7 @@ def _edges_by_cell(layer: DataFrame, cell_degrees: float) -> DataFrame:
     )
     by_column = eastwards.selectExpr("*", f"explode(sequence({cell('x1')}, {cell('x2')})) AS _column")
     south, north = cell("least(y1, y2)"), cell("greatest(y1, y2)")
-    return partition_by(by_column, "_column").selectExpr(
+    return spread_by(by_column, "_column").selectExpr(
         "*", f"{cell('x2')} > _column AS leaves", f"{south} AS south", f"explode(sequence({south}, {north})) AS _row"
     )
 

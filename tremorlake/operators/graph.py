@@ -1,84 +1,103 @@
 """Connected components and the roots of trees, in a number of passes that is logarithmic in their size."""
 
+import math
 from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake import schemas
 from tremorlake.operators.joins import Lookup, lookup_join
-from tremorlake.sources.scratch import materialize, materialize_measured
+from tremorlake.sources.scratch import materialize, store_iteration
 
-# Contraction goes on until no more links than this are left. One task then finishes those.
-LINKS_PER_TASK = 1_000_000
+LINKS_PER_TASK = 500_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for each node that a link ``(a, b)`` joins to another. A component is named by a node.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node merges
-    into its neighbour with the least hash, which shrinks long chains and large stars alike by a
-    constant share. The merges are then replayed from the last to the first.
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass the links are cut
+    into ranges of bounded size, which also splits those of a hub. Every node merges into the node
+    with the least hash that it reaches within a range, and that shrinks the graph by at least a
+    constant share. Once one range is left, the merges are replayed from the last to the first.
     """
     merges = []
     for seed in count():
-        proper = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-        links, remaining = materialize_measured(proper)
-        if remaining <= LINKS_PER_TASK:
+        links, size = store_iteration(links.where("a != b").selectExpr("least(a, b) a", "greatest(a, b) b").distinct())
+        if size <= LINKS_PER_TASK:
+            components = _merge_within_tasks(links.coalesce(1), seed)
             break
-        merges.append(Lookup.of(_least_neighbours(links, seed)))
-        for _ in ("a", "b"):
-            links = merges[-1].join(links.selectExpr("a AS node", "b"), ["node"]).selectExpr("b AS a", "target AS b")
+        proposals = _merge_within_tasks(links.repartitionByRange(math.ceil(size / LINKS_PER_TASK), "a", "b"), seed)
+        least = F.expr(f"min_by(component, xxhash64({seed}, component)) AS target")
+        merge = Lookup.of(proposals.groupBy("node").agg(least))
+        links = merge.join(links.toDF("node", "b"), ["node"]).selectExpr("target AS a", "b AS node")
+        links = merge.join(links, ["node"]).selectExpr("a", "target AS b")
+        merges.append(merge)
 
-    kind = links.schema["a"].dataType
-    components = links.coalesce(1).mapInArrow(_label_components, schemas.struct(node=kind, component=kind))
     for merge in reversed(merges):
         known = lookup_join(merge.rows, components.withColumnRenamed("node", "target"), ["target"], "left")
         components = known.selectExpr("node", "coalesce(component, target) AS component")
     return components
 
 
-def tree_roots(nodes: DataFrame) -> DataFrame:
-    """Add ``root`` and ``depth`` to the rows ``(node, parent)`` of a forest. A root has a null parent.
+def tree_roots(nodes: DataFrame, order: str) -> DataFrame:
+    """``(node, parent, root, depth)`` for the rows ``(node, parent)`` of a forest. A root has a null parent.
 
-    Every row points at an ancestor and, pass by pass, jumps to where that ancestor points.
+    Every row points at an ancestor and, pass by pass, jumps to where that ancestor points. The
+    column ``order`` should put children soon after their parents: the jumps within each batch of
+    rows in that order need no further shuffle, and they leave few passes even for very deep trees.
     """
-    pointers = materialize(
-        nodes.selectExpr(
-            "node", "parent", "coalesce(parent, node) AS root", "int(parent IS NOT NULL) AS depth", "parent IS NULL AS done"
-        )
-    )
+    kind = nodes.schema["node"].dataType
+    pointer = schemas.struct(node=kind, parent=kind, root=kind, depth=schemas.INT, done=schemas.BOOLEAN)
+    pointers = materialize(nodes).orderBy(order).mapInArrow(_jump_within_batches, pointer)
     while True:
+        pointers, pending = store_iteration(pointers, "count_if(NOT done)")
+        if not pending:
+            return pointers.drop("done")
         onward = pointers.selectExpr("node AS root", "root AS next_root", "depth AS next_depth", "done AS next_done")
         jumped = lookup_join(pointers.where("NOT done"), onward, ["root"]).selectExpr(
             "node", "parent", "next_root AS root", "depth + next_depth AS depth", "next_done AS done"
         )
-        pointers, pending = materialize_measured(pointers.where("done").unionByName(jumped), "count_if(NOT done)")
-        if not pending:
-            return pointers.drop("done")
+        pointers = pointers.where("done").unionByName(jumped).hint("rebalance")
+
 
+def _jump_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        parent_row = pc.index_in(batch["parent"], batch["node"])
+        top = pc.coalesce(parent_row, np.arange(len(batch))).to_numpy()
+        depth = np.array(parent_row.is_valid(), np.int32)
+        for _ in range(len(batch).bit_length()):
+            top, depth = top[top], depth + depth[top]
+        beyond = batch["parent"].take(top)
+        pointer = pc.coalesce(beyond, batch["node"].take(top)), depth + np.array(beyond.is_valid()), beyond.is_null()
+        yield pa.record_batch([batch["node"], batch["parent"], *pointer], ["node", "parent", "root", "depth", "done"])
 
-def _least_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    """Each ``node`` with the ``target`` that has the least hash among itself and its neighbours."""
-    lesser = f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b) AS target"
-    ends = links.selectExpr("explode(array(a, b)) AS node", lesser)
-    return ends.groupBy("node").agg(F.expr(f"min_by(target, xxhash64({seed}, target)) AS target"))
+
+def _merge_within_tasks(links: DataFrame, seed: int) -> DataFrame:
+    kind = links.schema["a"].dataType
+    hashed = links.selectExpr("a", "b", f"xxhash64({seed}, a) AS a_hash", f"xxhash64({seed}, b) AS b_hash")
+    return hashed.mapInArrow(_label_components, schemas.struct(node=kind, component=kind))
 
 
 def _label_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Name each component of one task's links after its node with the least hash."""
     batches = list(batches)
     if not batches:
         return
-    ends = pa.concat_arrays([batch[end] for end in ("a", "b") for batch in batches]).dictionary_encode()
-    a, b = ends.indices.to_numpy().reshape(2, -1)
-    labels = np.arange(len(ends.dictionary))
+    ends = pa.concat_arrays([batch[end] for end in "ab" for batch in batches]).dictionary_encode()
+    hashes = np.empty(len(ends.dictionary), np.int64)
+    hashes[ends.indices] = np.concatenate([batch[f"{end}_hash"] for end in "ab" for batch in batches])
+    by_hash = np.argsort(hashes)
+    nodes, labels = ends.dictionary.take(by_hash), np.arange(len(hashes))
+    a, b = np.argsort(by_hash)[ends.indices].reshape(2, -1)
     while len(a):
         np.minimum.at(labels, np.maximum(a, b), np.minimum(a, b))
         while not np.array_equal(labels, labels[labels]):
             labels = labels[labels]
         apart = labels[a] != labels[b]
         a, b = labels[a[apart]], labels[b[apart]]
-    yield pa.record_batch({"node": ends.dictionary, "component": ends.dictionary.take(labels)})
+    yield pa.record_batch({"node": nodes, "component": nodes.take(labels)})

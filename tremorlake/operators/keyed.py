@@ -37,7 +37,9 @@ def distinct_reports(reports: DataFrame, *columns: str) -> DataFrame:
     return reports.select("report_id", *columns).distinct()
 
 
-def _pick(rows: DataFrame, choose: str, keys: Sequence[str], order: Sequence[str], extra: Sequence[Column]) -> DataFrame:
+def _pick(
+    rows: DataFrame, choose: str, keys: Sequence[str], order: Sequence[str], extra: Sequence[Column]
+) -> DataFrame:
     others = ", ".join(f"`{name}`" for name in rows.columns if name not in keys)
     chosen = F.expr(f"{choose}(struct({others}), struct({', '.join(order)})) AS _chosen")
     return rows.groupBy(*keys).agg(chosen, *extra).select("*", "_chosen.*").drop("_chosen")

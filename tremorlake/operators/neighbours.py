@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tremorlake.functions import sphere
 from tremorlake.operators.joins import lookup_join, salted_join
 from tremorlake.operators.keyed import top_per_key
-from tremorlake.operators.partitions import shuffle_partitions
+from tremorlake.operators.partitions import parallel_tasks
 from tremorlake.operators.spacetime import with_cubes_within
 from tremorlake.sources.scratch import materialize
 
@@ -57,11 +57,12 @@ def _without_hidden(past: DataFrame, count: int) -> DataFrame:
     No cube separates those. Each pass sets aside the rows that hold the least id so far, and what no
     pass sets aside is dropped. A point's rows are thinned in salted shares before they come together.
     """
-    salt = F.pmod(F.xxhash64("past_event_id"), F.lit(shuffle_partitions(past)))
+    salt = F.pmod(F.xxhash64("past_event_id"), F.lit(parallel_tasks(past)))
+    beaten = F.col("_beaten")
     for group in ([*_PAST, "_salt"], _PAST):
         so_far = Window.partitionBy(*group).orderBy("past_t", "past_event_id")
         rows = past.withColumns({"_salt": salt, "_beaten": F.col("past_event_id")})
         for _ in range(count):
-            rows = rows.withColumn("_beaten", F.when(F.col("_beaten") > F.min("_beaten").over(so_far), F.col("_beaten")))
+            rows = rows.withColumn("_beaten", F.when(beaten > F.min(beaten).over(so_far), beaten))
         past = rows.where("_beaten IS NULL").select(past.columns)
     return past

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.functions.projection import mollweide_sql
-from tremorlake.operators.partitions import partition_by
+from tremorlake.operators.partitions import spread_by
 
 EDGES_PER_RUN = 128
 
@@ -38,7 +38,7 @@ def runs(layer: DataFrame, projected: bool = False) -> DataFrame:
     pieces = _rings(layer).where("size(ring) > 0").selectExpr("*", heads).selectExpr(*kept, run)
     if projected:
         moved = f"transform(run, v -> {mollweide_sql('v.x', 'v.y')}) AS run"
-        pieces = partition_by(pieces, *RING).selectExpr(*kept, moved)
+        pieces = spread_by(pieces, *RING).selectExpr(*kept, moved)
     return pieces.selectExpr(*kept, "run.x AS xs", "run.y AS ys")
 
 

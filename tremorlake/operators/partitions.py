@@ -1,24 +1,23 @@
-"""Control over how rows are divided among tasks."""
+"""Spreading small inputs whose rows are costly to process. Adaptive execution would leave them in one task."""
 
 from pyspark.sql import DataFrame
 
-_SMALL_SCAN_BYTES_PER_CORE = 32 * 2**20
-
 
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def partition_by(rows: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partition once, so that later groupings and joins that include ``keys`` stay in place.
+def parallel_tasks(rows: DataFrame) -> int:
+    """Enough tasks to occupy the cluster, but no more than a shuffle has."""
+    return min(rows.sparkSession.sparkContext.defaultParallelism, shuffle_partitions(rows))
+
 
-    The partitions are not merged when they are small, which suits work that is costly per byte.
-    """
-    return rows.repartition(shuffle_partitions(rows), *keys)
+def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition once, so that later groupings and windows that include ``keys`` stay in place."""
+    return rows.repartition(parallel_tasks(rows), *keys)
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan too small to occupy the cluster before costly per-row work. A large one is left alone."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    file_bytes = int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
-    return scan.repartition(cores) if file_bytes < cores * _SMALL_SCAN_BYTES_PER_CORE else scan
+    """Deal out the rows of a scan that is too small to occupy the cluster. A large one is left alone."""
+    tasks = parallel_tasks(scan)
+    return scan.repartition(tasks) if scan.rdd.getNumPartitions() <= tasks else scan

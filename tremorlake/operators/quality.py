@@ -24,7 +24,7 @@ class ContractError(ValueError):
     """Rows were offered to a table whose declared columns they do not match."""
 
     def __init__(self, mismatches: list[Mismatch]):
-        super().__init__("; ".join(f"{m.column_name}: {m.problem} ({m.expected_type} / {m.actual_type})" for m in mismatches))
+        super().__init__("; ".join("{}: {} (expected {}, got {})".format(*mismatch) for mismatch in mismatches))
         self.mismatches = mismatches
 
 
@@ -102,7 +102,8 @@ def check_load_constraints(rows: DataFrame, row_id: str, key: str = "event_id")
     )
     keyed = rows.where(F.col(key).isNotNull())
     # Joining on the row id rather than on the key keeps a much repeated key out of any one task.
-    repeats = keyed.select(row_id).distinct().join(keyed.groupBy(key).agg(F.min(row_id).alias(row_id)), row_id, "left_anti")
+    firsts = keyed.groupBy(key).agg(F.min(row_id).alias(row_id))
+    repeats = keyed.select(row_id).distinct().join(firsts, row_id, "left_anti")
     return broken.unionByName(repeats.selectExpr(row_id, f"'{key}' AS column_name", "'duplicate_key' AS rule_name"))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tremorlake.operators import outlines
 from tremorlake.operators.joins import Lookup
-from tremorlake.operators.partitions import partition_by
+from tremorlake.operators.partitions import spread_by
 
 # Spans are listed under stretches of this many degrees, so that a point is compared with only a few.
 _STRETCH_DEGREES = 10
@@ -38,7 +38,7 @@ def _spans(layer: DataFrame, spacing: str) -> DataFrame:
     crossings = outlines.edges(layer).selectExpr("*", lines).where(f"(y1 > {y}) != (y2 > {y})")
     feature = outlines.feature_columns(layer)
     return (
-        partition_by(crossings, "_line")
+        spread_by(crossings, "_line")
         .groupBy("_line", *feature, "polygon_no")
         .agg(F.expr(f"sort_array(collect_list(x1 + (x2 - x1) * ({y} - y1) / (y2 - y1))) AS xs"))
         .selectExpr("*", "explode(sequence(0, size(xs) - 2, 2)) AS entry")

@@ -69,7 +69,11 @@ class Model:
 
     def rows(self, inputs: Inputs) -> DataFrame:
         """Every row that the inputs call for, stored already or not."""
-        rows = self.derive(inputs).selectExpr(*self.schema.names)
+        return self.project(self.derive(inputs))
+
+    def project(self, events: DataFrame) -> DataFrame:
+        """The model's rows from events that have all of its columns."""
+        rows = events.selectExpr(*self.schema.names)
         return rows.distinct() if self.shared else rows
 
 
@@ -195,12 +199,14 @@ LAYERS = ((STAGING_TABLE,), (DATE_DIM, NETWORK_DIM, LOCATION_DIM, EVENT_INFO_DIM
 MODELS = tuple(model for layer in LAYERS for model in layer)
 
 
-def star_views(raw: DataFrame, models: tuple[Model, ...] = MODELS) -> dict[str, DataFrame]:
-    """The models as one load from ``raw`` would leave them, without a warehouse."""
-    views = {"raw": raw}
-    for model in models:
-        views[model.name] = model.rows(views)
-    return views
+def star_views(raw: DataFrame) -> dict[str, DataFrame]:
+    """The models as one load from ``raw`` would leave them, as lazy views without a warehouse.
+
+    After a single load every key is in its dimension, so here the fact needs no lookups.
+    """
+    staging = STAGING_TABLE.rows({"raw": raw})
+    events = keyed_events({STAGING_TABLE.name: staging})
+    return {model.name: model.project(events) for model in MODELS}
 
 
 def with_dimension_check(star: Inputs) -> DataFrame:

@@ -46,7 +46,8 @@ def revision_history(reports: DataFrame) -> DataFrame:
 
     Of reports with the same ``updated_time``, the last delivered counts.
     """
-    dated = reports.dropna(subset=["event_id", "updated_time"]).select("event_id", "updated_time", "report_id", *TRACKED)
+    columns = reports.select("event_id", "updated_time", "report_id", *TRACKED)
+    dated = columns.dropna(subset=["event_id", "updated_time"])
     kept = last_per_key(dated, ["event_id", "updated_time"], ["report_id"])
     return versions(kept, "event_id", "updated_time", TRACKED, _HISTORY_SLICE_BITS)
 
@@ -58,7 +59,7 @@ def versions_as_of(history: DataFrame, epoch_ms: int) -> DataFrame:
 
 def regeocode(events: DataFrame, geocoder: Geocoder, raw: Table) -> DataFrame:
     """Write ``events`` to the raw table with fresh labels, and return those whose labels changed."""
-    relabelled = materialize(geocoder.label(events.selectExpr("*", "country AS old_country", "region AS old_region")))
-    raw.replace(relabelled.drop("old_country", "old_region"))
-    moved = relabelled.where("NOT (country <=> old_country AND region <=> old_region)")
-    return moved.selectExpr("event_id", "old_country", "old_region", "country AS new_country", "region AS new_region")
+    raw.replace(geocoder.label(events))
+    old = events.selectExpr("event_id", "country AS old_country", "region AS old_region")
+    new = raw.read().selectExpr("event_id", "country AS new_country", "region AS new_region")
+    return old.join(new, "event_id").where("NOT (old_country <=> new_country AND old_region <=> new_region)")

@@ -15,7 +15,8 @@ SCAN_START, SCAN_END = date(2024, 1, 10), date(2024, 2, 20)
 _PATHS = {name: f"properties.{feed.PROPERTY_NAMES.get(name, name)}" for name in schemas.EVENT.names}
 _PATHS |= {"event_id": "id"} | {name: f"geometry.coordinates[{place}]" for place, name in enumerate(feed.COORDINATES)}
 _FIELDS = ", ".join(
-    f"CAST(feature ->> '$.{_PATHS[field.name]}' AS {field.dataType.simpleString()}) AS {field.name}" for field in schemas.EVENT
+    f"CAST(feature ->> '$.{_PATHS[field.name]}' AS {field.dataType.simpleString()}) AS {field.name}"
+    for field in schemas.EVENT
 )
 COMPLETE = " AND ".join(f"{name} IS NOT NULL" for name in schemas.REQUIRED_FIELDS)
 WITHIN_LIMITS = " AND ".join(f"coalesce(length({name}), 0) <= {limit}" for name, limit in schemas.TEXT_LIMITS.items())
@@ -30,7 +31,8 @@ answers AS (
 records AS (
     SELECT response_id, window_start, feature_no, {_FIELDS},
            event_time >= epoch_ms(window_start::TIMESTAMP) AND event_time < epoch_ms(window_end::TIMESTAMP) AS in_window
-    FROM (SELECT * EXCLUDE (items), unnest(items) AS feature, unnest(range(len(items)))::INT AS feature_no FROM answers))
+    FROM (SELECT * EXCLUDE (items), unnest(items) AS feature, unnest(range(len(items)))::INT AS feature_no
+          FROM answers))
 """
 
 
@@ -47,7 +49,7 @@ def feed_window_scan(spark: SparkSession, data_dir: str, start: date = SCAN_STAR
     responses, warehouse = read_responses(spark, data_dir), Warehouse.temporary(spark)
     folder = f"{warehouse.location}/responses"
     feed.save_responses(responses, folder)
-    failed = feed.failed_windows(responses, start, end)
+    failed = feed.failed_windows(feed.overlapping(responses, start, end))
     warehouse.table("failed_windows", failed.schema).append(failed)
     saved = feed.read_saved_responses(spark, folder)
     return feed.scan_time_range(saved, start, end, ["event_id", "event_time", "magnitude", "place"])
@@ -59,6 +61,17 @@ WHERE in_window AND event_time >= epoch_ms(TIMESTAMP '{SCAN_START}') AND event_t
 """
 
 
+def failed_feed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests that brought an error or an unreadable body, with the window that each asked for."""
+    return feed.failed_windows(read_responses(spark, data_dir))
+
+
+FAILED_FEED_WINDOWS_SQL = f"""{WITH_FEED_RECORDS}
+SELECT window_start, window_end, response_id, if(http_status = 200, 'malformed', 'http_error') AS outcome
+FROM answers WHERE items IS NULL
+"""
+
+
 def feed_response_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each response's outcome and faulty features, to show which requests must be repeated."""
     return audits.response_audit(read_responses(spark, data_dir))

@@ -34,7 +34,8 @@ IN_REGION = _TOUCHING.format(layer="region_shapes", points=_POSITIONS)
 
 
 def _positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_reports(read_table(spark, data_dir, "quake_reports").where(valid_position()), "longitude", "latitude")
+    reports = read_table(spark, data_dir, "quake_reports")
+    return distinct_reports(reports.where(valid_position()), "longitude", "latitude")
 
 
 def load_regions_geojson(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,14 +58,14 @@ UNPIVOT (filled FOR column_name IN ({", ".join(schemas.EVENT.names)}))
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated event ids among the reports, and the collisions that would break two dimensions."""
     reports, stored = read_tables(spark, data_dir, *_EVENT_TABLES)
-    star = models.star_views(stored, (models.STAGING_TABLE, models.NETWORK_DIM, models.LOCATION_DIM))
+    star = models.star_views(stored)
     repeats = {
         "report_event_id": quality.check_unique(reports, "event_id"),
         "network_event_code": quality.check_unique(star["network_dim"], "network_event_code"),
         "location_key": quality.check_unique(star["location_dim"], "location_key"),
     }
-    named = [rows.selectExpr(f"'{name}' AS check_name", "value AS key_value", "occurrences") for name, rows in repeats.items()]
-    return reduce(DataFrame.union, named)
+    named = [rows.selectExpr(f"'{name}' AS check_name", "*") for name, rows in repeats.items()]
+    return reduce(DataFrame.union, named).withColumnRenamed("value", "key_value")
 
 
 CHECK_UNIQUE_SQL = f"""
@@ -99,14 +99,14 @@ CHECK_ACCEPTED_VALUES_SQL = " UNION ALL ".join(
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact rows left without a date or location row when the dimensions lag one load behind."""
-    stored, dimensions = read_table(spark, data_dir, "stored_quakes"), (models.DATE_DIM, models.LOCATION_DIM)
-    fact = models.keyed_events(models.star_views(stored, (models.STAGING_TABLE,)))
-    lagging = models.star_views(first_load(stored), (models.STAGING_TABLE, *dimensions))
+    stored = read_table(spark, data_dir, "stored_quakes")
+    fact = models.star_views(stored)["fact_table"].select("event_id", "date_key", "location_key")
+    lagging = models.star_views(first_load(stored))
     orphans = [
-        quality.check_relationships(fact.select("event_id", model.key), model.key, lagging[model.name], model.key).selectExpr(
+        quality.check_relationships(fact, model.key, lagging[model.name], model.key).selectExpr(
             "event_id", f"'{model.key}' AS column_name", f"{model.key} AS missing_key"
         )
-        for model in dimensions
+        for model in (models.DATE_DIM, models.LOCATION_DIM)
     ]
     return reduce(DataFrame.union, orphans)
 

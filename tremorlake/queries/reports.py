@@ -1,5 +1,7 @@
 """Queries that summarise the stored events: activity, networks and magnitudes, exactly or by sketch."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tremorlake.analytics import activity, networks, seismicity, sketches
@@ -108,11 +110,10 @@ def data_product_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return networks.product_coverage(read_table(spark, data_dir, "stored_quakes"))
 
 
-DATA_PRODUCT_COVERAGE_SQL = """
+DATA_PRODUCT_COVERAGE_SQL = f"""
 WITH listed AS (
     SELECT event_id, network, total,
-           trim(translate(unnest(string_split(types, ',')), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), ' ')
-               AS product
+           trim(unnest(string_split(translate(types, '{ascii_uppercase}', '{ascii_lowercase}'), ',')), ' ') AS product
     FROM (SELECT *, count(*) OVER (PARTITION BY network) AS total FROM stored_quakes))
 SELECT network, product, count(DISTINCT event_id) AS event_count, event_count / total AS share
 FROM listed WHERE product != '' GROUP BY network, product, total
@@ -137,9 +138,11 @@ def b_value_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 B_VALUE_BY_REGION_SQL = f"""
-WITH sized AS (SELECT *, count(*) OVER (PARTITION BY country, region, magnitude_bin) AS size FROM {_BINNED_EARTHQUAKES}),
+WITH sized AS (
+    SELECT *, count(*) OVER (PARTITION BY country, region, magnitude_bin) AS size FROM {_BINNED_EARTHQUAKES}),
 marked AS (
-    SELECT *, first(magnitude_bin) OVER (PARTITION BY country, region ORDER BY size DESC, magnitude_bin) AS completeness_bin
+    SELECT *, first(magnitude_bin) OVER (PARTITION BY country, region ORDER BY size DESC, magnitude_bin)
+                  AS completeness_bin
     FROM sized),
 tails AS (
     SELECT country, region, completeness_bin, count(*) AS complete_events,

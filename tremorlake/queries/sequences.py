@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tremorlake.analytics import sequences
+from tremorlake.analytics.swarms import find_swarms
 from tremorlake.queries.geography import VALID_POSITION
 from tremorlake.sources.dataset import read_table
 
@@ -51,7 +52,8 @@ def nearest_past_events(spark: SparkSession, data_dir: str) -> DataFrame:
 NEAREST_PAST_EVENTS_SQL = f"""
 WITH placed AS ({_PLACED} AND magnitude >= 5),
 pairs AS (
-    SELECT a.event_id, b.event_id AS past_event_id, b.magnitude AS past_magnitude, round(1000 * {_KM})::BIGINT AS distance_m
+    SELECT a.event_id, b.event_id AS past_event_id, b.magnitude AS past_magnitude,
+           round(1000 * {_KM})::BIGINT AS distance_m
     FROM placed a JOIN placed b ON b.t < a.t WHERE a.magnitude >= 6)
 SELECT event_id, (row_number() OVER (PARTITION BY event_id ORDER BY distance_m, past_event_id))::INT AS rank_no,
        past_event_id, past_magnitude, distance_m
@@ -70,7 +72,8 @@ parents AS MATERIALIZED (
     SELECT b.event_id, first(a.event_id ORDER BY a.t DESC, a.event_id) AS parent_id
     FROM placed a JOIN placed b ON b.t > a.t AND b.t <= a.t + 7 * 86400 WHERE {_KM} <= 50 GROUP BY ALL),
 chains AS (
-    SELECT event_id, NULL::TEXT AS parent_id, event_id AS root_id, 0 AS generation FROM placed ANTI JOIN parents USING (event_id)
+    SELECT event_id, NULL::TEXT AS parent_id, event_id AS root_id, 0 AS generation
+    FROM placed ANTI JOIN parents USING (event_id)
     UNION ALL
     SELECT p.event_id, p.parent_id, root_id, generation + 1 FROM parents p JOIN chains c ON p.parent_id = c.event_id)
 SELECT * FROM chains
@@ -79,7 +82,7 @@ SELECT * FROM chains
 
 def swarm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that belong to swarms, chained by steps of at most an hour and 20 km."""
-    return sequences.swarms(read_table(spark, data_dir, "stored_quakes"))
+    return find_swarms(read_table(spark, data_dir, "stored_quakes"))
 
 
 def associated_id_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,8 +22,9 @@ STAGED_NAMES = ", ".join(f'"{raw}" AS {staged}' for raw, staged in models.STAGIN
 # The stored events under their staging names, with the keys of their dimensions.
 STAGED = f"""(
     SELECT * REPLACE (event_time::TIMESTAMP AS event_time, updated_time::TIMESTAMP AS updated_time), {STAGED_NAMES},
-           strftime(event_time, '%Y%m%d') AS date_key, event_time::DATE AS full_date, year AS the_year, month AS the_month,
-           day AS the_day, {LOCATION_KEY} AS location_key, updated_time < '{FIRST_LOAD_END}' AS in_first_load
+           strftime(event_time, '%Y%m%d') AS date_key, event_time::DATE AS full_date,
+           year AS the_year, month AS the_month, day AS the_day,
+           {LOCATION_KEY} AS location_key, updated_time < '{FIRST_LOAD_END}' AS in_first_load
     FROM stored_quakes)"""
 _TWO_LOADS = f"""
 WITH first_load AS (SELECT DISTINCT {{columns}} FROM {STAGED} WHERE in_first_load)
@@ -61,7 +62,7 @@ DATE_DIM_SQL = _two_loads_sql(models.DATE_DIM)
 def network_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """The networks' event codes. Those with several meanings, in one load or across both, go to its violations."""
     warehouse = _load_twice(spark, data_dir, [models.NETWORK_DIM])
-    inputs = models.star_views(read_table(spark, data_dir, "stored_quakes"), (models.STAGING_TABLE,))
+    inputs = models.star_views(read_table(spark, data_dir, "stored_quakes"))
     star.run_data_tests(models.NETWORK_DIM, inputs, warehouse, build_no=2)
     return warehouse.model(models.NETWORK_DIM).read()
 

@@ -67,7 +67,8 @@ class DatabaseTable:
     def append(self, rows: DataFrame) -> None:
         rows = enforce_contract(rows, schemas.RAW_EVENT)
         if self._is_derby():
-            rows = rows.withColumn(KEY, F.expr(f"{KEY} || if(right({KEY}, 1) IN (' ', '{_END_MARK}'), '{_END_MARK}', '')"))
+            mark = f"if(right({KEY}, 1) IN (' ', '{_END_MARK}'), '{_END_MARK}', '')"
+            rows = rows.withColumn(KEY, F.expr(f"{KEY} || {mark}"))
         options = {"batchsize": "10000", **self.properties}
         rows.repartition(self.connections, KEY).write.jdbc(self.url, self.name, "append", options)
 

@@ -2,6 +2,7 @@
 
 import re
 import tempfile
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -18,9 +19,11 @@ def checkpoint_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="tremorlake-"))
+        if folder is None:
+            if not re.fullmatch(r"local(\[.*\])?", context.master):
+                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+            folder = SharedPath(spark, Path(tempfile.gettempdir()).as_uri()).make_temporary_subfolder("tremorlake")
+        context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
@@ -40,3 +43,14 @@ def materialize_measured(rows: DataFrame, measure: str = "count(1)") -> tuple[Da
     observation = Observation()
     stored = materialize(rows.observe(observation, F.expr(f"{measure} AS measure")))
     return stored, observation.get["measure"]
+
+
+def store_iteration(rows: DataFrame, measure: str = "count(1)") -> tuple[DataFrame, Any]:
+    """:func:`materialize_measured` for the state of a loop, through a Parquet table.
+
+    A checkpoint inherits its plan's partition count and size estimate, and both would multiply from
+    pass to pass. A table that is read back starts afresh.
+    """
+    observation, folder = Observation(), scratch_folder(rows.sparkSession, "iteration")
+    rows.observe(observation, F.expr(f"{measure} AS measure")).write.mode("append").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder), observation.get["measure"]

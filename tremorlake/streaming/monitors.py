@@ -17,7 +17,7 @@ from tremorlake.operators.containment import ContainmentIndex
 from tremorlake.plans.warehouse import Warehouse
 from tremorlake.schemas import DOUBLE, INT, LONG, STRING, TIMESTAMP
 from tremorlake.sources.files import SharedPath
-from tremorlake.sources.scratch import materialize
+from tremorlake.sources.scratch import materialize_measured
 from tremorlake.sources.tables import Table
 from tremorlake.streaming.runs import append_batch, for_each_batch
 
@@ -57,7 +57,7 @@ def raise_alerts(reports: DataFrame, warehouse: Warehouse, lowest: int = 5, high
         considered.groupBy("event_id")
         .agg(F.expr(f"array({by_level}) AS firsts"))
         .selectExpr("*", "inline(firsts)")
-        .selectExpr("*", "array_max(filter(firsts, other -> other.report_id < report_id).alert_level) AS previous_level")
+        .selectExpr("*", "array_max(filter(firsts, f -> f.report_id < report_id).alert_level) AS previous_level")
         .where(f"alert_level > coalesce(previous_level, {lowest - 1})")
         .select(ALERT.names)
     )
@@ -88,7 +88,9 @@ def count_by_country(
     )
 
     def write(batch: DataFrame, _: int) -> None:
-        country_rates(warehouse).upsert(materialize(batch), ["window_start", "country"])
+        changed, count = materialize_measured(batch)
+        if count:
+            country_rates(warehouse).upsert(changed, ["window_start", "country"])
 
     return for_each_batch(counts, warehouse, "country_rates", write, "update")
 

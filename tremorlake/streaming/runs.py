@@ -47,7 +47,9 @@ def deliveries(rows: DataFrame, order: str, count: int = 3) -> list[DataFrame]:
     return [rows.where((value > start) & (value <= end)) for start, end in pairwise(cuts)]
 
 
-def replay(rows: DataFrame, order: str, make_job: Callable[[DataFrame], DataStreamWriter], count: int = 3) -> DataStreamWriter:
+def replay(
+    rows: DataFrame, order: str, make_job: Callable[[DataFrame], DataStreamWriter], count: int = 3
+) -> DataStreamWriter:
     """Feed a stored table to a stream job, to backfill or rehearse it, and return the job.
 
     The :func:`deliveries` land one by one in a folder that the job reads, and the job is stopped
