@@ -73,7 +73,7 @@ class RecordingTopic:
         if accepted is not None:
             raise ConnectionError
 
-    def read(self):
+    def read_since(self, epoch_ms):
         rows = [row | {"msg_partition": 0, "msg_offset": 100 + place} for place, row in enumerate(self.sent)]
         return frame(self.spark, schemas.struct(schemas.MESSAGE, tag=schemas.STRING), rows)
 

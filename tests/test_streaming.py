@@ -49,10 +49,11 @@ def test_bad_messages_are_set_aside_one_by_one(run, warehouse, small_geocoder):
 
 
 def test_faulty_files_and_features_are_quarantined(spark, warehouse, tmp_path):
-    landing = str(tmp_path / "landing")
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    job = ingest.ingest_feed_files(feed.stream_saved_responses(spark, str(landing)), warehouse)
     answers = [response(1, [record("a"), record("b", depth=None), record("a")]), response(2, body="{"), response(3)]
-    feed.save_responses(frame(spark, schemas.RESPONSE, answers), landing)
-    job = ingest.ingest_feed_files(feed.stream_saved_responses(spark, landing), warehouse)
+    feed.save_responses(frame(spark, schemas.RESPONSE, answers), str(landing))
     catch_up(job)
     repeat_last_batch(job, warehouse)
     assert_same(ingest.feed_records(warehouse).read().select("feature_no", "event_id"), [(0, "a"), (2, "a")])

@@ -63,7 +63,10 @@ def frequent_places(reports: DataFrame, min_share: float = 0.002) -> DataFrame:
     groups = names.withColumn("share", F.spark_partition_id() % _MERGE_GROUPS).groupBy("share").agg(
         F.expr(f"approx_top_k_accumulate(name, {tracked}) AS sketch"), F.count("*").alias("total")
     )
-    merged = groups.selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(total) AS total")
+    # Grouping by a constant gives no row for no input, where a plain aggregate of sketches would fail.
+    merged = groups.groupBy(F.lit(True)).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("total").alias("total")
+    )
     top = f"inline(approx_top_k_estimate(sketch, {listed})) AS (place_name, estimated_rows)"
     estimates = merged.selectExpr("total", top)
     return estimates.where(f"estimated_rows >= {0.75 * min_share}D * total").drop("total")

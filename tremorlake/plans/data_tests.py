@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake import schemas
@@ -15,6 +15,13 @@ VIOLATION = schemas.struct(
     column_name=schemas.STRING, test_name=schemas.STRING, value=schemas.STRING, occurrences=schemas.LONG
 )
 
+_FAILURES_PER_VALUE = {
+    "not_null": "occurrences",
+    "unique": "if(occurrences > 1, 1, 0)",
+    "accepted_values": "1",
+    "relationships": "if(in_parent, 0, occurrences)",
+}
+
 
 @dataclass(frozen=True)
 class DataTest:
@@ -46,19 +53,22 @@ def relationship(column: str, parent: str) -> DataTest:
 def count_failures(
     rows: DataFrame, tests: Sequence[DataTest], parents: Mapping[str, DataFrame]
 ) -> dict[DataTest, int]:
-    """Each test's number of :func:`violations`, from one query in which all null tests share a scan."""
-    nulls = [f"{number}, count_if({t.column} IS NULL)" for number, t in enumerate(tests) if t.name == "not_null"]
-    counts = [rows.selectExpr(f"explode(map({', '.join(nulls)}))")] if nulls else []
+    """Each test's number of :func:`violations`, from one scan and without a join.
+
+    Every row offers each test a value, or none. The values are counted, together with the parents'
+    keys, and a test's failures follow from its counts.
+    """
+    offered = rows.select(F.posexplode(F.array(*map(_value_to_count, tests))).alias("test", "value"))
+    values = [offered.where("value IS NOT NULL").withColumn("in_parent", F.lit(False))]
     for number, test in enumerate(tests):
-        if test.name == "relationships":
-            # Counting first leaves one row per key for the join, however hot a key is.
-            keys = rows.where(F.col(test.column).isNotNull()).groupBy(test.column).count()
-            orphans = keys.join(parents[test.parent].select(test.column), test.column, "left_anti")
-            counts.append(orphans.selectExpr(str(number), "coalesce(sum(count), 0)"))
-        elif test.name != "not_null":
-            counts.append(violations(rows, test, parents).selectExpr(str(number), "count(1)"))
-    found = dict(reduce(DataFrame.union, counts).collect()) if counts else {}
-    return {test: found[number] for number, test in enumerate(tests)}
+        if test.parent:
+            values.append(parents[test.parent].selectExpr(str(number), f"string({test.column})", "true"))
+    counts = reduce(DataFrame.union, values).groupBy("test", "value").agg(
+        F.expr("count_if(NOT in_parent) AS occurrences"), F.expr("any(in_parent) AS in_parent")
+    )
+    failures = f"sum(array({', '.join(_FAILURES_PER_VALUE[test.name] for test in tests)})[test])"
+    found = dict(counts.groupBy("test").agg(F.expr(failures)).collect())
+    return {test: found.get(number, 0) for number, test in enumerate(tests)}
 
 
 def violations(rows: DataFrame, test: DataTest, parents: Mapping[str, DataFrame]) -> DataFrame:
@@ -77,3 +87,10 @@ def violations(rows: DataFrame, test: DataTest, parents: Mapping[str, DataFrame]
         case _:
             raise ValueError(f"unknown data test {test.name!r}")
     return failures.selectExpr(f"'{test.column}' AS column_name", f"'{test.name}' AS test_name", "*")
+
+
+def _value_to_count(test: DataTest) -> Column:
+    if test.name == "not_null":
+        return F.expr(f"if({test.column} IS NULL, 'null', NULL)")
+    value = F.col(test.column)
+    return (F.when(~value.isin(*test.accepted), value) if test.name == "accepted_values" else value).cast("string")

@@ -62,9 +62,10 @@ DATE_DIM_SQL = _two_loads_sql(models.DATE_DIM)
 def network_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """The networks' event codes. Those with several meanings, in one load or across both, go to its violations."""
     warehouse = _load_twice(spark, data_dir, [models.NETWORK_DIM])
-    inputs = models.star_views(read_table(spark, data_dir, "stored_quakes"))
-    star.run_data_tests(models.NETWORK_DIM, inputs, warehouse, build_no=2)
-    return warehouse.model(models.NETWORK_DIM).read()
+    stored = warehouse.model(models.NETWORK_DIM).read()
+    offered = models.star_views(read_table(spark, data_dir, "stored_quakes"))["network_dim"]
+    star.run_data_tests(models.NETWORK_DIM, star.with_refused_rows(stored, offered), {}, warehouse, build_no=2)
+    return stored
 
 
 NETWORK_DIM_SQL = _two_loads_sql(models.NETWORK_DIM)

@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,6 +42,11 @@ class KafkaTopic:
             return empty_table(self.spark, schemas.MESSAGE)
         return self.read(bounds.starting_offsets, bounds.ending_offsets)
 
+    def read_since(self, epoch_ms: int) -> DataFrame:
+        """A bounded read of what was sent from a moment on."""
+        start = {"startingTimestamp": str(epoch_ms), "startingOffsetsByTimestampStrategy": "latest"}
+        return replace(self, options={**self.options, **start}).read()
+
     def stream(self) -> DataFrame:
         return as_messages(self.spark.readStream.format("kafka").options(**self.read_options()).load())
 
