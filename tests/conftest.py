@@ -19,14 +19,11 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     """A session far from UTC, since no result may depend on the time zone."""
     folder = tmp_path_factory.mktemp("spark")
     settings = {
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "3",
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.checkpoint.dir": str(folder / "checkpoints"),
         "spark.sql.warehouse.dir": str(folder / "catalog"),
-        # The tests are many short jobs, for which the JVM's quick compiler is the faster one.
-        "spark.driver.extraJavaOptions": (
-            f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={folder}"
-        ),
+        "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder}",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -1,7 +1,9 @@
 """Choosing rows by key. Each operator reduces a key's rows within every task before it shuffles."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,6 +39,20 @@ def distinct_reports(reports: DataFrame, *columns: str) -> DataFrame:
     return reports.select("report_id", *columns).distinct()
 
 
+def thin_out_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Keep one row per key within each Arrow batch.
+
+    A stream's ``dropDuplicates`` combines nothing before its shuffle, so without this every copy of
+    a much repeated row would go to one task.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return rows.mapInArrow(thin, rows.schema)
+
+
 def _pick(
     rows: DataFrame, choose: str, keys: Sequence[str], order: Sequence[str], extra: Sequence[Column]
 ) -> DataFrame:

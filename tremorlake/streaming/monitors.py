@@ -14,6 +14,7 @@ from tremorlake.analytics.activity import map_cells
 from tremorlake.functions.projection import valid_position
 from tremorlake.functions.times import SECONDS_PER_DAY, utc_date
 from tremorlake.operators.containment import ContainmentIndex
+from tremorlake.operators.keyed import thin_out_copies
 from tremorlake.plans.warehouse import Warehouse
 from tremorlake.schemas import DOUBLE, INT, LONG, STRING, TIMESTAMP
 from tremorlake.sources.files import SharedPath
@@ -78,9 +79,9 @@ def count_by_country(
 ) -> DataStreamWriter:
     """Keep sliding counts of the distinct reports per country. Open windows are stored too, and updated."""
     positions = reports.where(valid_position()).select("report_id", "received_at", "magnitude", "longitude", "latitude")
-    distinct = _on_clock(positions, "received_at", lateness).dropDuplicates(["report_id", "clock"])
+    clocked = _on_clock(thin_out_copies(positions, "report_id"), "received_at", lateness)
     counts = (
-        countries.first_touching(distinct, "feature")
+        countries.first_touching(clocked.dropDuplicates(["report_id", "clock"]), "feature")
         .groupBy(F.window("clock", length, slide), "feature.country")
         .agg(F.count("*").alias("reports"), F.max("magnitude").alias("max_magnitude"))
         .withColumn("window_start", F.expr(f"timestamp_seconds(unix_seconds(window.start) - {_CLOCK_AHEAD_SECONDS})"))
