@@ -65,17 +65,21 @@ def key_loads(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
     return both.groupBy(*keys).agg(*counts)
 
 
-def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", loads: DataFrame | None = None
+) -> DataFrame:
     """An inner or left equi-join in which no task gets much of any one key.
 
-    The keys are counted first. A hot key's rows are dealt into salts by their hash, which a retried
-    task reproduces, and are copied once for each salt of the other side. Other keys are left alone.
-    Only an inner join can salt its right side.
+    The keys are counted first, unless their ``loads`` are given. A hot key's rows are dealt into salts
+    by their hash, which a retried task reproduces, and are copied once for each salt of the other
+    side. Other keys are left alone. Only an inner join can salt its right side.
     """
+    if loads is None:
+        loads = key_loads(left, right, keys)
     pair_salts = f"double(left_rows) * right_rows / {PAIRS_PER_SALT}"
     right_salts = f"ceil(greatest(1, right_rows / {ROWS_PER_SALT}, sqrt({pair_salts})))" if how == "inner" else "1L"
     left_salts = f"ceil(greatest(1, left_rows / {ROWS_PER_SALT}, {pair_salts} / {right_salts}))"
-    salts = key_loads(left, right, keys).selectExpr(*keys, f"{left_salts} AS _left", f"{right_salts} AS _right")
+    salts = loads.selectExpr(*keys, f"{left_salts} AS _left", f"{right_salts} AS _right")
     hot = Lookup.of(salts.where("_left * _right > 1"))
     if hot.is_empty:
         return left.join(right, list(keys), how)
