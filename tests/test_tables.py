@@ -1,3 +1,5 @@
+import os
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -60,6 +62,11 @@ def test_upsert_moves_and_removes_rows_and_spares_other_partitions(spark, items)
     assert [Path(folder).name for folder in items.superseded_folders()] == ["part=1", "part=2"]
 
 
+def test_a_table_at_a_relative_path_can_be_registered(spark, items):
+    relative = replace(items, path=os.path.relpath(items.path))
+    assert_same(spark.table(relative.register("nearby", "items")), items.read())
+
+
 def test_a_replacement_that_fails_midway_changes_nothing(items):
     before = items.read()
     with pytest.raises(SparkRuntimeException):

@@ -97,10 +97,11 @@ class Table:
         """
         definition, sql = self._definition_for_writing(), self.spark.sql
         files, levels = f"{namespace}.{name}_versions", ["version", *self.partition_by]
-        sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION '{posixpath.dirname(self.path)}'")
+        location = SharedPath(self.spark, self.path).uri()
+        sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION '{posixpath.dirname(location)}'")
         sql(
             f"""CREATE TABLE IF NOT EXISTS {files} ({definition.schema.toDDL()}, version STRING)
-            USING parquet PARTITIONED BY ({", ".join(levels)}) LOCATION '{self.path}'"""
+            USING parquet PARTITIONED BY ({", ".join(levels)}) LOCATION '{location}'"""
         )
         known = self.spark.table(files).columns
         if added := [field for field in definition.schema if field.name not in known]:
