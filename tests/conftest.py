@@ -1,5 +1,6 @@
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from functools import cache
 from pathlib import Path
 
@@ -10,7 +11,7 @@ from pyspark.sql import SparkSession
 from tests import naive, samples
 from tremorlake.operators.geocode import Geocoder
 from tremorlake.plans.warehouse import Warehouse
-from tremorlake.session import build_session
+from tremorlake.session import build_session, configured
 from tremorlake.sources.dataset import table_path
 
 
@@ -36,16 +37,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture
 def settings(spark) -> Iterator[Callable[[dict[str, str]], None]]:
     """Changes SQL settings for one test."""
-    earlier = {}
-
-    def change(values: dict[str, str]) -> None:
-        for name, value in values.items():
-            earlier.setdefault(name, spark.conf.get(name))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in earlier.items():
-        spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda values: changes.enter_context(configured(spark, values))
 
 
 @pytest.fixture(scope="session")

@@ -29,6 +29,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     for seed in count():
         links, size = store_iteration(links.where("a != b").selectExpr("least(a, b) a", "greatest(a, b) b").distinct())
         if size <= LINKS_PER_TASK:
+            # The count bounds this last range like every earlier one.
             components = _merge_within_tasks(links.coalesce(1), seed)
             break
         proposals = _merge_within_tasks(links.repartitionByRange(math.ceil(size / LINKS_PER_TASK), "a", "b"), seed)

@@ -83,6 +83,7 @@ class Table:
         rows, stored = enforce_contract(rows, self.schema), self.read()
         partition = F.expr(_folder_name_sql(self.partition_by))
         outdated = null_safe_join(stored, rows.select(*keys), keys, "left_semi")
+        # One name per partition folder, however many rows there are.
         touched = [row[0] for row in outdated.select(partition).union(rows.select(partition)).distinct().collect()]
         if touched:
             unchanged = null_safe_join(stored.where(partition.isin(touched)), rows.select(*keys), keys, "left_anti")

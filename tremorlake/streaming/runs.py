@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tremorlake.plans.warehouse import Warehouse
+from tremorlake.session import configured
 from tremorlake.sources.scratch import scratch_folder
 from tremorlake.sources.tables import Table
 
@@ -57,7 +58,15 @@ def replay(
     """
     inbox = scratch_folder(rows.sparkSession, "inbox")
     job = make_job(rows.sparkSession.readStream.schema(rows.schema).parquet(inbox))
-    for delivery in deliveries(rows, order, count):
-        delivery.write.mode("append").parquet(inbox)
-        catch_up(job)
+    *earlier, last = deliveries(rows, order, count)
+    # While more data is sure to follow, an empty batch that only applies the watermark would be wasted.
+    with configured(rows.sparkSession, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+        for delivery in earlier:
+            _deliver(delivery, inbox, job)
+    _deliver(last, inbox, job)
     return job
+
+
+def _deliver(rows: DataFrame, inbox: str, job: DataStreamWriter) -> None:
+    rows.write.mode("append").parquet(inbox)
+    catch_up(job)
