@@ -57,6 +57,11 @@ def test_saved_windows_are_half_open_and_failures_are_listed(spark, tmp_path):
     assert_same(failed.select("response_id", "outcome"), [(3, "http_error"), (4, "malformed")])
 
 
+def test_a_folder_without_responses_has_no_features(spark, tmp_path):
+    saved = feed.read_saved_responses(spark, str(tmp_path))
+    assert_same(feed.scan_time_range(saved, DAY, date(2024, 2, 1)), [])
+
+
 def test_fetching_again_asks_only_for_the_days_that_failed(warehouse, tmp_path):
     template, last_day = tmp_path.as_uri() + "/{window_start}.json", date(2024, 1, 6)
     body = response(0, [record("a")])["body"]

@@ -48,3 +48,8 @@ def test_frequent_places_among_more_names_than_the_sketch_holds(spark):
     place = "CASE WHEN id % 3 = 0 THEN '2 km N of Isle of X' WHEN id % 450 = 1 THEN 'Rare' ELSE string(id) END AS place"
     found = sketches.frequent_places(spark.range(450_000).selectExpr(place))
     assert_same(found.selectExpr("place_name", "double(estimated_rows)"), [("Isle of X", 15e4), ("Rare", 1e3)], 450)
+
+
+def test_no_place_is_frequent_where_none_has_a_name(spark):
+    unnamed = spark.range(4).selectExpr("if(id < 2, NULL, '2 km N of ') AS place")
+    assert_same(sketches.frequent_places(unnamed), [])
