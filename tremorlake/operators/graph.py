@@ -2,7 +2,6 @@
 
 import math
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -16,33 +15,35 @@ from tremorlake.sources.scratch import materialize, store_iteration
 
 LINKS_PER_TASK = 500_000
 
+# The links that a pass leaves, and an upper bound on the size of its renaming as a broadcast table.
+_PASS_MEASURE = """struct(
+    coalesce(sum(size(names) - 1), 0) AS links,
+    count(1) * (80 + 2 * coalesce(max(octet_length(string(node))), 0)) AS bytes)"""
+
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """``(node, component)`` for each node that a link ``(a, b)`` joins to another. A component is named by a node.
+    """``(node, component)`` for each node that a link ``(a, b)`` joins to another. The least node names a component.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass the links are cut
-    into ranges of bounded size, which also splits those of a hub. Every node merges into the node
-    with the least hash that it reaches within a range, and that shrinks the graph by at least a
-    constant share. Once one range is left, the merges are replayed from the last to the first.
+    This is randomised contraction, by the same passes at every size. A pass cuts the links into at least
+    two ranges of bounded size, and each range names its own components. A node that gets several names
+    links them for the next pass. When no link is left, the renamings are replayed from the last to the first.
     """
-    merges = []
-    for seed in count():
-        links, size = store_iteration(links.where("a != b").selectExpr("least(a, b) a", "greatest(a, b) b").distinct())
-        if size <= LINKS_PER_TASK:
-            # The count bounds this last range like every earlier one.
-            components = _merge_within_tasks(links.coalesce(1), seed)
-            break
-        proposals = _merge_within_tasks(links.repartitionByRange(math.ceil(size / LINKS_PER_TASK), "a", "b"), seed)
-        least = F.expr(f"min_by(component, xxhash64({seed}, component)) AS target")
-        merge = Lookup.of(proposals.groupBy("node").agg(least))
-        links = merge.join(links.toDF("node", "b"), ["node"]).selectExpr("target AS a", "b AS node")
-        links = merge.join(links, ["node"]).selectExpr("a", "target AS b")
-        merges.append(merge)
-
-    for merge in reversed(merges):
-        known = lookup_join(merge.rows, components.withColumnRenamed("node", "target"), ["target"], "left")
-        components = known.selectExpr("node", "coalesce(component, target) AS component")
-    return components
+    links, size = store_iteration(links.where("a != b").select("a", "b"))
+    renamings = []
+    while size or not renamings:
+        proposals = _name_within_ranges(links, size, seed=len(renamings))
+        names = proposals.groupBy("node").agg(F.collect_set("component").alias("names"))
+        names, measured = store_iteration(names, _PASS_MEASURE)
+        renamings.append(Lookup(names.selectExpr("node", "array_min(names) AS component"), measured.bytes))
+        links, size = names.selectExpr("array_min(names) AS a", "explode(names) AS b").where("a != b"), measured.links
+
+    known = renamings.pop()
+    for earlier in reversed(renamings):
+        later = known.rows.toDF("component", "final")
+        later = Lookup(later, known.size_bytes) if known.is_small else Lookup.of(later)
+        renamed = later.join(earlier.rows, ["component"], "left")
+        known = Lookup(renamed.selectExpr("node", "coalesce(final, component) AS component"), earlier.size_bytes)
+    return known.rows
 
 
 def tree_roots(nodes: DataFrame, order: str) -> DataFrame:
@@ -78,27 +79,37 @@ def _jump_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
         yield pa.record_batch([batch["node"], batch["parent"], *pointer], ["node", "parent", "root", "depth", "done"])
 
 
-def _merge_within_tasks(links: DataFrame, seed: int) -> DataFrame:
-    kind = links.schema["a"].dataType
-    hashed = links.selectExpr("a", "b", f"xxhash64({seed}, a) AS a_hash", f"xxhash64({seed}, b) AS b_hash")
-    return hashed.mapInArrow(_label_components, schemas.struct(node=kind, component=kind))
-
-
-def _label_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Name each component of one task's links after its node with the least hash."""
-    batches = list(batches)
-    if not batches:
-        return
-    ends = pa.concat_arrays([batch[end] for end in "ab" for batch in batches]).dictionary_encode()
-    hashes = np.empty(len(ends.dictionary), np.int64)
-    hashes[ends.indices] = np.concatenate([batch[f"{end}_hash"] for end in "ab" for batch in batches])
-    by_hash = np.argsort(hashes)
-    nodes, labels = ends.dictionary.take(by_hash), np.arange(len(hashes))
-    a, b = np.argsort(by_hash)[ends.indices].reshape(2, -1)
+def least_reachable(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
+    """Within a task: for each of the nodes ``0 .. count - 1``, the least node that the links ``(a, b)`` lead to."""
+    labels = np.arange(count)
     while len(a):
         np.minimum.at(labels, np.maximum(a, b), np.minimum(a, b))
         while not np.array_equal(labels, labels[labels]):
             labels = labels[labels]
         apart = labels[a] != labels[b]
         a, b = labels[a[apart]], labels[b[apart]]
-    yield pa.record_batch({"node": nodes, "component": nodes.take(labels)})
+    return labels
+
+
+def _name_within_ranges(links: DataFrame, size: int, seed: int) -> DataFrame:
+    """Each link goes with whichever end has the greater hash, so that neighbours meet whatever their names.
+
+    A node's links are salted, which lets a range end within those of a hub.
+    """
+    ranges, kind = max(1, math.ceil(size / LINKS_PER_TASK)), links.schema["a"].dataType
+    a_leads = f"xxhash64({seed}, a) > xxhash64({seed}, b)"
+    turned = links.selectExpr(f"if({a_leads}, a, b) AS a", f"if({a_leads}, b, a) AS b").distinct()
+    dealt = turned.repartitionByRange(ranges + 1, "a", F.pmod(F.xxhash64("b"), F.lit(ranges)))
+    return dealt.mapInArrow(_name_components, schemas.struct(node=kind, component=kind))
+
+
+def _name_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Name each component of one task's links after its least node."""
+    batches = list(batches)
+    if not batches:
+        return
+    ends = pa.concat_arrays([batch[end] for end in "ab" for batch in batches]).dictionary_encode()
+    in_order = pc.sort_indices(ends.dictionary).to_numpy()
+    nodes = ends.dictionary.take(in_order)
+    a, b = np.argsort(in_order)[ends.indices].reshape(2, -1)
+    yield pa.record_batch({"node": nodes, "component": nodes.take(least_reachable(a, b, len(nodes)))})
