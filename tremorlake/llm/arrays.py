@@ -51,9 +51,11 @@ def covered(starts: np.ndarray, width: int, size: int) -> np.ndarray:
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all strings, one after another, and their offsets. A null is empty."""
-    texts = pc.fill_null(texts.cast(pa.large_binary()), b"")
+    if texts.null_count:
+        texts = pc.fill_null(texts, "")
     _, offsets, data = texts.buffers()
-    offsets = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
+    width = 8 if texts.type in (pa.large_string(), pa.large_binary()) else 4
+    offsets = np.frombuffer(offsets, f"<i{width}", len(texts) + 1, width * texts.offset).astype(np.int64)
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 

@@ -4,13 +4,44 @@ Every query takes ``(spark, data_dir)`` and returns a DataFrame. A ``*_SQL`` con
 of the query above it independently, for DuckDB, and the test suite compares the two.
 """
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tremorlake.llm import shards, warc
 from tremorlake.llm.boilerplate import remove_boilerplate
+from tremorlake.llm.bpe import decode_ids, encode_texts
+from tremorlake.llm.chosen_path import ChosenPaths, near_duplicate_classes
 from tremorlake.llm.dataset import read_table
+from tremorlake.llm.language import identify_languages
 from tremorlake.llm.mixing import mix_sources
+from tremorlake.llm.ngrams import TrigramModel
+from tremorlake.llm.projection_trees import SpillForest, embedding_classes
+from tremorlake.llm.quality import judge_quality
 from tremorlake.llm.repeats import remove_repeats
+from tremorlake.llm.vocabulary import Vocabulary
+from tremorlake.sources.scratch import scratch_folder
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, equal payloads as revisits, and report each record as it is read back."""
+    folder = scratch_folder(spark, "archives")
+    warc.archive_pages(read_table(spark, data_dir, "pages"), folder, captured_at=datetime.now(UTC))
+    return warc.record_payloads(warc.read_archives(spark, folder))
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every page. The text model is counted over all documents."""
+    model = TrigramModel.fit(read_table(spark, data_dir, "documents"))
+    return identify_languages(read_table(spark, data_dir, "pages"), model)
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's rule statistics, and whether both the base rules and the isolation forest keep it."""
+    judged = judge_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *counts, "base_failed", "kept", "anomaly_score")
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +70,16 @@ def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_sources(read_table(spark, data_dir, "documents"))
 
 
+def minhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near duplicates, linked by a Jaccard similarity of 0.8 over word pairs."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents"), ChosenPaths(shingle_words=2, threshold=0.8))
+
+
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's number of links and class of near duplicates, linked by a cosine of 0.93 within a label."""
+    return embedding_classes(read_table(spark, data_dir, "embeddings"), SpillForest(threshold=0.93))
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many words lie in a run of 20 that occurred earlier, and a digest of the other words."""
     cleaned = remove_repeats(read_table(spark, data_dir, "documents"), window=20)
@@ -66,3 +107,28 @@ SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
 FROM texts LEFT JOIN judged USING (doc_id)
 GROUP BY doc_id
 """
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode and decode every document, and return the number of its ids and digests of both results."""
+    vocabulary = Vocabulary.load()
+    encoded = encode_texts(read_table(spark, data_dir, "documents"), vocabulary)
+    return decode_ids(encoded, vocabulary).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as shuffled sequences of 2,048 ids. Returns their index, with a digest of each as read."""
+    folder = scratch_folder(spark, "shards")
+    layout = shards.write_training_shards(read_table(spark, data_dir, "documents"), Vocabulary.load(), folder)
+    found = shards.read_sequences(spark, folder).selectExpr(
+        "slot",
+        f"slot div {layout.sequences_per_shard} AS shard",
+        f"slot % {layout.sequences_per_shard} * {layout.stride} AS byte_offset",
+        "sha2(tokens, 256) AS tokens_sha256",
+    )
+    return found.join(shards.read_index(spark, folder), "slot")
