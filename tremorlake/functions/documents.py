@@ -1,5 +1,7 @@
 """Parsing text that should be exactly one JSON document."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -7,21 +9,27 @@ from pyspark.sql import types as T
 from tremorlake import schemas
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flaw"}
+# A name that no text can know, and so neither forge nor reopen.
+_SEAL = f"seal_{uuid.uuid4().hex}"
 
 
-def whole_json(text: Column | str, kind: T.DataType, exact_types: bool = False) -> Column:
-    """The parsed document, or null if the text is cut short, is no JSON or goes on after it.
+def whole_json(text: Column | str, kind: T.StructType | T.MapType, exact_types: bool = False) -> Column:
+    """The parsed object, or null if the text is cut short, is no JSON or goes on after it.
 
-    ``from_json`` alone ignores whatever follows the first value. Inside an envelope, that shows as
-    a second element or as a missing seal. A member of the wrong type becomes null, or with
-    ``exact_types`` voids the document.
+    ``from_json`` alone ignores whatever follows the first value. So the text is put into an array before
+    a seal, which is the second of two elements only if the text is exactly one value. A member of the
+    wrong type becomes null, or with ``exact_types`` voids the document. A map's values must be structs.
     """
-    envelope = schemas.struct(documents=T.ArrayType(kind), sealed=schemas.BOOLEAN, flaw=schemas.STRING)
-    parsed = F.from_json(F.concat(F.lit('{"documents":['), text, F.lit('],"sealed":true}')), envelope, _STANDARD_JSON)
+    is_struct = isinstance(kind, T.StructType)
+    element = schemas.struct(kind, **{_SEAL: schemas.STRING}) if is_struct else kind
+    envelope = schemas.struct(**{_SEAL: T.ArrayType(element)}, flaw=schemas.STRING)
+    sealed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":{{}}}}]}}'))
 
     def unwrap(wrapped: Column) -> Column:
-        whole = wrapped["sealed"] & (F.size(wrapped["documents"]) == 1)
-        return F.when(whole & wrapped["flaw"].isNull() if exact_types else whole, wrapped["documents"][0])
+        document, seal = (F.get(wrapped[_SEAL], place) for place in range(2))
+        whole = (F.size(wrapped[_SEAL]) == 2) & seal[_SEAL].isNotNull()
+        sound = whole & wrapped["flaw"].isNull() if exact_types else whole
+        return F.when(sound, document.dropFields(_SEAL) if is_struct else document)
 
     # The one-element array names the parsed value, so that it is computed once.
-    return F.transform(F.array(parsed), unwrap)[0]
+    return F.transform(F.array(F.from_json(sealed, envelope, _STANDARD_JSON)), unwrap)[0]
