@@ -12,6 +12,7 @@ from tremorlake.analytics import geography
 from tremorlake.functions.projection import mollweide
 from tremorlake.operators import joins, nearest
 from tremorlake.operators.containment import ContainmentIndex
+from tremorlake.operators.geocode import Geocoder
 from tremorlake.operators.nearest import NearestIndex, TiledPoints
 from tremorlake.queries import geography as queries
 from tremorlake.sources import boundaries
@@ -64,7 +65,9 @@ def jagged():
     return layer, points([*positions, (180, -90), (-180, -80), (0, 90), (40, -30)])
 
 
-def test_geocoding_rules(spark, small_geocoder):
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0])
+def test_geocoding_rules(spark, small_geocoder, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     cases = [{"rule": rule, "longitude": x, "latitude": y} for rule, (x, y, *_) in LABELLED_POSITIONS.items()]
     schema = schemas.struct(rule=schemas.STRING, longitude=schemas.DOUBLE, latitude=schemas.DOUBLE)
     labelled = small_geocoder.label(frame(spark, schema, cases)).select("rule", "country", "region")
@@ -96,6 +99,25 @@ def test_nearest_equals_measuring_every_edge_when_tiles_are_split(spark, jagged,
     assert_same(found.select("point", "nearest.feature_id", "distance_m"), expected, tolerance=1e-4)
 
 
+def test_only_distinct_open_positions_enter_the_nearest_search(spark, small_geocoder, monkeypatch):
+    searched, tile = [], TiledPoints.of
+    monkeypatch.setattr(TiledPoints, "of", lambda points: searched.append(points) or tile(points))
+    events = [stored("land"), *(stored(f"sea{number}", longitude=34.0, place="text") for number in range(50))]
+    labelled = small_geocoder.label(frame(spark, schemas.RAW_EVENT, events))
+    assert_same(labelled.groupBy("region", "place").count(), [("A-west", None, 1), ("B-isle", "text", 50)])
+    assert_same(*searched, [(34.0, 1.0, None, None)])
+
+
+def test_indexes_are_built_once_per_edition_of_the_borders(spark, tmp_path):
+    paths, folder = samples.write_boundary_files(tmp_path), tmp_path / "indexes"
+    at_sea = frame(spark, POINT, [{"longitude": 34.0, "latitude": 1.0}])
+    for region, editions in (("B-isle", 1), ("B-isle", 1), ("Renamed", 2)):
+        regions = tmp_path / "regions.geojson"
+        regions.write_text(regions.read_text().replace("B-isle", region))
+        assert_same(Geocoder.of_edition(spark, *paths, str(folder)).label(at_sea).select("region"), [(region,)])
+        assert len(list(folder.glob("*/"))) == editions
+
+
 def test_a_layer_without_geometry_is_near_nothing(spark):
     layer = samples.countries(spark).where("geometry IS NULL")
     found = geography.nearest_to_outsiders(frame(spark, POINT, points([(1, 1)])), layer)

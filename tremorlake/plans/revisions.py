@@ -59,7 +59,7 @@ def versions_as_of(history: DataFrame, epoch_ms: int) -> DataFrame:
 
 def regeocode(events: DataFrame, geocoder: Geocoder, raw: Table) -> DataFrame:
     """Write ``events`` to the raw table with fresh labels, and return those whose labels changed."""
-    raw.replace(geocoder.label(events))
-    old = events.selectExpr("event_id", "country AS old_country", "region AS old_region")
-    new = raw.read().selectExpr("event_id", "country AS new_country", "region AS new_region")
-    return old.join(new, "event_id").where("NOT (old_country <=> new_country AND old_region <=> new_region)")
+    labelled = geocoder.label(events.selectExpr("*", "country AS old_country", "region AS old_region"))
+    raw.replace(labelled.select(events.columns))
+    moved = labelled.where("NOT (old_country <=> country AND old_region <=> region)")
+    return moved.selectExpr("event_id", "old_country", "old_region", "country AS new_country", "region AS new_region")
