@@ -5,7 +5,7 @@ from tests.compare import assert_same
 from tests.samples import DAY_MS, NOON, NOON_MS, frame, manifest, message, record, report, stored
 from tremorlake import schemas
 from tremorlake.plans import revisions
-from tremorlake.plans.load import transform_and_load
+from tremorlake.plans.load import Batches, batch_load_report, transform_and_load
 from tremorlake.queries import jobs, raw_table
 
 
@@ -26,6 +26,24 @@ def test_a_batch_loads_whole_or_not_at_all_and_the_first_write_wins(spark, wareh
     assert_same(warehouse.load_runs.read().select("batch_id", "outcome"), enumerate(outcomes))
 
 
+def test_an_impossible_time_costs_only_its_own_row(spark, warehouse, small_geocoder):
+    values = [record("a"), record("b", updated_time=NOON_MS * 10**6), record("c", event_time=-(2**63)), record("c")]
+    log = frame(spark, schemas.MESSAGE, [message(0, offset, value) for offset, value in enumerate(values)])
+    manifests = frame(spark, schemas.MANIFEST, [manifest(1, {0: (0, 3)})])
+    assert_same(batch_load_report(log, manifests, warehouse.raw.read()), [(1, "loaded", 4, 3, 0, 1)])
+    for _ in range(2):
+        assert_same(transform_and_load(log, manifests, small_geocoder, warehouse), [(1, "loaded", 4)])
+    assert_same(warehouse.raw.read().select("event_id", "event_time"), [("a", NOON), ("c", NOON)])
+    assert_same(warehouse.rejected_messages.read(), [(0, 1, "b", "bad_time"), (0, 2, "c", "bad_time")])
+
+
+def test_a_hundred_equal_manifests_decode_each_message_once(spark):
+    log = frame(spark, schemas.MESSAGE, [message(0, offset, record(f"e{offset}")) for offset in range(7)])
+    batches = Batches.read(log, frame(spark, schemas.MANIFEST, [manifest(n, {0: (0, 6)}) for n in range(100)]))
+    assert batches.records.count() == 7
+    assert_same(batches.outcomes, [(n, "loaded", 7) for n in range(100)])
+
+
 def test_merging_moves_deletes_and_is_repeatable(spark, warehouse):
     warehouse.raw.append(frame(spark, schemas.RAW_EVENT, map(stored, ["moved", "gone", "same second", "unsound"])))
     newer = {"updated_time": NOON_MS + 1000}

@@ -16,15 +16,23 @@ LOGGED_MESSAGE = schemas.struct(schemas.MESSAGE, response_id=LONG, feature_no=IN
 RESERVATION = schemas.struct(response_id=LONG, batch_id=LONG, starts=T.ArrayType(LONG), counts=T.ArrayType(LONG))
 PUBLISH_RUN = schemas.struct(response_id=LONG, window_start=DATE, outcome=STRING, batch_id=LONG)
 LOAD_RUN = schemas.struct(batch_id=LONG, outcome=STRING, messages=LONG)
+REJECTED_MESSAGE = schemas.struct(msg_partition=INT, msg_offset=LONG, event_id=STRING, fault=STRING)
 BUILD_OUTCOME = schemas.struct(build_no=INT, model=STRING, outcome=STRING, rows_added=LONG, rows_total=LONG)
 TEST_RESULT = schemas.struct(build_no=INT, model=STRING, column_name=STRING, test_name=STRING, failures=LONG)
 
 
 class Warehouse:
-    """All state of the jobs. A table is created by the first write to it."""
+    """All state of the jobs. A table is created by the first write to it.
 
-    def __init__(self, spark: SparkSession, location: str):
+    ``record`` is the Avro layout of the messages that the jobs write and read. It may order the event's
+    fields as it likes, leave out optional ones, which are then null, and add optional ones, which are not stored.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, record: T.StructType = schemas.EVENT):
+        if unfit := _unfit_fields(record):
+            raise ValueError(f"the record differs from the event in the type or necessity of {unfit}")
         self.spark = spark
+        self.record = record
         self.location = location.rstrip("/")
         self.responses = self.table("feed_responses", schemas.RESPONSE)
         self.reservations = self.table("offset_reservations", RESERVATION)
@@ -34,6 +42,7 @@ class Warehouse:
         self.publish_runs = self.table("publish_runs", PUBLISH_RUN)
         self.raw = self.table("raw_events", schemas.RAW_EVENT, ("year", "month"))
         self.load_runs = self.table("load_runs", LOAD_RUN)
+        self.rejected_messages = self.table("rejected_messages", REJECTED_MESSAGE)
         self.build_outcomes = self.table("build_outcomes", BUILD_OUTCOME)
         self.test_results = self.table("test_results", TEST_RESULT)
 
@@ -64,3 +73,10 @@ class Warehouse:
         self.raw.register(namespace, "raw_events")
         for model in MODELS:
             self.model(model).register(namespace, model.name)
+
+
+def _unfit_fields(record: T.StructType) -> list[str]:
+    def layout(schema: T.StructType, other: T.StructType) -> set[tuple]:
+        return {(f.name, f.dataType, f.nullable) for f in schema if f.name in other.names or not f.nullable}
+
+    return sorted({name for name, _, _ in layout(record, schemas.EVENT) ^ layout(schemas.EVENT, record)})
