@@ -1,15 +1,19 @@
 import hashlib
 from datetime import datetime, timezone
 
+import pytest
+
 from tests import naive
 from tests.compare import assert_same
 from tests.samples import frame, later, stored
 from tremorlake import schemas
 from tremorlake.functions.text import NULL_KEY_PART
-from tremorlake.plans import data_tests, models
+from tremorlake.operators import joins
+from tremorlake.plans import data_tests, models, star
 from tremorlake.plans.star import add_to_star_schema, build_star_schema
 from tremorlake.queries import jobs
 from tremorlake.queries import star as queries
+from tremorlake.sources.tables import Table
 
 
 def build(warehouse, events, **options):
@@ -53,6 +57,51 @@ def test_a_code_reused_in_a_later_load_holds_back_the_fact(warehouse):
     assert_same(warehouse.violations(models.NETWORK_DIM).read(), [("network_event_code", "unique", "1", 2, 2)])
 
 
+def test_a_small_batch_stores_and_tests_only_its_own_keys(warehouse, monkeypatch):
+    history = [stored(f"e{number}", later(days=-number), region=f"r{number}") for number in range(300)]
+    build(warehouse, history)
+    sizes = []
+
+    def counting(step):
+        def counted(rows, *rest):
+            sizes.append(rows.count())
+            return step(rows, *rest)
+
+        return counted
+
+    monkeypatch.setattr(joins, "materialize_measured", counting(joins.materialize_measured))
+    monkeypatch.setattr(star, "count_failures", counting(star.count_failures))
+    results = build(warehouse, [*history, stored("new", region="r7")])
+    assert results == {model.name: ("passed", int(model.key.endswith(("id", "code")))) for model in models.MODELS}
+    assert set(sizes) == {1}
+
+
+def test_a_build_that_raises_before_the_fact_is_caught_up(spark, warehouse, monkeypatch):
+    events, write = [stored("a"), stored("b", later(days=1)), stored("c", region="new")], Table._write
+
+    def fail_on_the_fact(table, *arguments):
+        if table.path.endswith("fact_table"):
+            raise OSError("storage is unreachable")
+        return write(table, *arguments)
+
+    build(warehouse, events[:1])
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Table, "_write", fail_on_the_fact)
+        build(warehouse, events[:2])
+    results = build(warehouse, events)
+    assert (results["staging_table"], results["fact_table"]) == (("passed", 1), ("passed", 2))
+    views = models.star_views(frame(spark, schemas.RAW_EVENT, events))
+    for name, rows in warehouse.star().items():
+        assert_same(rows, views[name])
+
+
+def test_rows_that_a_stream_added_are_tested_by_the_next_build(spark, warehouse):
+    events = [stored("a", code="1"), stored("b", code="1", network="bb")]
+    build(warehouse, events[:1])
+    add_to_star_schema(frame(spark, schemas.RAW_EVENT, events), warehouse)
+    assert build(warehouse, events)["network_dim"] == ("failed", 0)
+
+
 def test_a_failure_in_staging_skips_everything_else(warehouse):
     results = build(warehouse, [stored("a", tsunami=2)])
     assert results.pop("staging_table") == ("failed", 1)

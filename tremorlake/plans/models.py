@@ -76,6 +76,11 @@ class Model:
         rows = events.selectExpr(*self.schema.names)
         return rows.distinct() if self.shared else rows
 
+    def probe(self, stored: DataFrame, events: DataFrame) -> DataFrame:
+        """The stored rows whose key one of the events has. For a small batch that is a scan without a shuffle."""
+        keys = events.select(self.key)
+        return stored.join(keys.distinct() if self.shared else keys, self.key, "left_semi")
+
 
 def staging_projection(inputs: Inputs) -> DataFrame:
     return inputs["raw"].withColumnsRenamed(STAGING_NAMES)
@@ -95,8 +100,9 @@ def keyed_events(inputs: Inputs) -> DataFrame:
 
 def events_with_dimension_keys(inputs: Inputs) -> DataFrame:
     """Staged events whose three keys come from the dimensions, so that a key missing there is null."""
-    dimensions = (DATE_DIM, NETWORK_DIM, LOCATION_DIM)
-    joined = _join_known_keys(keyed_events(inputs), inputs, dimensions)
+    dimensions, events = (DATE_DIM, NETWORK_DIM, LOCATION_DIM), keyed_events(inputs)
+    needed = {model.name: model.probe(inputs[model.name], events) for model in dimensions}
+    joined = _join_known_keys(events, needed, dimensions)
     return joined.withColumns({model.key: F.col(f"known_{model.key}") for model in dimensions})
 
 
