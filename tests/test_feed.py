@@ -1,6 +1,8 @@
+import io
 import json
 import urllib.error
-from datetime import date
+import urllib.response
+from datetime import date, datetime, timedelta
 
 import pytest
 
@@ -29,6 +31,7 @@ def test_only_one_whole_object_with_a_features_array_parses(spark):
     # These bodies are made up and corrupted for the test.
     broken = [None, "", "<html>", whole[:-1], whole[:-2], whole + "x", f"{whole},{whole}", f"[{whole}]", whole + "]}"]
     broken += ["null", "{}", '{"features": null}', '{"features": {}}', "{'features': []}"]
+    broken += [whole + rest for rest in ('],"x":[1', f'],"documents":[{whole}', '],"sealed":true}', ",{}]}")]
     bodies = [f" {whole}\n", '{"features": []}', *broken]
     responses = frame(spark, schemas.RESPONSE, [response(number, body=body) for number, body in enumerate(bodies)])
     outcomes = ["ok", "empty", *["malformed"] * len(broken)]
@@ -86,3 +89,18 @@ def test_only_passing_http_errors_are_retried(monkeypatch, status, requests):
     monkeypatch.setattr("urllib.request.urlopen", refuse)
     assert live_feed.request("https://feed.invalid", 3, 0, 1) == (status, None)
     assert len(asked) == requests
+
+
+@pytest.mark.parametrize("broken_at, bodies", [(None, [0, 6, 12, 18]), ("2024-01-05T12:00:00", None)])
+def test_a_day_refused_as_too_large_is_fetched_in_parts_or_not_at_all(monkeypatch, broken_at, bodies):
+    def answer(url, timeout):
+        start, end = map(datetime.fromisoformat, url.split())
+        if end - start > timedelta(hours=6):
+            raise urllib.error.HTTPError(url, 400, "too many events", None, None)
+        if start.isoformat() == broken_at:
+            raise urllib.error.HTTPError(url, 500, "failed", None, None)
+        return urllib.response.addinfourl(io.BytesIO(str(start.hour).encode()), {}, url, 200)
+
+    monkeypatch.setattr("urllib.request.urlopen", answer)
+    found = live_feed.request_span("{window_start} {window_end}", datetime(2024, 1, 5), datetime(2024, 1, 6), 1, 0, 1)
+    assert found == ([(200, str(hour)) for hour in bodies] if bodies else [(500, None)])

@@ -4,7 +4,7 @@ import time
 import urllib.error
 import urllib.request
 from collections.abc import Iterator
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 from http.client import HTTPException
 
 import pyarrow as pa
@@ -15,8 +15,13 @@ from tremorlake import schemas
 
 # The status recorded when no HTTP answer came at all.
 NO_ANSWER = 0
+# A refused window is halved up to this many times, which for a day ends at under a minute and a half.
+MAX_HALVINGS = 10
+IDS_PER_WINDOW = 2**MAX_HALVINGS
 
 _WORTH_RETRYING = (NO_ANSWER, 429, 500, 502, 503, 504)
+# How services refuse a window that holds too many events.
+_TOO_LARGE = (400, 413)
 
 
 def fdsn_url(service: str) -> str:
@@ -34,24 +39,47 @@ def fetch_windows(
 ) -> DataFrame:
     """Request each ``(response_id, window_start, window_end)`` row and return the responses.
 
-    The template may name those three columns in braces. At most ``connections`` requests are open
-    at a time. A failure that may pass is retried after a growing pause; a lasting one fails only its
-    own window, which gets that status and no body. Each evaluation asks the feed again, so store
-    the result before using it.
+    At most ``connections`` requests are open at a time. A failure that may pass is retried after a
+    growing pause; a lasting one fails only its own window, which gets that status and no body. A window
+    that is fetched in parts gives several responses, with up to ``IDS_PER_WINDOW`` consecutive ids.
+    Each evaluation asks the feed again, so store the result before using it.
     """
     arrow_schema = to_arrow_schema(schemas.RESPONSE)
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for window in batch.to_pylist():
-                status, body = request(url_template.format(**window), attempts, pause_seconds, timeout_seconds)
-                response = window | {"fetched_at": datetime.now(timezone.utc), "http_status": status, "body": body}
-                yield pa.RecordBatch.from_pylist([response], arrow_schema)
+                start, end = (datetime.fromisoformat(str(window[name])) for name in ("window_start", "window_end"))
+                parts = request_span(url_template, start, end, attempts, pause_seconds, timeout_seconds)
+                for response_id, (status, body) in enumerate(parts, window["response_id"]):
+                    answer = {"fetched_at": datetime.now(timezone.utc), "http_status": status, "body": body}
+                    yield pa.RecordBatch.from_pylist([window | answer | {"response_id": response_id}], arrow_schema)
 
     requests = windows.select("response_id", "window_start", "window_end").repartition(connections)
     return requests.mapInArrow(fetch, schemas.RESPONSE)
 
 
+def request_span(
+    url_template: str, start: datetime, end: datetime, *request_options, halvings: int = MAX_HALVINGS
+) -> list[tuple[int, str | None]]:
+    """The answers that cover any span of UTC time, or else the one failure that prevents it.
+
+    The template names ``{window_start}`` and ``{window_end}``; midnight is written as a bare date. A span
+    that the service refuses as too large is asked for in halves.
+    """
+    first, last = (moment.isoformat().removesuffix("T00:00:00") for moment in (start, end))
+    status, body = request(url_template.format(window_start=first, window_end=last), *request_options)
+    middle = start + timedelta(seconds=(end - start).total_seconds() // 2)
+    if status not in _TOO_LARGE or not halvings or middle <= start:
+        return [(status, body)]
+    answers = []
+    for half in ((start, middle), (middle, end)):
+        answers += request_span(url_template, *half, *request_options, halvings=halvings - 1)
+        if answers[-1][1] is None:
+            return answers[-1:]
+    return answers
+
+
 def request(url: str, attempts: int, pause_seconds: float, timeout_seconds: float) -> tuple[int, str | None]:
     """The status and body of one window's request."""
     status = NO_ANSWER
