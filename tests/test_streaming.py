@@ -51,14 +51,15 @@ def test_bad_messages_are_set_aside_one_by_one(run, warehouse, small_geocoder):
 def test_faulty_files_and_features_are_quarantined(spark, warehouse, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
-    job = ingest.ingest_feed_files(feed.stream_saved_responses(spark, str(landing)), warehouse)
+    job = ingest.ingest_feed_files(str(landing), warehouse)
     answers = [response(1, [record("a"), record("b", depth=None), record("a")]), response(2, body="{"), response(3)]
-    feed.save_responses(frame(spark, schemas.RESPONSE, answers), str(landing))
-    catch_up(job)
+    for landed in (answers, [response(4, body="")]):
+        feed.save_responses(frame(spark, schemas.RESPONSE, landed), str(landing))
+        catch_up(job)
     repeat_last_batch(job, warehouse)
     assert_same(ingest.feed_records(warehouse).read().select("feature_no", "event_id"), [(0, "a"), (2, "a")])
     quarantined = ingest.feed_quarantine(warehouse).read().select("response_id", "feature_no", "fault")
-    assert_same(quarantined, [(1, 1, "incomplete"), (2, -1, "malformed")])
+    assert_same(quarantined, [(1, 1, "incomplete"), (2, -1, "malformed"), (4, -1, "malformed")])
 
 
 def test_a_repeated_batch_adds_no_fact_row(run, warehouse):
@@ -83,12 +84,36 @@ def test_a_late_older_report_neither_overwrites_nor_revives(run, warehouse):
     assert_same(current, [("kept", 2), ("moved", 6), ("undated", 7)])
 
 
+def test_a_batch_of_revisions_rewrites_nothing_until_the_compaction(spark, warehouse, tmp_path):
+    inbox, table = tmp_path / "inbox", reports.latest_reports(warehouse)
+    inbox.mkdir()
+    job = reports.keep_latest(spark.readStream.schema(schemas.REPORT).parquet(str(inbox)), warehouse, compact_every=3)
+    batches = [[report(number, f"e{number}") for number in range(50)], [report(50, "e0")], [report(51, "e0")]]
+    for batch, stored_rows, rewritten in zip(batches, (50, 51, 50), (0, 0, 1)):
+        frame(spark, schemas.REPORT, batch).write.mode("append").parquet(str(inbox))
+        catch_up(job)
+        assert (table.read().count(), len(table.superseded_folders())) == (stored_rows, rewritten)
+        assert reports.current_events(warehouse).where("event_id = 'e0'").first().report_id == batch[0]["report_id"]
+
+
+def test_rows_behind_the_watermark_are_counted(spark, warehouse, tmp_path, caplog):
+    inbox, before, dropped = tmp_path / "inbox", spark.conf.getAll, []
+    inbox.mkdir()
+    job = monitors.detect_bursts(spark.readStream.schema(schemas.RAW_EVENT).parquet(str(inbox)), warehouse)
+    for event in (stored("a"), stored("days late", later(days=-3))):
+        frame(spark, schemas.RAW_EVENT, [event]).write.mode("append").parquet(str(inbox))
+        dropped.append(catch_up(job))
+    assert dropped == [0, 1] and "dropped 1 rows as late" in caplog.text
+    assert spark.conf.getAll == before
+
+
 def test_alerts_only_ever_go_up(run, warehouse):
     magnitudes = [4.9, 6.1, 5.5, 6.9, 10.5, 8.0, 7.0, 10.0]
     received = [report(number, "a", magnitude=magnitude) for number, magnitude in enumerate(magnitudes)]
     run(monitors.raise_alerts, schemas.REPORT, received[:3] * 2, received[3:])
     expected = [("a", 6, 1, 6.1, None), ("a", 8, 5, 8.0, 6), ("a", 10, 7, 10.0, 8)]
     assert_same(monitors.alerts(warehouse).read(), expected)
+    assert not Path(warehouse.stream_checkpoint("magnitude_alerts"), "state").exists()
 
 
 def test_sliding_counts_add_up_across_batches(run, warehouse, small_geocoder):

@@ -3,6 +3,7 @@
 import posixpath
 import uuid
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -64,6 +65,29 @@ class SharedPath:
             raise FileExistsError(self.uri())
 
 
+def locate(uri: str) -> tuple[arrow_fs.FileSystem, str]:
+    """Within a task: the file system and path of a URI as Hadoop writes it."""
+    scheme, _, rest = uri.partition(":")
+    if scheme == "file":
+        return arrow_fs.LocalFileSystem(), rest
+    return arrow_fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}")
+
+
+def empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_name`` of each visible file of no bytes under a folder. Spark's readers pass over such files."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for uri in (uri for batch in batches for uri in batch["uri"].to_pylist()):
+            store, path = locate(uri)
+            entry = store.get_file_info(path)
+            found = [entry] if entry.is_file else store.get_file_info(arrow_fs.FileSelector(path, True, recursive=True))
+            names = [file.base_name for file in found if file.is_file and file.size == 0]
+            yield pa.record_batch({"file_name": pa.array(names, pa.string())})
+
+    entries = pa.table({"uri": pa.array(SharedPath(spark, f"{folder}/*").glob(), pa.string())})
+    return spark.createDataFrame(entries).mapInArrow(search, "file_name string").where("file_name NOT RLIKE '^[._]'")
+
+
 def write_files(files: DataFrame, folder: str) -> None:
     """Save each ``(file_name, content)`` row as its own file under ``folder``, from the tasks.
 
@@ -72,11 +96,10 @@ def write_files(files: DataFrame, folder: str) -> None:
     """
     target = SharedPath(files.sparkSession, folder)
     target.make_folder()
-    scheme, _, rest = target.uri().partition(":")
-    uri = f"{'s3' if scheme == 's3a' else scheme}:{rest}"
+    uri = target.uri()
 
     def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = (arrow_fs.LocalFileSystem(), rest) if scheme == "file" else arrow_fs.FileSystem.from_uri(uri)
+        store, root = locate(uri)
         for batch in batches:
             for name, content in zip(batch["file_name"], batch["content"]):
                 _save_once(store, root, name.as_py(), content.as_py())

@@ -1,6 +1,7 @@
-"""Alerts, sliding counts and bursts, as Spark's own stateful aggregations.
+"""Alerts, sliding counts and bursts.
 
-Each combines a key's rows within every task before the shuffle, and keeps state of fixed size per key.
+The counts and bursts are Spark's own stateful aggregations, whose state expires behind a watermark.
+Rows that come more than ``lateness`` behind it are left out, and the runners in ``runs`` count them.
 """
 
 from datetime import datetime
@@ -14,7 +15,7 @@ from tremorlake.analytics.activity import map_cells
 from tremorlake.functions.projection import valid_position
 from tremorlake.functions.times import SECONDS_PER_DAY, utc_date
 from tremorlake.operators.containment import ContainmentIndex
-from tremorlake.operators.keyed import thin_out_copies
+from tremorlake.operators.keyed import skip_existing, thin_out_copies
 from tremorlake.plans.warehouse import Warehouse
 from tremorlake.schemas import DOUBLE, INT, LONG, STRING, TIMESTAMP
 from tremorlake.sources.files import SharedPath
@@ -48,25 +49,27 @@ def bursts(warehouse: Warehouse) -> Table:
 def raise_alerts(reports: DataFrame, warehouse: Warehouse, lowest: int = 5, highest: int = 10) -> DataStreamWriter:
     """Alert when an event first reaches magnitude ``lowest``, and again at each higher whole magnitude.
 
-    The state of an event is its first report at each level. That report is an alert unless an
-    earlier one was higher. Reports must arrive in the order of their ids.
+    An event's first report at a level is an alert unless an earlier one was higher. The alert table is
+    the memory of earlier batches, so the stream keeps no state. Reports must arrive in the order of their ids.
     """
     considered = reports.where(f"event_id IS NOT NULL AND magnitude BETWEEN {lowest} AND {highest}")
     report = "struct(report_id, int(magnitude) AS alert_level, magnitude)"
     by_level = ", ".join(f"min(if(int(magnitude) = {level}, {report}, NULL))" for level in range(lowest, highest + 1))
-    raised = (
-        considered.groupBy("event_id")
-        .agg(F.expr(f"array({by_level}) AS firsts"))
-        .selectExpr("*", "inline(firsts)")
-        .selectExpr("*", "array_max(filter(firsts, f -> f.report_id < report_id).alert_level) AS previous_level")
-        .where(f"alert_level > coalesce(previous_level, {lowest - 1})")
-        .select(ALERT.names)
-    )
+    table, columns = alerts(warehouse), ["event_id", "report_id", "magnitude"]
 
     def write(batch: DataFrame, _: int) -> None:
-        alerts(warehouse).append_new(batch, ["event_id", "alert_level"])
+        earlier = table.read().join(batch.select("event_id").distinct(), "event_id", "left_semi")
+        raised = (
+            batch.union(earlier.select(columns))
+            .groupBy("event_id")
+            .agg(F.expr(f"array({by_level}) AS firsts"))
+            .selectExpr("*", "inline(firsts)")
+            .selectExpr("*", "array_max(filter(firsts, f -> f.report_id < report_id).alert_level) AS previous_level")
+            .where(f"alert_level > coalesce(previous_level, {lowest - 1})")
+        )
+        table.append(skip_existing(raised.select(ALERT.names), earlier, ["event_id", "alert_level"]))
 
-    return for_each_batch(raised, warehouse, "magnitude_alerts", write, "update")
+    return for_each_batch(considered.select(columns), warehouse, "magnitude_alerts", write)
 
 
 def count_by_country(
@@ -109,8 +112,6 @@ def detect_bursts(
     Only later events, or :func:`announce_time`, show that a burst is over.
     """
     spark = events.sparkSession
-    # Merge a cell's events within each task first, so that a busy cell sends few rows to its own task.
-    spark.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
     SharedPath(spark, _announcements(warehouse)).make_folder()
     announced = spark.readStream.schema("event_time timestamp").parquet(_announcements(warehouse))
     placed = map_cells(events, cell_degrees).select("cell_x", "cell_y", "event_time", "magnitude")

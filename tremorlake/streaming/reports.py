@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tremorlake import schemas
-from tremorlake.functions.times import SECONDS_PER_DAY
 from tremorlake.operators.keyed import first_per_key, last_per_key
 from tremorlake.plans.warehouse import Warehouse
-from tremorlake.sources.scratch import materialize, materialize_measured
+from tremorlake.sources.scratch import materialize_measured
 from tremorlake.sources.tables import Table
 from tremorlake.streaming.runs import for_each_batch
 
@@ -20,12 +19,15 @@ def report_versions(warehouse: Warehouse) -> Table:
 
 
 def latest_reports(warehouse: Warehouse) -> Table:
-    """Each event's newest report. Deletions stay, so that a late older report cannot undo one."""
-    return warehouse.table("latest_reports", schemas.struct(schemas.REPORT, period=schemas.LONG), ["period"])
+    """Each event's newest report at the last compaction, and in each batch since.
+
+    Deletions stay, so that a late older report cannot undo one.
+    """
+    return warehouse.table("latest_reports", schemas.REPORT)
 
 
 def current_events(warehouse: Warehouse) -> DataFrame:
-    return latest_reports(warehouse).read().where("NOT status <=> 'deleted'").drop("period")
+    return _newest(latest_reports(warehouse).read()).where("NOT status <=> 'deleted'")
 
 
 def drop_redeliveries(reports: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -39,20 +41,21 @@ def drop_redeliveries(reports: DataFrame, warehouse: Warehouse) -> DataStreamWri
     return for_each_batch(reports.dropna(subset=VERSION), warehouse, "report_versions", write)
 
 
-def keep_latest(reports: DataFrame, warehouse: Warehouse, period_days: int = 14) -> DataStreamWriter:
+def keep_latest(reports: DataFrame, warehouse: Warehouse, compact_every: int = 100) -> DataStreamWriter:
     """Upsert each event's newest report, in whatever order the reports arrive.
 
-    The table is laid out by the period in which the event happened. Revisions mostly concern recent
-    events, so a batch rewrites few periods.
+    A batch only appends its own newest reports, and :func:`current_events` merges them on reading, so a
+    batch that is repeated changes nothing. The table is rewritten once in ``compact_every`` batches.
     """
     table = latest_reports(warehouse)
-    period = f"coalesce(event_time, updated_time) div {period_days * SECONDS_PER_DAY * 1000} AS period"
-    order = "struct(updated_time, report_id)"
 
-    def write(batch: DataFrame, _: int) -> None:
-        newest = last_per_key(batch, ["event_id"], ["updated_time", "report_id"])
-        compared = newest.join(table.read().selectExpr("event_id", f"{order} AS stored"), "event_id", "left")
-        newer = compared.where(f"stored IS NULL OR {order} > stored").selectExpr(*schemas.REPORT.names, period)
-        table.upsert(materialize(newer), ["event_id"])
+    def write(batch: DataFrame, batch_no: int) -> None:
+        table.append(_newest(batch))
+        if (batch_no + 1) % compact_every == 0:
+            table.replace(_newest(table.read()))
 
     return for_each_batch(reports.dropna(subset=VERSION), warehouse, "latest_reports", write)
+
+
+def _newest(reports: DataFrame) -> DataFrame:
+    return last_per_key(reports, ["event_id"], ["updated_time", "report_id"])

@@ -1,14 +1,15 @@
 """Running stream jobs.
 
 A job is a ``DataStreamWriter`` that knows its sink and its checkpoint. The caller chooses the
-trigger: ``job.start()`` runs it continuously, and :func:`catch_up` runs it until it has nothing left.
+trigger: :func:`run` runs it continuously, and :func:`catch_up` runs it until it has nothing left.
 """
 
+import logging
 import math
 from collections.abc import Callable, Sequence
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -17,6 +18,10 @@ from tremorlake.session import configured
 from tremorlake.sources.scratch import scratch_folder
 from tremorlake.sources.tables import Table
 
+# Sessions are merged within each task first, so that a busy key sends few rows to its own task.
+_STREAM_SETTINGS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+_POLL_SECONDS = 5
+
 
 def for_each_batch(
     stream: DataFrame, warehouse: Warehouse, name: str, write: Callable[[DataFrame, int], object], mode: str = "append"
@@ -35,9 +40,27 @@ def append_batch(table: Table, rows: DataFrame, batch_no: int, keys: Sequence[st
     table.append_new(numbered, keys, among=f"batch_no = {batch_no}")
 
 
-def catch_up(job: DataStreamWriter) -> None:
-    """Resume a job from its saved progress, process all that has arrived since, and stop."""
-    job.trigger(availableNow=True).start().awaitTermination()
+def catch_up(job: DataStreamWriter) -> int:
+    """Resume a job from its saved progress, process all that has arrived since, and stop. Returns as :func:`run`."""
+    return run(job.trigger(availableNow=True))
+
+
+def run(job: DataStreamWriter) -> int:
+    """Run a job until it ends, warning of each batch in which a watermark dropped late rows, and return their number.
+
+    Spark counts them after each task has combined its rows, so the number is of updates rather than of input rows.
+    """
+    with configured(SparkSession.active(), _STREAM_SETTINGS):
+        query = job.start()
+    total, reported, ended = 0, -1, False
+    while not ended:
+        ended = query.awaitTermination(_POLL_SECONDS)
+        for batch in query.recentProgress:
+            late = sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
+            if late and batch.batchId > reported:
+                logging.getLogger(__name__).warning("batch %d dropped %d rows as late", batch.batchId, late)
+                total, reported = total + late, batch.batchId
+    return total
 
 
 def deliveries(rows: DataFrame, order: str, count: int = 3) -> list[DataFrame]:
