@@ -6,9 +6,13 @@ it moves onto that line and becomes a *knot*. Knots that continue each other's d
 into a fault, which can therefore bend gradually but does not turn into one that crosses it.
 """
 
+import heapq
 import math
+from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +24,7 @@ from tremorlake.operators.spacetime import place_events, with_cubes_within
 from tremorlake.sources.scratch import materialize
 
 _NEAR, _ALONG, _NEAR_ALONG = prefixed("near"), prefixed("along"), prefixed("near_along")
-_KNOT_BYTES = 96
+_KNOT_BYTES = 104
 
 
 @dataclass(frozen=True)
@@ -38,12 +42,13 @@ class FaultTracer:
     def trace(self, events: DataFrame) -> DataFrame:
         """The knots of all faults: ``fault_id``, a point, a unit direction and the fault's ``width_km`` there."""
         knots = materialize(self._knots(events))
-        grouped = knots.join(connected_components(self._links(knots)), "node")
+        links = self._links(knots).selectExpr("node AS a", "near_node AS b")
+        grouped = knots.join(connected_components(links), "node")
         fault = Window.partitionBy("component")
         extent = sum((F.max(axis).over(fault) - F.min(axis).over(fault)) ** 2 for axis in AXES) ** 0.5
         named = grouped.withColumns({"fault_id": F.min("node").over(fault), "extent": extent})
         long_enough = named.where(F.col("extent") >= self.min_length_km)
-        return materialize(long_enough.select("fault_id", *AXES, *_ALONG, "width_km"))
+        return materialize(long_enough.select("fault_id", "node", *AXES, *_ALONG, "width_km"))
 
     def assign(self, events: DataFrame, knots: DataFrame) -> DataFrame:
         """Each event's ``fault_id``, its ``offset_km`` from the trace and the point of the trace beside it.
@@ -71,15 +76,17 @@ class FaultTracer:
         )
 
     def polylines(self, knots: DataFrame) -> DataFrame:
-        """Each fault as numbered vertices, for drawing: its knots averaged in steps along its main direction."""
-        fault = Window.partitionBy("fault_id")
-        centred = knots.withColumns({near: F.col(axis) - F.avg(axis).over(fault) for near, axis in zip(_NEAR, AXES)})
-        ended = centred.withColumn("tip", F.max_by(F.struct(*_NEAR), F.expr(sphere.length_sql(_NEAR))).over(fault))
-        tip = [f"tip.{near}" for near in _NEAR]
-        step = F.expr(f"floor({_dot_sql(_NEAR, tip)} / {sphere.length_sql(tip)} / {2 * self.cube_km}) AS step")
-        vertices = ended.groupBy("fault_id", step).agg(*(F.avg(axis).alias(axis) for axis in AXES))
-        numbered = vertices.withColumn("vertex_no", F.row_number().over(fault.orderBy("step")) - 1)
-        return numbered.selectExpr("fault_id", "vertex_no", *_position_sql(AXES, "longitude", "latitude"))
+        """Each fault as strands of numbered vertices, for drawing.
+
+        Strand 0 follows the links between the fault's two farthest ends, however it bends. Further strands
+        lead to what that leaves out, such as a branch or the other half of a ring. A fault has at most one
+        knot per cube, so its size is bounded by the globe's and not by the number of events.
+        """
+        links = self._links(knots).select("fault_id", "node", "near_node", *AXES)
+        vertex, min_length_km = "fault_id long, strand_no int, vertex_no int, point array<double>", self.min_length_km
+        drawn = links.groupBy("fault_id").applyInArrow(lambda fault: _draw(fault, min_length_km), vertex)
+        position = _position_sql([f"point[{axis}]" for axis in range(3)], "longitude", "latitude")
+        return drawn.selectExpr("fault_id", "strand_no", "vertex_no", *position)
 
     def _knots(self, events: DataFrame) -> DataFrame:
         # The root keeps one busy spot, such as a quarry, from outweighing the line that it lies near.
@@ -119,10 +126,11 @@ class FaultTracer:
         )
 
     def _links(self, knots: DataFrame) -> DataFrame:
+        """Each knot with itself and with the ``near_`` ones that continue its direction."""
         _, aside = _ahead_and_aside_sql(AXES, _ALONG, _NEAR)
         parallel = f"abs({_dot_sql(_ALONG, _NEAR_ALONG)}) >= {math.cos(math.radians(self.max_turn_degrees))}D"
         pairs = self._pairs(knots, knots, self.reach_km * 0.6)
-        return pairs.where(f"{parallel} AND {aside} <= {self.cube_km * 0.6}").selectExpr("node AS a", "near_node AS b")
+        return pairs.where(f"{parallel} AND {aside} <= {self.cube_km * 0.6}")
 
     @staticmethod
     def _pairs(points: DataFrame, others: DataFrame, reach_km: float) -> DataFrame:
@@ -134,6 +142,49 @@ class FaultTracer:
         return joined.where(f"{sphere.chord_sql(AXES, _NEAR)} <= {reach}")
 
 
+def _draw(fault: pa.Table, min_length_km: float) -> pa.Table:
+    links, neighbours = fault.to_pylist(), defaultdict(dict)
+    points = {link["node"]: [link[axis] for axis in AXES] for link in links}
+    for a, b in ((link["node"], link["near_node"]) for link in links):
+        neighbours[a][b] = neighbours[b][a] = math.dist(points[a], points[b])
+    strands = enumerate(_strands(neighbours, min_length_km))
+    strand_nos, vertex_nos, knots = zip(*((n, *vertex) for n, strand in strands for vertex in enumerate(strand)))
+    return pa.table(
+        {
+            "fault_id": pa.repeat(fault["fault_id"][0], len(knots)),
+            "strand_no": pa.array(strand_nos, pa.int32()),
+            "vertex_no": pa.array(vertex_nos, pa.int32()),
+            "point": [points[knot] for knot in knots],
+        }
+    )
+
+
+def _strands(neighbours: dict[int, dict[int, float]], min_length_km: float) -> Iterator[list[int]]:
+    """Again and again, the way from the farthest knot to what is drawn already, which at first is one end."""
+
+    def spread(sources: list[int], ways: dict[int, tuple[float, int]]) -> int:
+        """Update each knot's distance and next knot towards the sources (Dijkstra), and return the farthest."""
+        queue = sorted((0.0, knot, knot) for knot in sources)
+        while queue:
+            km, knot, towards = heapq.heappop(queue)
+            if knot not in ways or km < ways[knot][0]:
+                ways[knot] = km, towards
+                for other, step in neighbours[knot].items():
+                    heapq.heappush(queue, (km + step, other, knot))
+        return max(ways, key=lambda knot: (ways[knot][0], knot))
+
+    ways = {}
+    tip = spread([spread([min(neighbours)], {})], ways)
+    while True:
+        strand = [tip]
+        while (towards := ways[strand[-1]][1]) != strand[-1]:
+            strand.append(towards)
+        yield strand
+        tip = spread(strand, ways)
+        if ways[tip][0] <= min_length_km:
+            return
+
+
 def _dot_sql(one: sphere.Point, other: sphere.Point) -> str:
     return f"({' + '.join(f'{a} * {b}' for a, b in zip(one, other))})"
 

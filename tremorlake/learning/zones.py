@@ -4,41 +4,37 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake import schemas
 from tremorlake.functions.projection import valid_position
 from tremorlake.functions.sphere import AXES, cartesian_sql
-from tremorlake.sources.scratch import materialize_measured
 
 Centre = tuple[float, float, float]
 
 
-def fit_zones(events: DataFrame, zones: int = 32, tolerance: float = 0.01, seed: int = 0) -> list[Centre]:
-    """At most ``zones`` centres, each within ``tolerance`` of the mean of the events nearest to it.
+def fit_zones(events: DataFrame, box_degrees: int = 45, tolerance: float = 0.01) -> list[Centre]:
+    """At most as many centres as the map has boxes, each within ``tolerance`` of the mean of its events.
 
-    The search runs on one weighted point per square degree, however many events there are. Passes
-    over the events themselves then move the centres until they hold still, which mostly takes one.
+    The centres start as the means of the boxes and every later step lowers the sum of squared distances,
+    so the zones are never looser than the boxes. They are first moved on one weighted point per square
+    degree, a summary of at most 64,800 rows. Passes over the events then move them until they hold still.
     """
     points = _unit_vectors(events)
     means = [F.avg(axis).alias(axis) for axis in AXES]
-    squares = points.groupBy(F.floor("longitude"), F.floor("latitude")).agg(F.count("*").alias("weight"), *means)
-    squares, count = materialize_measured(squares.select("weight", array_to_vector(F.array(*AXES)).alias("features")))
-    if count <= zones:
-        vectors = sorted(tuple(row.features) for row in squares.collect())
-    else:
-        vectors = KMeans(k=zones, weightCol="weight", seed=seed, tol=tolerance / 2).fit(squares).clusterCenters()
-    centres = [tuple(map(float, vector)) for vector in vectors]
-    while centres:
+    square = F.expr("least(floor(longitude) + 180, 359) AS east"), F.expr("least(floor(latitude) + 90, 179) AS north")
+    squares = points.groupBy(*square).agg(F.count("*").alias("weight"), *means).toArrow()
+    if not len(squares):
+        return []
+    east, north, weights, *axes = map(np.array, squares.sort_by([("east", "ascending"), ("north", "ascending")]))
+    boxes = east // box_degrees * 180 + north // box_degrees
+    zones = math.ceil(360 / box_degrees) * math.ceil(180 / box_degrees)
+    centres = list(map(tuple, _settle(np.column_stack(axes), weights, boxes, zones).tolist()))
+    while True:
         moved = _with_zone(points, centres).groupBy("zone_no").agg(*means).collect()
         if all(math.dist(centres[zone], mean) <= tolerance for zone, *mean in moved):
-            break
+            return centres
         centres = [tuple(mean) for _, *mean in sorted(moved)]
-    return centres
 
 
 def assign_zones(events: DataFrame, centres: Sequence[Centre]) -> DataFrame:
@@ -51,16 +47,26 @@ def assign_zones(events: DataFrame, centres: Sequence[Centre]) -> DataFrame:
     return _with_zone(_unit_vectors(events), centres).selectExpr("event_id", "zone_no", *columns)
 
 
+def _settle(points: np.ndarray, weights: np.ndarray, groups: np.ndarray, zones: int) -> np.ndarray:
+    """Lloyd's passes from the given groups, while they gain. A spare zone goes to the worst served point."""
+    loss = math.inf
+    while True:
+        centres = np.array([np.average(points[groups == g], 0, weights[groups == g]) for g in np.unique(groups)])
+        squared = np.column_stack([((points - centre) ** 2).sum(axis=1) for centre in centres])
+        groups, losses = squared.argmin(axis=1), weights * squared.min(axis=1)
+        if losses.sum() >= loss * (1 - 1e-4):
+            return centres
+        loss = losses.sum()
+        if len(np.unique(groups)) < zones:
+            groups[losses.argmax()] = zones
+
+
 def _unit_vectors(events: DataFrame) -> DataFrame:
     return events.where(valid_position()).selectExpr("*", *cartesian_sql("longitude", "latitude", radius=1.0))
 
 
 def _with_zone(points: DataFrame, centres: Sequence[Centre]) -> DataFrame:
-    matrix = np.array(centres)
-
-    @F.arrow_udf(schemas.INT)
-    def nearest_centre(x: pa.Array, y: pa.Array, z: pa.Array) -> pa.Array:
-        squares = sum((axis.to_numpy()[:, None] - values) ** 2 for axis, values in zip((x, y, z), matrix.T))
-        return pa.array(squares.argmin(axis=1), pa.int32())
-
-    return points.withColumn("zone_no", nearest_centre(*AXES))
+    """A unit vector's squared distance to a centre is linear in its coordinates."""
+    squared = (f"{math.hypot(x, y, z) ** 2}D - 2 * ({x}D * x + {y}D * y + {z}D * z)" for x, y, z in centres)
+    measured = points.selectExpr("*", f"array({', '.join(squared)}) AS squared")
+    return measured.selectExpr("*", "int(array_position(squared, array_min(squared))) - 1 AS zone_no").drop("squared")
