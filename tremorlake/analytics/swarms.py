@@ -76,7 +76,8 @@ def _close_cells(cells: DataFrame, grid: Grid, reach_km: float) -> DataFrame:
 def _confirmed(pairs: DataFrame, placed: DataFrame, grid: Grid, reach_km: float) -> DataFrame:
     """The pairs in which some event of ``a`` is close enough to one of ``b``."""
     ends = pairs.selectExpr("stack(2, a_cube, a_period, a, b_cube, b_period, b) AS (cube, period, node)").distinct()
-    events = materialize(lookup_join(placed.drop("event_id"), ends, CELL).drop(*CELL))
+    # Events at one point and second make the same links, so one stands for all.
+    events = materialize(lookup_join(placed, ends, CELL).drop("event_id", *CELL).distinct())
     seconds = grid.span_seconds
     windows = open_windows(events, reach_km, f"t - {seconds}", f"t + {seconds}", "node AS a")
     offers = lookup_join(windows, pairs.selectExpr("a", "b", "b_cube AS cube", "b_period AS period"), ["a"])

@@ -18,9 +18,10 @@ ONSET_DAYS = 0.05
 EXPONENT_BOUNDS = (0.2, 3.0)
 
 # A box is summed from its moments once its period is at most this share of its delay.
-# The series for the logarithm is then exact to about 1e-9.
+# The series for the logarithm then leaves out under 5e-17, less than the rounding of a double,
+# so a follower adds the same whether it is summed alone or in a box.
 _NARROW_BOX = 0.5
-_MOMENTS = range(1, 13)
+_MOMENTS = range(1, 25)
 _BISECTIONS = 50
 
 
@@ -32,7 +33,9 @@ def fit_decay(
     mains = place_events(events.where(F.col("magnitude") >= min_magnitude), "event_id")
     grid = Grid(2 * reach_km, seconds)
     offers = grid.offers(open_windows(mains, reach_km, "t", f"t + {seconds}", "event_id"))
-    parts = WindowSearch(_sum_pairs, _sum_boxes, _time_moments).run(place_events(events), offers, grid)
+    # The id lets a salt part the events of one point and second.
+    followers = place_events(events, "event_id AS follower_id")
+    parts = WindowSearch(_sum_pairs, _sum_boxes, _time_moments).run(followers, offers, grid)
     totals = parts.groupBy("event_id").agg(*(F.sum(name).alias(name) for name in ("followers", "log_delays")))
     exponent = _exponent_sql("log_delays / followers", days)
     return totals.where(f"followers >= {min_followers}").selectExpr("event_id", "followers", f"{exponent} AS decay_p")

@@ -72,7 +72,8 @@ def salted_join(
 
     The keys are counted first, unless their ``loads`` are given. A hot key's rows are dealt into salts
     by their hash, which a retried task reproduces, and are copied once for each salt of the other
-    side. Other keys are left alone. Only an inner join can salt its right side.
+    side. Other keys are left alone. Only an inner join can salt its right side. Equal rows share a
+    salt, so rows should carry their id.
     """
     if loads is None:
         loads = key_loads(left, right, keys)

@@ -3,7 +3,8 @@
 The globe is cut into cubes of many sizes, and every cube keeps only its few earliest candidates.
 Those of an event's own cubes bound how far its neighbours can be, and an equi-join on cubes of that
 size finds them. An event searches large cubes only if it is among the first in its smaller ones, so
-few events ever meet the whole of a crowded place.
+few events ever meet the whole of a crowded place. Of the candidates at one point, an event meets only
+those that are among the point's best at about its time.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -12,11 +13,12 @@ from pyspark.sql import functions as F
 from tremorlake.functions import sphere
 from tremorlake.operators.joins import lookup_join, salted_join
 from tremorlake.operators.keyed import top_per_key
-from tremorlake.operators.partitions import parallel_tasks
+from tremorlake.operators.partitions import shuffle_partitions
 from tremorlake.operators.spacetime import with_cubes_within
-from tremorlake.sources.scratch import materialize
+from tremorlake.sources.scratch import materialize, materialize_measured
 
 _PAST = sphere.prefixed("past")
+_EARLIER = (Window.unboundedPreceding, -1)
 # Each level's cubes are four times as wide as the last one's. One cube of the top level holds the globe.
 _TOP_LEVEL = 11
 _SIDE_KM = f"({sphere.SMALLEST_CUBE_KM}D * shiftleft(1, 2 * level))"
@@ -29,7 +31,9 @@ def nearest_earlier(events: DataFrame, candidates: DataFrame, count: int) -> Dat
     ``past_``. ``rank_no`` orders them by ``distance_m``, in whole metres, and then by id.
     """
     past = candidates.withColumnsRenamed({name: f"past_{name}" for name in candidates.columns})
-    past = _at_every_level(materialize(_without_hidden(past, count)), _PAST)
+    span = "if(until IS NULL, -1, greatest(int(ceil(log(16, until - past_t))), 0)) AS span"
+    past, spans = materialize_measured(_with_expiry(past, count).selectExpr("*", span), "collect_set(span)")
+    past = _at_every_level(past, _PAST)
     earliest = top_per_key(past, ["level", "cube"], ["past_t", "past_event_id"], count).drop("rank_no")
     seen = _measured(lookup_join(_at_every_level(events, sphere.AXES), earliest, ["level", "cube"]))
     # An event has seen at most ``count`` candidates per level. The added metre allows for rounding.
@@ -37,8 +41,12 @@ def nearest_earlier(events: DataFrame, candidates: DataFrame, count: int) -> Dat
     bounded = seen.groupBy(*events.columns).agg(F.expr(f"(array_max({nearest_seen}).distance_m + 1) / 1000D AS reach"))
     level = f"int(greatest(ceil(log(4, reach / {sphere.SMALLEST_CUBE_KM}D)), 0)) AS level"
     searches = with_cubes_within(materialize(bounded.selectExpr("*", level)), sphere.AXES, "reach", _SIDE_KM)
-    found = _measured(salted_join(past, searches, ["level", "cube"])).where("distance_m <= 1000 * reach")
-    return top_per_key(found.drop("level", "cube", "reach"), ["event_id"], ["distance_m", "past_event_id"], count)
+    searches = searches.selectExpr("*", f"explode(array({', '.join(map(str, {-1, *spans}))})) AS span")
+    searches = searches.selectExpr("*", f"{_period_sql('t')} AS period")
+    past = past.selectExpr("*", f"explode(sequence({_period_sql('past_t')}, {_period_sql('until')})) AS period")
+    keys = ["level", "cube", "span", "period"]
+    found = _measured(salted_join(past, searches, keys)).where("distance_m <= 1000 * reach")
+    return top_per_key(found.drop(*keys, "reach", "until"), ["event_id"], ["distance_m", "past_event_id"], count)
 
 
 def _at_every_level(rows: DataFrame, point: sphere.Point) -> DataFrame:
@@ -51,18 +59,29 @@ def _measured(pairs: DataFrame) -> DataFrame:
     return pairs.where("past_t < t").selectExpr("*", metres)
 
 
-def _without_hidden(past: DataFrame, count: int) -> DataFrame:
-    """Drop candidates that ``count`` others at the very same point beat in both time and id.
+def _with_expiry(past: DataFrame, count: int) -> DataFrame:
+    """Add ``until``: when ``count`` smaller ids have come at the very same point, after which a candidate cannot win.
 
-    No cube separates those. Each pass sets aside the rows that hold the least id so far, and what no
-    pass sets aside is dropped. A point's rows are thinned in salted shares before they come together.
+    No cube separates those. A point's candidates are cut into slices by id, and each slice passes on only
+    its earliest times. A candidate that is beaten from the start is dropped.
     """
-    salt = F.pmod(F.xxhash64("past_event_id"), F.lit(parallel_tasks(past)))
-    beaten = F.col("_beaten")
-    for group in ([*_PAST, "_salt"], _PAST):
-        so_far = Window.partitionBy(*group).orderBy("past_t", "past_event_id")
-        rows = past.withColumns({"_salt": salt, "_beaten": F.col("past_event_id")})
-        for _ in range(count):
-            rows = rows.withColumn("_beaten", F.when(beaten > F.min(beaten).over(so_far), beaten))
-        past = rows.where("_beaten IS NULL").select(past.columns)
-    return past
+    ranges = past.repartitionByRange(shuffle_partitions(past), *_PAST, "past_event_id")
+    sliced, group = materialize(ranges.withColumn("slice_no", F.spark_partition_id())), [*_PAST, "slice_no"]
+    heads = top_per_key(sliced, group, ["past_t"], count).groupBy(*group).agg(F.collect_list("past_t").alias("times"))
+    earlier_slices = Window.partitionBy(*_PAST).orderBy("slice_no").rowsBetween(*_EARLIER)
+    carried = F.slice(F.sort_array(F.flatten(F.collect_list("times").over(earlier_slices))), 1, count)
+
+    # Each pass finds the earliest remaining time among the smaller ids, and hands the later of the two on.
+    rows = sliced.join(heads.withColumn("times", carried), group).withColumn("rest", F.col("past_t"))
+    least = F.min("rest").over(Window.partitionBy(*group).orderBy("past_event_id").rowsBetween(*_EARLIER))
+    later = F.expr("CASE WHEN rest > earliest THEN rest WHEN rest <= earliest THEN earliest END")
+    for _ in range(count):
+        rows = rows.withColumn("earliest", least)
+        rows = rows.withColumns({"times": F.array_append("times", F.col("earliest")), "rest": later})
+    until = F.get(F.array_sort("times"), count - 1).alias("until")
+    return rows.select(*past.columns, until).where("until IS NULL OR until > past_t")
+
+
+def _period_sql(time: str) -> str:
+    """A period lasts ``16 ** span`` seconds, or for ever if ``span`` is -1."""
+    return f"if(span < 0, 0L, floor({time} / pow(16, span)))"
