@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.llm.arrays import binary_column, flat_bytes, list_column
+from tremorlake.llm.arrays import binary_column, flat_bytes, list_column, sliced
 from tremorlake.llm.pieces import END_OF_TEXT
 from tremorlake.llm.vocabulary import Vocabulary
 
@@ -20,6 +20,8 @@ CHUNK_IDS = 2**16
 # Pieces up to this length are merged side by side, longer ones one at a time. The ids are the same.
 SHORT_PIECE_BYTES = 48
 
+_TEXTS_PER_BATCH = 512
+
 
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", output: str = "token_ids") -> DataFrame:
     """Add the ids of each whole ``text``, equal to those of the tokenizers library without added special tokens.
@@ -32,8 +34,8 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", ou
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = StreamEncoder(vocabulary)
-        for texts in batches:
-            ids = encoder.feed_texts(texts)
+        for part in sliced((pa.record_batch({"text": texts}) for texts in batches), "text", limit=CHUNK_BYTES):
+            ids = encoder.feed_texts(part["text"])
             ends = np.flatnonzero(ids == END_ID)
             yield list_column(ids[ids != END_ID], np.concatenate([[0], ends - np.arange(len(ends))]))
 
@@ -49,13 +51,12 @@ def decode_ids(docs: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids",
     tokens = pa.array(vocabulary.tokens)
 
     @F.arrow_udf("string")
-    def decode(lists: pa.Array) -> pa.Array:
-        decoder, texts = StreamDecoder(tokens), []
-        for row in lists:
-            values = row.values or []
-            parts = [decoder.feed(values[start : start + CHUNK_IDS]) for start in range(0, len(values), CHUNK_IDS)]
-            texts.append("".join([*parts, decoder.finish()]))
-        return pa.array(texts, pa.string())
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        decoder = StreamDecoder(tokens)
+        for lists in batches:
+            for start in range(0, len(lists), _TEXTS_PER_BATCH):
+                rows = lists[start : start + _TEXTS_PER_BATCH]
+                yield pa.array([decoder.whole_text(row.values) if row.is_valid else "" for row in rows], pa.string())
 
     return docs.withColumn(output, decode(ids))
 
@@ -150,3 +151,7 @@ class StreamDecoder:
     def finish(self) -> str:
         """End the text. The decoder is then ready for another."""
         return self._utf8.decode(b"", final=True)
+
+    def whole_text(self, ids: pa.Array) -> str:
+        parts = [self.feed(ids[start : start + CHUNK_IDS]) for start in range(0, len(ids), CHUNK_IDS)]
+        return "".join([*parts, self.finish()])
