@@ -1,5 +1,6 @@
 """Slow, obvious versions of what the library computes: row by row, or every pair. They share no logic with it."""
 
+import hashlib
 import io
 import json
 import math
@@ -10,6 +11,7 @@ from datetime import date, datetime, timedelta, timezone
 import numpy as np
 
 from tremorlake import schemas
+from tremorlake.functions.text import NULL_KEY_PART
 
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 PROPERTIES = {name: name for name in schemas.EVENT.names[1:-3]} | {
@@ -23,7 +25,7 @@ PROPERTIES = {name: name for name in schemas.EVENT.names[1:-3]} | {
 }
 
 
-def encode(record: dict, schema_id: int = 7) -> bytes:
+def encode(record: dict, schema_id: int = 7, schema=None) -> bytes:
     def varint(number: int) -> bytes:
         rest, digits = 2 * number if number >= 0 else -2 * number - 1, []
         while rest > 127:
@@ -32,7 +34,7 @@ def encode(record: dict, schema_id: int = 7) -> bytes:
         return bytes([*digits, rest])
 
     encoded = struct.pack(">bi", 0, schema_id)
-    for field in schemas.RECORD_SCHEMAS.get(schema_id, schemas.EVENT):
+    for field in schema or schemas.RECORD_SCHEMAS.get(schema_id, schemas.EVENT):
         value = record.get(field.name)
         if field.nullable:
             encoded += varint(int(value is not None))
@@ -129,6 +131,15 @@ def raw_row(record: dict, layers: tuple["Layer", "Layer"]) -> dict:
     return record | times | calendar | dict(zip(("country", "region"), geocode(record, *layers)))
 
 
+def location_key(row: dict) -> str:
+    parts = [NULL_KEY_PART if row[name] is None else row[name] for name in ("country", "region")]
+    return hashlib.md5("-".join(parts).encode()).hexdigest()
+
+
+def fact_keys(row: dict) -> tuple:
+    return f"{row['event_time']:%Y%m%d}", row["code"], location_key(row)
+
+
 def valid(row: dict) -> bool:
     x, y = row["longitude"], row["latitude"]
     return x is not None and y is not None and abs(x) <= 180 and abs(y) <= 90

@@ -1,13 +1,12 @@
-import hashlib
 from datetime import datetime, timezone
 
 import pytest
 
 from tests import naive
 from tests.compare import assert_same
+from tests.naive import location_key
 from tests.samples import frame, later, stored
 from tremorlake import schemas
-from tremorlake.functions.text import NULL_KEY_PART
 from tremorlake.operators import joins
 from tremorlake.plans import data_tests, models, star
 from tremorlake.plans.star import add_to_star_schema, build_star_schema
@@ -21,11 +20,6 @@ def build(warehouse, events, **options):
     return {name: (result.outcome, result.rows_added) for name, result in results.items()}
 
 
-def location_key(row: dict) -> str:
-    parts = [NULL_KEY_PART if row[name] is None else row[name] for name in ("country", "region")]
-    return hashlib.md5("-".join(parts).encode()).hexdigest()
-
-
 def test_there_are_forty_data_tests():
     assert sum(len(model.tests) for model in models.MODELS) == 40
 

@@ -89,6 +89,11 @@ def violations(rows: DataFrame, test: DataTest, parents: Mapping[str, DataFrame]
     return failures.selectExpr(f"'{test.column}' AS column_name", f"'{test.name}' AS test_name", "*")
 
 
+def breaks(test: DataTest) -> Column:
+    """Whether a row fails a test by itself. None does where the test compares rows."""
+    return _value_to_count(test).isNotNull() if test.name in ("not_null", "accepted_values") else F.lit(False)
+
+
 def _value_to_count(test: DataTest) -> Column:
     if test.name == "not_null":
         return F.expr(f"if({test.column} IS NULL, 'null', NULL)")

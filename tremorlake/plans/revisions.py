@@ -8,6 +8,8 @@ from tremorlake.operators.geocode import Geocoder
 from tremorlake.operators.keyed import last_per_key
 from tremorlake.operators.ordered import versions
 from tremorlake.plans.load import loadable, to_raw_rows
+from tremorlake.plans.star import ModelResult, revise_models
+from tremorlake.plans.warehouse import Warehouse
 from tremorlake.sources.scratch import materialize
 from tremorlake.sources.tables import Table
 
@@ -18,6 +20,7 @@ HISTORY = schemas.struct(
     schemas.pick(schemas.EVENT, *TRACKED),
 )
 
+_REVISION = schemas.struct(revision_no=schemas.INT)
 # 2**22 milliseconds are about seventy minutes.
 _HISTORY_SLICE_BITS = 22
 
@@ -29,18 +32,34 @@ def merge_revisions(reports: DataFrame, raw: Table, geocoder: Geocoder | None =
     ``deleted``. Without a geocoder, a row keeps its stored labels if it has not moved and has none
     otherwise. The merge takes effect all at once, so a stopped one can simply be run again.
     """
-    newest = to_raw_rows(last_per_key(loadable(reports), ["event_id"], ["updated_time", "report_id"]))
-    stored = raw.read().selectExpr("event_id", "struct(updated_time, longitude, latitude, country, region) AS stored")
-    applying = newest.join(stored, "event_id", "left").where("stored IS NULL OR updated_time > stored.updated_time")
-    outcome = "CASE WHEN status = 'deleted' THEN 'deleted' WHEN stored IS NULL THEN 'inserted' ELSE 'updated' END"
-    unmoved = "longitude = stored.longitude AND latitude = stored.latitude"
-    labels = {name: F.expr(f"if({unmoved}, stored.{name}, NULL)") for name in ("country", "region")}
-    changes = applying.withColumns({"outcome": F.expr(outcome), **labels}).drop("stored")
-    changes = materialize(changes if geocoder is None else geocoder.label(changes))
-    raw.upsert(changes.drop("outcome"), ["event_id"], removed=F.col("status").eqNullSafe("deleted"))
+    changes = _changes(reports, raw, geocoder)
+    _apply(changes, raw)
     return changes.select("event_id", "outcome")
 
 
+def revised_events(warehouse: Warehouse) -> Table:
+    """The events that each call of :func:`revise_star_schema` inserted, updated or deleted."""
+    return warehouse.table("revised_events", schemas.struct(_REVISION, event_id=schemas.STRING, outcome=schemas.STRING))
+
+
+def revise_star_schema(reports: DataFrame, geocoder: Geocoder, warehouse: Warehouse) -> dict[str, ModelResult]:
+    """Merge as :func:`merge_revisions` does, carry the changes into the six models, and test those.
+
+    The changed events are listed before any table changes, and ticked off after the last one has. A call
+    that stopped in between is completed by the next, whatever reports that is given.
+    """
+    listed, finished = revised_events(warehouse), warehouse.table("finished_revisions", _REVISION)
+    revision_no = (finished.read().agg(F.max("revision_no")).first()[0] or 0) + 1
+    changes = _changes(reports, warehouse.raw, geocoder)
+    entries = changes.withColumn("revision_no", F.lit(revision_no)).select(listed.schema.names)
+    listed.append_new(entries, listed.schema.names, among=f"revision_no = {revision_no}")
+    _apply(changes, warehouse.raw)
+    pending = listed.read().where(f"revision_no = {revision_no}")
+    results = revise_models(pending, warehouse)
+    finished.append(pending.select("revision_no").limit(1))
+    return results
+
+
 def revision_history(reports: DataFrame) -> DataFrame:
     """Every version of each event, current from ``valid_from`` until just before ``valid_to``.
 
@@ -63,3 +82,19 @@ def regeocode(events: DataFrame, geocoder: Geocoder, raw: Table) -> DataFrame:
     raw.replace(labelled.select(events.columns))
     moved = labelled.where("NOT (old_country <=> country AND old_region <=> region)")
     return moved.selectExpr("event_id", "old_country", "old_region", "country AS new_country", "region AS new_region")
+
+
+def _changes(reports: DataFrame, raw: Table, geocoder: Geocoder | None) -> DataFrame:
+    newest = to_raw_rows(last_per_key(loadable(reports), ["event_id"], ["updated_time", "report_id"]))
+    stored = raw.read().selectExpr("event_id", "struct(updated_time, longitude, latitude, country, region) AS stored")
+    applying = newest.join(stored, "event_id", "left").where("stored IS NULL OR updated_time > stored.updated_time")
+    outcome = "CASE WHEN status = 'deleted' THEN 'deleted' WHEN stored IS NULL THEN 'inserted' ELSE 'updated' END"
+    unmoved = "longitude = stored.longitude AND latitude = stored.latitude"
+    labels = {name: F.expr(f"if({unmoved}, stored.{name}, NULL)") for name in ("country", "region")}
+    effective = applying.where("stored IS NOT NULL OR NOT status <=> 'deleted'")
+    changes = materialize(effective.withColumns({"outcome": F.expr(outcome), **labels}).drop("stored"))
+    return changes if geocoder is None else geocoder.label(changes)
+
+
+def _apply(changes: DataFrame, raw: Table) -> None:
+    raw.upsert(changes.drop("outcome"), ["event_id"], removed=F.col("status").eqNullSafe("deleted"))

@@ -8,10 +8,13 @@ from pyspark.sql import types as T
 from tremorlake import schemas
 from tremorlake.plans.data_tests import VIOLATION
 from tremorlake.plans.models import MODELS, Model
-from tremorlake.schemas import DATE, INT, LONG, STRING
+from tremorlake.schemas import BOOLEAN, DATE, INT, LONG, STRING, TIMESTAMP
+from tremorlake.sources.database import DatabaseTable
 from tremorlake.sources.scratch import scratch_folder
 from tremorlake.sources.tables import Table
 
+REQUEST_WINDOW = schemas.struct(start_time=TIMESTAMP, end_time=TIMESTAMP, event_count=LONG, too_large=BOOLEAN)
+WINDOW_REQUEST = schemas.struct(start_time=TIMESTAMP, end_time=TIMESTAMP, response_id=LONG)
 LOGGED_MESSAGE = schemas.struct(schemas.MESSAGE, response_id=LONG, feature_no=INT)
 RESERVATION = schemas.struct(response_id=LONG, batch_id=LONG, starts=T.ArrayType(LONG), counts=T.ArrayType(LONG))
 PUBLISH_RUN = schemas.struct(response_id=LONG, window_start=DATE, outcome=STRING, batch_id=LONG)
@@ -26,36 +29,47 @@ class Warehouse:
 
     ``record`` is the Avro layout of the messages that the jobs write and read. It may order the event's
     fields as it likes, leave out optional ones, which are then null, and add optional ones, which are not stored.
+    With ``database``, that is the raw table, and the six models are kept beside it.
     """
 
-    def __init__(self, spark: SparkSession, location: str, record: T.StructType = schemas.EVENT):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        record: T.StructType = schemas.EVENT,
+        database: DatabaseTable | None = None,
+    ):
         if unfit := _unfit_fields(record):
             raise ValueError(f"the record differs from the event in the type or necessity of {unfit}")
         self.spark = spark
         self.record = record
+        self.database = database
         self.location = location.rstrip("/")
+        self.request_windows = self.table("request_windows", REQUEST_WINDOW)
+        self.window_requests = self.table("window_requests", WINDOW_REQUEST)
         self.responses = self.table("feed_responses", schemas.RESPONSE)
         self.reservations = self.table("offset_reservations", RESERVATION)
         self.log = self.table("message_log", LOGGED_MESSAGE)
         self.manifests = self.table("batch_manifests", schemas.MANIFEST)
         self.broker_manifests = self.table("broker_manifests", schemas.MANIFEST)
         self.publish_runs = self.table("publish_runs", PUBLISH_RUN)
-        self.raw = self.table("raw_events", schemas.RAW_EVENT, ("year", "month"))
+        self.raw = database or self.table("raw_events", schemas.RAW_EVENT, ("year", "month"))
+        self.event_batches = self.table("event_batches", schemas.struct(event_id=STRING, batch_id=LONG))
         self.load_runs = self.table("load_runs", LOAD_RUN)
         self.rejected_messages = self.table("rejected_messages", REJECTED_MESSAGE)
         self.build_outcomes = self.table("build_outcomes", BUILD_OUTCOME)
         self.test_results = self.table("test_results", TEST_RESULT)
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> "Warehouse":
+    def temporary(cls, spark: SparkSession, database: DatabaseTable | None = None) -> "Warehouse":
         """An empty warehouse that lasts as long as the application."""
-        return cls(spark, scratch_folder(spark, "warehouse"))
+        return cls(spark, scratch_folder(spark, "warehouse"), database=database)
 
     def table(self, name: str, schema: T.StructType, partition_by: Sequence[str] = ()) -> Table:
         return Table(self.spark, f"{self.location}/{name}", schema, tuple(partition_by))
 
-    def model(self, model: Model) -> Table:
-        return self.table(model.name, model.schema)
+    def model(self, model: Model) -> Table | DatabaseTable:
+        return (self.database.sibling if self.database else self.table)(model.name, model.schema)
 
     def violations(self, model: Model) -> Table:
         """What failed the model's data tests, by build."""

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tremorlake import schemas
 from tremorlake.analytics import audits
 from tremorlake.plans.warehouse import Warehouse
+from tremorlake.plans.windows import plan_windows
 from tremorlake.queries.inputs import read_responses
 from tremorlake.sources import feed
+from tremorlake.sources.dataset import read_table
 
 SCAN_START, SCAN_END = date(2024, 1, 10), date(2024, 2, 20)
 
@@ -103,3 +105,10 @@ SELECT day::TEXT AS start_date, (day + 1)::TEXT AS end_date, count(response_id)
        max(fetched_at::TIMESTAMP) FILTER (items IS NOT NULL) AS last_success, count(items) = 0 AS needs_run
 FROM days LEFT JOIN answers ON window_start = day GROUP BY day
 """
+
+
+def request_window_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored events' time range as a work list of request windows of at most 100 events each."""
+    work_list = Warehouse.temporary(spark).request_windows
+    work_list.replace(plan_windows(read_table(spark, data_dir, "stored_quakes"), limit=100))
+    return work_list.read()

@@ -1,19 +1,23 @@
-"""The raw table in a SQL database, reached through JDBC."""
+"""The raw table and the models in a SQL database, reached through JDBC."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Mapping, Sequence
+from contextlib import suppress
+from dataclasses import dataclass, field, replace
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from tremorlake import schemas
 from tremorlake.operators.keyed import skip_existing
 from tremorlake.operators.quality import enforce_contract
+from tremorlake.sources.scratch import materialize_measured
 
 KEY = "event_id"
 
-_SQL_TYPES = {"int": "INTEGER", "double": "DOUBLE PRECISION", "timestamp": "TIMESTAMP", "string": "TEXT"}
+_SQL_TYPES = {"int": "INTEGER", "double": "DOUBLE PRECISION", "string": "TEXT"}
+_SPLITS = 24
 _NOT_NULL = (*schemas.REQUIRED_FIELDS, "year", "month", "day", "hour")
 # The SQL states for "already exists": PostgreSQL's and Derby's, each for a schema and for a table.
 _ALREADY_EXISTS = ("42P06", "42P07", "X0Y68", "X0Y32")
@@ -23,10 +27,10 @@ _END_MARK = "\x1f"
 
 @dataclass(frozen=True)
 class DatabaseTable:
-    """The raw table ``namespace.name`` in PostgreSQL, or in Derby for trials without a server.
+    """The table ``namespace.name`` in PostgreSQL, or in Derby for trials without a server. By default a raw table.
 
     ``properties`` are JDBC connection properties such as ``user``. ``connections`` bounds how many
-    tasks talk to the database at once.
+    tasks talk to the database at once. The table is created when it is first used.
     """
 
     spark: SparkSession
@@ -34,66 +38,99 @@ class DatabaseTable:
     name: str
     properties: Mapping[str, str] = field(default_factory=dict)
     connections: int = 8
+    schema: StructType = field(default_factory=lambda: schemas.RAW_EVENT)
+
+    def sibling(self, name: str, schema: StructType) -> "DatabaseTable":
+        """Another table of the same namespace."""
+        return replace(self, name=".".join([*self.name.split(".")[:-1], name]), schema=schema)
+
+    def exists(self) -> bool:
+        """Whether any row has been stored."""
+        return not self.read().isEmpty()
 
     def create_if_absent(self) -> None:
-        """Create the namespace and the table, with the event id as its primary key."""
-        settings = self.spark._jvm.java.util.Properties()
-        for name, value in self.properties.items():
-            settings.setProperty(name, value)
-        connection = self.spark._jvm.java.sql.DriverManager.getConnection(self.url, settings)
-        try:
-            for statement in self.definition():
-                _execute_unless_done(connection, statement)
-        finally:
-            connection.close()
+        """Create the namespace and the table. An event id is its primary key."""
+        self._execute(self.definition())
 
     def definition(self) -> list[str]:
         """The statements that create the namespace and the table."""
-        columns = [
-            f'"{column.name}" {self._sql_type(column.name)}{" NOT NULL" if column.name in _NOT_NULL else ""}'
-            for column in schemas.RAW_EVENT
+        parts = [
+            f'"{column.name}" {self._sql_type(column)}{" NOT NULL" if column.name in _NOT_NULL else ""}'
+            for column in schemas.struct(self.schema, **{self._split_by(): schemas.INT})
         ]
-        table = f'CREATE TABLE {self.name} ({", ".join(columns)}, PRIMARY KEY ("{KEY}"))'
-        namespace = self.name.rpartition(".")[0]
+        if KEY in self.schema.names:
+            parts.append(f'PRIMARY KEY ("{KEY}")')
+        table, namespace = f"CREATE TABLE {self.name} ({', '.join(parts)})", self.name.rpartition(".")[0]
         return [f"CREATE SCHEMA {namespace}", table] if namespace else [table]
 
     def read(self) -> DataFrame:
-        """A parallel read, split by the hour of the event. Only the columns that are used are fetched."""
-        options = {"fetchsize": "10000", **self.properties}
-        rows = self.spark.read.jdbc(self.url, self.name, "hour", 0, 24, min(self.connections, 24), properties=options)
+        """A parallel read. Only the columns that are used are fetched."""
+        self.create_if_absent()
+        # Derby cannot compare its long texts.
+        options = {"fetchsize": "10000", "pushDownPredicate": str(not self._is_derby()), **self.properties}
+        splits = min(self.connections, _SPLITS)
+        rows = self.spark.read.jdbc(self.url, self.name, self._split_by(), 0, _SPLITS, splits, properties=options)
         unmarked = f"if(endswith({KEY}, '{_END_MARK}'), left({KEY}, length({KEY}) - 1), {KEY})"
-        return rows.withColumn(KEY, F.expr(unmarked)) if self._is_derby() else rows
+        return self._with_derby_key(rows, unmarked).select(self.schema.names)
 
-    def append(self, rows: DataFrame) -> None:
-        rows = enforce_contract(rows, schemas.RAW_EVENT)
-        if self._is_derby():
-            mark = f"if(right({KEY}, 1) IN (' ', '{_END_MARK}'), '{_END_MARK}', '')"
-            rows = rows.withColumn(KEY, F.expr(f"{KEY} || {mark}"))
-        options = {"batchsize": "10000", **self.properties}
-        rows.repartition(self.connections, KEY).write.jdbc(self.url, self.name, "append", options)
+    def append(self, rows: DataFrame) -> int:
+        """Add rows and return their number."""
+        return self._write(rows, [])
 
-    def append_new(self, rows: DataFrame, attempts: int = 3) -> None:
-        """Append the rows whose id the database lacks.
+    def append_new(self, rows: DataFrame, keys: Sequence[str] = (KEY,), attempts: int = 3) -> int:
+        """Append the rows whose key the database lacks.
 
         Each task commits on its own. If an executor is lost just after a commit, its repeated task
         breaks the primary key, so a failed append reads the stored ids afresh and sends the rest.
         """
-        for attempts_left in reversed(range(attempts)):
-            try:
-                return self.append(skip_existing(rows, self.read(), [KEY]))
-            except Py4JJavaError:
-                if not attempts_left:
-                    raise
+        for _ in range(attempts - 1):
+            with suppress(Py4JJavaError):
+                return self.append(skip_existing(rows, self.read(), keys))
+        return self.append(skip_existing(rows, self.read(), keys))
+
+    def replace(self, rows: DataFrame) -> int:
+        """Make ``rows`` the whole table. Readers can see it partly filled, and a stopped call must be repeated."""
+        return self._write(rows, [f"DELETE FROM {self.name}"])
+
+    def _write(self, rows: DataFrame, before: list[str]) -> int:
+        """The rows are stored first, since they may derive from this very table."""
+        rows = enforce_contract(rows, self.schema)
+        if self._split_by() not in rows.columns:
+            rows = rows.withColumn(self._split_by(), F.pmod(F.hash(rows.columns[0]), F.lit(_SPLITS)))
+        marked = f"{KEY} || if(right({KEY}, 1) IN (' ', '{_END_MARK}'), '{_END_MARK}', '')"
+        rows, count = materialize_measured(self._with_derby_key(rows, marked))
+        self._execute([*self.definition(), *before])
+        options = {"batchsize": "10000", **self.properties}
+        rows.repartition(self.connections, rows.columns[0]).write.jdbc(self.url, self.name, "append", options)
+        return count
+
+    def _execute(self, statements: list[str]) -> None:
+        settings = self.spark._jvm.java.util.Properties()
+        for name, value in self.properties.items():
+            settings.setProperty(name, value)
+        connection = self.spark._jvm.java.sql.DriverManager.getConnection(self.url, settings)
+        try:
+            for statement in statements:
+                _execute_unless_done(connection, statement)
+        finally:
+            connection.close()
+
+    def _split_by(self) -> str:
+        """Reads are split by the hour of the event, or else by a column that is added for the purpose."""
+        return "hour" if "hour" in self.schema.names else "read_split"
+
+    def _with_derby_key(self, rows: DataFrame, key: str) -> DataFrame:
+        return rows.withColumn(KEY, F.expr(key)) if self._is_derby() and KEY in self.schema.names else rows
 
     def _is_derby(self) -> bool:
         return self.url.startswith("jdbc:derby:")
 
-    def _sql_type(self, column: str) -> str:
-        kind, limit = schemas.RAW_EVENT[column].dataType.simpleString(), schemas.TEXT_LIMITS.get(column)
+    def _sql_type(self, column: StructField) -> str:
+        kind, limit = column.dataType.simpleString(), schemas.TEXT_LIMITS.get(column.name)
         if kind == "string" and self._is_derby():
             # Derby counts UTF-16 units, and Spark can send it a null text only for a CLOB column.
-            return f"VARCHAR({2 * limit + 1})" if column == KEY else "CLOB"
-        return f"VARCHAR({limit})" if limit else _SQL_TYPES[kind]
+            return f"VARCHAR({2 * limit + 1})" if column.name == KEY else "CLOB"
+        return f"VARCHAR({limit})" if limit else _SQL_TYPES.get(kind, kind.upper())
 
 
 def _execute_unless_done(connection, statement: str) -> None:

@@ -9,9 +9,11 @@ from http.client import HTTPException
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tremorlake import schemas
+from tremorlake.functions.times import utc_date
 
 # The status recorded when no HTTP answer came at all.
 NO_ANSWER = 0
@@ -37,8 +39,9 @@ def fetch_windows(
     pause_seconds: float = 1.0,
     timeout_seconds: float = 60.0,
 ) -> DataFrame:
-    """Request each ``(response_id, window_start, window_end)`` row and return the responses.
+    """Request each ``(response_id, start_time, end_time)`` row and return the responses.
 
+    A response's ``window_start`` and ``window_end`` are the whole days around its request.
     At most ``connections`` requests are open at a time. A failure that may pass is retried after a
     growing pause; a lasting one fails only its own window, which gets that status and no body. A window
     that is fetched in parts gives several responses, with up to ``IDS_PER_WINDOW`` consecutive ids.
@@ -49,14 +52,19 @@ def fetch_windows(
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for window in batch.to_pylist():
-                start, end = (datetime.fromisoformat(str(window[name])) for name in ("window_start", "window_end"))
+                start, end = (datetime(1970, 1, 1) + timedelta(seconds=second) for second in window["seconds"])
                 parts = request_span(url_template, start, end, attempts, pause_seconds, timeout_seconds)
                 for response_id, (status, body) in enumerate(parts, window["response_id"]):
                     answer = {"fetched_at": datetime.now(timezone.utc), "http_status": status, "body": body}
                     yield pa.RecordBatch.from_pylist([window | answer | {"response_id": response_id}], arrow_schema)
 
-    requests = windows.select("response_id", "window_start", "window_end").repartition(connections)
-    return requests.mapInArrow(fetch, schemas.RESPONSE)
+    requests = windows.select(
+        "response_id",
+        utc_date("start_time").alias("window_start"),
+        F.date_add(utc_date("timestamp_seconds(unix_seconds(end_time) - 1)"), 1).alias("window_end"),
+        F.array(F.unix_seconds("start_time"), F.unix_seconds("end_time")).alias("seconds"),
+    )
+    return requests.repartition(connections).mapInArrow(fetch, schemas.RESPONSE)
 
 
 def request_span(

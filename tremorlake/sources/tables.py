@@ -76,20 +76,23 @@ class Table:
         return self._replace(enforce_contract(rows, self.schema), inherited=[])
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], removed: Column | None = None) -> None:
-        """Let each row replace the stored one with its key; where ``removed`` holds, only take that away.
+        """Let each row replace the stored one with its key; where ``removed`` holds, only take that away."""
+        self.replace_keys(rows.select(*keys), rows if removed is None else rows.where(~removed))
 
-        Only the partitions that lose or gain a row are rewritten. ``rows`` is read several times.
+    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
+        """At one stroke, take away the stored rows that have one of these ``keys``, nulls too, and add ``rows``.
+
+        Only the partitions that lose or gain a row are rewritten. Both arguments are read several times.
         """
         rows, stored = enforce_contract(rows, self.schema), self.read()
         partition = F.expr(_folder_name_sql(self.partition_by))
-        outdated = null_safe_join(stored, rows.select(*keys), keys, "left_semi")
+        outdated = null_safe_join(stored, keys, keys.columns, "left_semi")
         # One name per partition folder, however many rows there are.
         touched = [row[0] for row in outdated.select(partition).union(rows.select(partition)).distinct().collect()]
         if touched:
-            unchanged = null_safe_join(stored.where(partition.isin(touched)), rows.select(*keys), keys, "left_anti")
-            added = rows if removed is None else rows.where(~removed)
+            unchanged = null_safe_join(stored.where(partition.isin(touched)), keys, keys.columns, "left_anti")
             inherited = [folder for folder in self._partition_folders() if folder.partition("/")[2] not in touched]
-            self._replace(unchanged.unionByName(added, allowMissingColumns=True), inherited)
+            self._replace(unchanged.unionByName(rows, allowMissingColumns=True), inherited)
 
     def register(self, namespace: str, name: str) -> str:
         """Create the namespace and the table if absent, and return the name under which SQL sees its live rows.
