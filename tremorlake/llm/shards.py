@@ -129,7 +129,8 @@ def read_sequences(spark: SparkSession, folder: str, first_slot: int = 0) -> Dat
                     yield pa.record_batch({"slot": slots, "tokens": tokens})
 
     shards = spark.range(min(first_slot // layout.sequences_per_shard, layout.shards), layout.shards)
-    return shards.mapInArrow(read, "slot long, tokens binary")
+    # Spark would take the size of the shard numbers for that of the sequences, and broadcast them in a join.
+    return shards.mapInArrow(read, "slot long, tokens binary").hint("merge")
 
 
 def _pack(shelf: pa.Table, vocabulary: Vocabulary, length: int, end_id: int, dtype: str) -> pa.Table:
