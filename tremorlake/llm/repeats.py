@@ -5,20 +5,21 @@ The index is probed at every word. Each hit is extended to the windows around it
 all but the earliest are repeats, and overlapping repeats merge into maximal spans. Hits are grouped by
 what they extend to and never paired, so a passage with a million copies costs a million steps.
 
-There is about one probe per word, too many for a row each. Each shelf of documents therefore sends each
-hash bucket one packed row, in which a hash appears once however often the shelf has it.
+There is about one probe per word, too many for a row each. Shelves of documents and hash buckets therefore
+exchange packets, in which a hash appears once however often its shelf has it.
 """
 
 import math
-from functools import partial
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from tremorlake.llm.arrays import binary_column, covered, list_column, offsets_of, run_heads, segment_sums
 from tremorlake.llm.frames import SHELF_BYTES, in_shelf_order, shelve
+from tremorlake.llm.packets import Route
 from tremorlake.llm.words import BASES, Words
 
 SHELVES_PER_BUCKET = 3
@@ -26,10 +27,6 @@ SHELVES_PER_BUCKET = 3
 # A probe is its bucket, 30 more bits of its hash and these two flags. A chance hit only costs a needless extension.
 _IS_BLOCK, _REPEATED, _FLAGS = 1, 2, 3
 
-_PROBES = "bucket long, shelf long, probes binary"
-_HITS = "shelf long, anchors binary"
-_EXTENSIONS = "bucket long, shelf long, fingerprints binary, doc_ids binary, starts binary"
-_REPEATS = "shelf long, starts binary"
 _RESULT = "doc_id long, n_words long, n_removed long, spans array<struct<start:long,end:long>>, text string"
 
 
@@ -48,38 +45,99 @@ def remove_repeats(docs: DataFrame, window: int = 20, shelf_bytes: int = SHELF_B
     if window < 1:
         raise ValueError("window must be at least 1")
     shelved, count = shelve(docs, shelf_bytes)
-    sizes = {"window": window, "buckets": math.ceil(count / SHELVES_PER_BUCKET)}
-    send, extend, cut = partial(_probes, **sizes), partial(_extensions, **sizes), partial(_cut, window=window)
-
-    # The three visits to the shelves share one shuffle of the texts.
-    shelves = shelved.groupBy("shelf")
-    probes = shelves.applyInArrow(lambda shelf: send(shelf), _PROBES)
-    hits = probes.groupBy("bucket").applyInArrow(_hits, _HITS)
-    with_hits = shelves.cogroup(hits.groupBy("shelf"))
-    extensions = with_hits.applyInArrow(lambda shelf, found: extend(shelf, found), _EXTENSIONS)
-    repeats = extensions.groupBy("bucket").applyInArrow(_repeats, _REPEATS)
-    return shelves.cogroup(repeats.groupBy("shelf")).applyInArrow(lambda shelf, found: cut(shelf, found), _RESULT)
-
-
-def _block_words(window: int) -> int:
-    """The longest block of which every window holds an aligned one."""
-    return (window + 1) // 2
-
-
-def _rolling_probes(words: Words, window: int, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """Every start of a run as long as a block, and its probe without flags."""
-    starts = words.window_starts(_block_words(window))
-    hashes = words.window_hashes(_block_words(window), starts)
-    return starts, (_bucket(hashes, buckets) << 32) | (hashes & (0xFFFFFFFF ^ _FLAGS))
-
-
-def _probes(shelf: pa.Table, window: int, buckets: int) -> pa.Table:
-    """A shelf's distinct probes by bucket. Those that are also blocks of the index are flagged."""
-    words = Words.of(shelf["text"].combine_chunks())
-    starts, probes = _rolling_probes(words, window, buckets)
-    aligned = (starts - words.offsets[words.owners[starts]]) % _block_words(window) == 0
-    probes = _merge_probes(probes | aligned)
-    return _from_shelf(shelf, _pack("bucket", probes >> 32, probes=probes.astype(np.uint32)))
+    return _Search(window, count).run(shelved.groupBy("shelf"))
+
+
+class _Search:
+    """The five steps, which alternate between shelves and buckets, and the routes from each to the next."""
+
+    def __init__(self, window: int, shelves: int):
+        self.window = window
+        # The longest block of which every window holds an aligned one.
+        self.block = (window + 1) // 2
+        self.buckets = math.ceil(shelves / SHELVES_PER_BUCKET)
+        self.probes = Route.to(self.buckets, probes=np.uint32, shelves=np.uint32)
+        self.hits = Route.to(shelves, anchors=np.uint64)
+        self.extensions = Route.to(self.buckets, prints=np.uint64, doc_ids=np.int64, starts=np.int32, shelves=np.uint32)
+        self.repeats = Route.to(shelves, starts=np.int32)
+
+    def run(self, shelves: GroupedData) -> DataFrame:
+        """The three visits to the shelves share one shuffle of the texts."""
+
+        def in_buckets(packets: DataFrame, route: Route, step: Callable, schema: str) -> DataFrame:
+            return route.deliver(packets).applyInArrow(lambda bucket: step(bucket), schema)
+
+        def on_shelves(packets: DataFrame, route: Route, step: Callable, schema: str) -> DataFrame:
+            return shelves.cogroup(route.deliver(packets)).applyInArrow(lambda shelf, got: step(shelf, got), schema)
+
+        probes = shelves.applyInArrow(lambda shelf: self.probe(shelf), self.probes.schema)
+        hits = in_buckets(probes, self.probes, self.find_anchors, self.hits.schema)
+        extensions = on_shelves(hits, self.hits, self.extend, self.extensions.schema)
+        repeats = in_buckets(extensions, self.extensions, self.find_repeats, self.repeats.schema)
+        return on_shelves(repeats, self.repeats, self.cut, _RESULT)
+
+    def probe(self, shelf: pa.Table) -> pa.Table:
+        """Send a shelf's distinct probes to their buckets. Those that are also blocks of the index are flagged."""
+        number, words = shelf["shelf"][0].as_py(), Words.of(shelf["text"].combine_chunks())
+        starts, probes = self._rolling_probes(words)
+        probes = _merge_probes(probes | ((starts - words.offsets[words.owners[starts]]) % self.block == 0))
+        return self.probes.send(number, probes >> 32, probes=probes, shelves=np.full(len(probes), number))
+
+    def find_anchors(self, bucket: pa.Table) -> pa.Table:
+        """Tell each shelf which of its probes are anchors: a block somewhere, and found at a second place."""
+        number, probes = bucket["receiver"][0].as_py(), self.probes.open(bucket, "probes")
+        merged = _merge_probes(probes)
+        hit = _among(probes | _FLAGS, merged[(merged & _FLAGS) == _IS_BLOCK | _REPEATED])
+        anchors = (probes[hit] | _FLAGS).astype(np.uint64) | (number << 32)
+        return self.hits.send(number, self.probes.open(bucket, "shelves")[hit], anchors=anchors)
+
+    def extend(self, shelf: pa.Table, hits: pa.Table) -> pa.Table:
+        """Extend each hit to both sides, into every window that holds it. The shelf's first of each kind is sent."""
+        number, docs = shelf["shelf"][0].as_py(), in_shelf_order(shelf)
+        words, slack = Words.of(docs["text"]), self.window - self.block
+        starts, probes = self._rolling_probes(words)
+        hit_starts = starts[_among(probes | _FLAGS, self.hits.open(hits, "anchors"))]
+        windows = words.window_starts(self.window)
+        windows = windows[covered(hit_starts - slack, slack + 1, len(words))[windows]]
+
+        prints = words.window_hashes(self.window, windows, BASES[1])
+        first = ~_seen_before(prints)
+        windows = windows[first]
+        return self.extensions.send(
+            number,
+            self._bucket(words.window_hashes(self.window, windows, BASES[0])),
+            prints=prints[first],
+            doc_ids=pc.fill_null(docs["doc_id"], np.iinfo(np.int64).max).to_numpy()[words.owners[windows]],
+            starts=windows,
+            shelves=np.full(len(windows), number),
+        )
+
+    def find_repeats(self, bucket: pa.Table) -> pa.Table:
+        """Tell each shelf which of its extensions another shelf has in an earlier document."""
+        columns = ("prints", "doc_ids", "starts", "shelves")
+        prints, doc_ids, starts, shelves = (self.extensions.open(bucket, name) for name in columns)
+        by_document = np.lexsort([shelves, doc_ids])
+        later = np.sort(by_document[_seen_before(prints[by_document])])
+        return self.repeats.send(bucket["receiver"][0].as_py(), shelves[later], starts=starts[later])
+
+    def cut(self, shelf: pa.Table, repeats: pa.Table) -> pa.Table:
+        """Remove the repeats of other shelves' windows, and those within this shelf."""
+        docs = in_shelf_order(shelf)
+        words = Words.of(docs["text"])
+        windows = words.window_starts(self.window)
+        within = windows[_seen_before(words.window_hashes(self.window, windows, BASES[1]))]
+        removed = covered(np.concatenate([within, self.repeats.open(repeats, "starts")]), self.window, len(words))
+        counts = {"doc_id": docs["doc_id"], "n_words": words.counts, "n_removed": segment_sums(removed, words.offsets)}
+        return pa.table(counts | _cut_out(words, removed))
+
+    def _rolling_probes(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Every start of a run as long as a block, and its probe without flags."""
+        starts = words.window_starts(self.block)
+        hashes = words.window_hashes(self.block, starts)
+        return starts, (self._bucket(hashes) << 32) | (hashes & (0xFFFFFFFF ^ _FLAGS))
+
+    def _bucket(self, hashes: np.ndarray) -> np.ndarray:
+        return ((hashes >> 32) * np.uint64(self.buckets)) >> 32
 
 
 def _merge_probes(probes: np.ndarray) -> np.ndarray:
@@ -90,52 +148,9 @@ def _merge_probes(probes: np.ndarray) -> np.ndarray:
     return np.bitwise_or.reduceat(probes, np.flatnonzero(heads))
 
 
-def _hits(bucket: pa.Table) -> pa.Table:
-    """Tell each shelf which of its probes are anchors: a block somewhere, and found at a second place."""
-    probes, shelves = _unpack(bucket, "probes", np.uint32), _senders(bucket, "probes", np.uint32)
-    merged = _merge_probes(probes)
-    hit = _among(probes | _FLAGS, merged[(merged & _FLAGS) == _IS_BLOCK | _REPEATED])
-    anchors = (probes[hit] | _FLAGS).astype(np.uint64) | (bucket["bucket"][0].as_py() << 32)
-    return _pack("shelf", shelves[hit], anchors=anchors)
-
-
-def _extensions(shelf: pa.Table, hits: pa.Table, window: int, buckets: int) -> pa.Table:
-    """Extend each hit to both sides, into every window that holds it. The shelf's first of each kind is sent."""
-    docs = in_shelf_order(shelf)
-    words = Words.of(docs["text"])
-    starts, probes = _rolling_probes(words, window, buckets)
-    hit_starts = starts[_among(probes | _FLAGS, _unpack(hits, "anchors", np.uint64))]
-    slack = window - _block_words(window)
-    windows = words.window_starts(window)
-    windows = windows[covered(hit_starts - slack, slack + 1, len(words))[windows]]
-
-    bucket = _bucket(words.window_hashes(window, windows, BASES[0]), buckets)
-    fingerprints = words.window_hashes(window, windows, BASES[1])
-    first = ~_seen_before(fingerprints)
-    doc_ids = pc.fill_null(docs["doc_id"], np.iinfo(np.int64).max).to_numpy()[words.owners[windows]]
-    columns = {"fingerprints": fingerprints, "doc_ids": doc_ids, "starts": windows.astype(np.uint32)}
-    return _from_shelf(shelf, _pack("bucket", bucket[first], **{name: each[first] for name, each in columns.items()}))
-
-
-def _repeats(bucket: pa.Table) -> pa.Table:
-    """Tell each shelf which of its extensions another shelf has in an earlier document."""
-    bucket = bucket.sort_by("shelf")
-    by_document = np.argsort(_unpack(bucket, "doc_ids", np.int64), kind="stable")
-    later = np.sort(by_document[_seen_before(_unpack(bucket, "fingerprints", np.uint64)[by_document])])
-    starts, shelves = _unpack(bucket, "starts", np.uint32), _senders(bucket, "starts", np.uint32)
-    return _pack("shelf", shelves[later], starts=starts[later])
-
-
-def _cut(shelf: pa.Table, repeats: pa.Table, window: int) -> pa.Table:
-    """Merge the repeats from other shelves and those within this one into maximal spans, and cut them out."""
-    docs = in_shelf_order(shelf)
-    words = Words.of(docs["text"])
-    windows = words.window_starts(window)
-    within = windows[_seen_before(words.window_hashes(window, windows, BASES[1]))]
-    removed = covered(np.concatenate([within, _unpack(repeats, "starts", np.uint32)]), window, len(words))
-
-    owners = words.owners
-    continued = np.zeros(len(words) + 1, bool)
+def _cut_out(words: Words, removed: np.ndarray) -> dict[str, pa.Array]:
+    """Each text's maximal ``spans`` of removed words, and the ``text`` without them."""
+    owners, continued = words.owners, np.zeros(len(words) + 1, bool)
     continued[1:-1] = removed[1:] & removed[:-1] & (owners[1:] == owners[:-1])
     first, after = np.flatnonzero(removed & ~continued[:-1]), np.flatnonzero(removed & ~continued[1:]) + 1
     base = words.offsets[owners[first]]
@@ -145,19 +160,7 @@ def _cut(shelf: pa.Table, repeats: pa.Table, window: int) -> pa.Table:
     edges = np.concatenate([[0], np.column_stack([words.starts[first], cut_ends]).ravel(), [len(words.data)]])
     kept = np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges))
     text = binary_column(words.data[kept], offsets_of(segment_sums(kept, words.byte_offsets)))
-    return pa.table(
-        {
-            "doc_id": docs["doc_id"],
-            "n_words": words.counts,
-            "n_removed": segment_sums(removed, words.offsets),
-            "spans": list_column(spans, np.searchsorted(first, words.offsets)),
-            "text": text.cast(pa.string()),
-        }
-    )
-
-
-def _bucket(hashes: np.ndarray, buckets: int) -> np.ndarray:
-    return ((hashes >> 32) * np.uint64(buckets)) >> 32
+    return {"spans": list_column(spans, np.searchsorted(first, words.offsets)), "text": text.cast(pa.string())}
 
 
 def _among(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -169,25 +172,3 @@ def _seen_before(values: np.ndarray) -> np.ndarray:
     order, seen = np.argsort(values), np.ones(len(values), bool)
     seen[np.minimum.reduceat(order, np.flatnonzero(run_heads(values[order])))] = False
     return seen
-
-
-def _pack(key: str, receivers: np.ndarray, **columns: np.ndarray) -> pa.Table:
-    """One row per receiver, with its values of each column packed as bytes."""
-    order = np.argsort(receivers, kind="stable")
-    heads = np.flatnonzero(run_heads(receivers[order]))
-    packed = {name: binary_column(values[order], np.append(heads, len(order))) for name, values in columns.items()}
-    return pa.table({key: receivers[order[heads]].astype(np.int64)} | packed)
-
-
-def _from_shelf(shelf: pa.Table, packets: pa.Table) -> pa.Table:
-    return packets.add_column(1, "shelf", pa.repeat(shelf["shelf"][0], len(packets)))
-
-
-def _unpack(packets: pa.Table, column: str, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(packets[column].to_pylist()), kind)
-
-
-def _senders(packets: pa.Table, column: str, kind: type) -> np.ndarray:
-    """The shelf that sent each value of :func:`_unpack`."""
-    counts = pc.binary_length(packets[column]).to_numpy() // np.dtype(kind).itemsize
-    return np.repeat(packets["shelf"].to_numpy().astype(np.int32), counts)
