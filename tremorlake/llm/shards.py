@@ -20,11 +20,11 @@ from tremorlake.llm.arrays import binary_column, list_column, offsets_of, ranges
 from tremorlake.llm.bpe import END_ID, StreamEncoder
 from tremorlake.llm.feistel import FeistelPermutation
 from tremorlake.llm.frames import SHELF_BYTES, in_shelf_order, shelve, store_measured
-from tremorlake.llm.task_files import claim_folder, locate, whole_file
+from tremorlake.llm.task_files import claim_folder, whole_file
 from tremorlake.llm.vocabulary import Vocabulary
 from tremorlake.operators.joins import Lookup
 from tremorlake.operators.partitions import shuffle_partitions
-from tremorlake.sources.files import SharedPath
+from tremorlake.sources.files import SharedPath, locate
 
 _PACKED = "shelf long, place long, n_tokens long, doc_ids array<long>, first_token_no long, tokens binary"
 # Shelves are numbered through in this many groups, whose totals are all that is collected.

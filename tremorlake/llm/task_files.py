@@ -4,13 +4,11 @@ import posixpath
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
-from tremorlake.sources.files import SharedPath
+from tremorlake.sources.files import SharedPath, locate
 
 BUFFER_BYTES = 2**20
 
@@ -24,14 +22,6 @@ def claim_folder(spark: SparkSession, folder: str) -> str:
     return target.uri()
 
 
-def locate(uri: str) -> tuple[arrow_fs.FileSystem, str]:
-    """The file system and path for a URI as Hadoop writes it."""
-    scheme, _, rest = uri.partition(":")
-    if scheme == "file":
-        return arrow_fs.LocalFileSystem(), rest
-    return arrow_fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}")
-
-
 @contextmanager
 def whole_file(uri: str) -> Iterator[pa.NativeFile]:
     """A stream to a hidden draft that gets its name only when complete, so a lost task leaves no partial file."""

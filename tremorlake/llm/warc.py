@@ -15,7 +15,8 @@ from pyspark.sql.types import StructType
 
 from tremorlake.llm import warc_format
 from tremorlake.llm.frames import store, store_measured
-from tremorlake.llm.task_files import BUFFER_BYTES, claim_folder, locate, whole_file
+from tremorlake.llm.task_files import BUFFER_BYTES, claim_folder, whole_file
+from tremorlake.sources.files import locate
 
 CHUNK_BYTES = 64 * 2**10
 ARCHIVE_BYTES = 16 * 2**20
@@ -94,7 +95,7 @@ def record_payloads(chunks: DataFrame) -> DataFrame:
         "try_cast(headers['warc-page-id'] AS long) AS page_id",
         "headers['warc-type'] AS record_type",
         "headers['warc-target-uri'] AS target_uri",
-        "headers['warc-refers-to'] AS original_id",
+        "coalesce(headers['warc-refers-to'], record_id) AS original_id",
         "headers['warc-payload-digest'] AS declared",
         "struct(bytes_so_far AS bytes, digest_so_far AS digest) AS payload",
     )
