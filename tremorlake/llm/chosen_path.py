@@ -13,6 +13,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,11 +21,9 @@ from pyspark.sql import functions as F
 from tremorlake.llm import shingles
 from tremorlake.llm.arrays import sliced
 from tremorlake.llm.frames import ids_and_texts, packed_row, store, unpack_row
-from tremorlake.llm.tiles import deal_to_tiles, grow_leaves
+from tremorlake.llm.tiles import TILE, deal_to_tiles, grow_leaves, pairs_to_compare, whole_tiles
 from tremorlake.operators.graph import connected_components
-
-# The one-bit sketch discards a pair only if it is this many standard deviations short of the threshold.
-SKETCH_SIGMAS = 6
+from tremorlake.operators.partitions import shuffle_partitions
 
 
 @dataclass(frozen=True)
@@ -81,24 +80,6 @@ class ChosenPaths:
         )
         return F.expr(f"transform(sequence(1, {self.branches}), branch -> xxhash64(node, branch, {chosen}))")
 
-    def may_link(self) -> Column:
-        """Whether the sizes and sketches of the sets ``a`` and ``b`` leave room for a link.
-
-        The parities cannot differ in more bins than the sets differ in shingles, so that test loses nothing.
-        """
-
-        def differing(sketch: str, words: int) -> str:
-            return " + ".join(f"bit_count(a.{sketch}[{word}] ^ b.{sketch}[{word}])" for word in range(words))
-
-        bits, flip = 64 * shingles.BIT_WORDS, (1 - self.threshold) / 2
-        most_flips = bits * flip + SKETCH_SIGMAS * math.sqrt(bits * flip * (1 - flip))
-        most_apart = f"0.5D + {(1 - self.threshold) / (1 + self.threshold)}D * (a.n_shingles + b.n_shingles)"
-        return F.expr(
-            f"abs(a.n_shingles - b.n_shingles) <= {most_apart}"
-            f" AND {differing('bits', shingles.BIT_WORDS)} <= {math.ceil(most_flips)}"
-            f" AND {differing('parity', shingles.PARITY_WORDS)} <= {most_apart}"
-        )
-
 
 def near_duplicate_classes(docs: DataFrame, paths: ChosenPaths = ChosenPaths()) -> DataFrame:
     """Per input row ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links reach) and ``kept``.
@@ -165,11 +146,17 @@ def _leaves(members: DataFrame, sets: DataFrame, paths: ChosenPaths) -> DataFram
 
 def _leaf_pairs(leaves: DataFrame, sets: DataFrame, paths: ChosenPaths) -> DataFrame:
     """The distinct pairs from different teams that share a leaf and whose sketches agree."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_tiles(batches):
+            sketches, ids = shingles.Sketches.of(batch), batch["id"].to_numpy()
+            for pairs in pairs_to_compare(batch):
+                a, b = ids[sketches.possible_links(pairs, paths.threshold)]
+                yield pa.record_batch({"a": np.maximum(a, b), "b": np.minimum(a, b)})
+
     sketched = leaves.join(sets.select("id", "n_shingles", "bits", "parity"), "id")
-    tiles = deal_to_tiles(sketched, 4 * paths.node_limit)
-    a, b = tiles.where("block = low").alias("a"), tiles.where("block = high").alias("b")
-    pairs = a.join(b, ["node", "low", "high"]).where("a.team != b.team AND (low < high OR a.id < b.id)")
-    return pairs.where(paths.may_link()).selectExpr("greatest(a.id, b.id) AS a", "least(a.id, b.id) AS b").distinct()
+    tiles = deal_to_tiles(sketched, 4 * paths.node_limit).repartition(shuffle_partitions(sets), *TILE)
+    return tiles.sortWithinPartitions(*TILE, "block").mapInArrow(compare, "a long, b long").distinct()
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, paths: ChosenPaths) -> DataFrame:

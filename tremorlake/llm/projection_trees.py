@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tremorlake.llm.arrays import mix
 from tremorlake.llm.frames import store, store_measured
-from tremorlake.llm.tiles import deal_to_tiles, grow_leaves
+from tremorlake.llm.tiles import TILE, deal_to_tiles, grow_leaves
 from tremorlake.operators.graph import connected_components, least_reachable
 from tremorlake.operators.joins import lookup_join
 
@@ -93,7 +93,7 @@ def embedding_classes(vectors: DataFrame, forest: SpillForest = SpillForest()) -
     leaves = store(_leaves(points, forest))
     visits = points.join(leaves.groupBy("id").agg(F.collect_list("node").alias("leaves")), "id")
     described = visits.select("id", "first_id", "space", "embedding", "copies", "leaves")
-    tiles = deal_to_tiles(leaves, forest.tile_rows).join(described, "id").groupBy("space", "node", "low", "high")
+    tiles = deal_to_tiles(leaves, forest.tile_rows).join(described, "id").groupBy("space", *TILE)
     found = store(tiles.applyInArrow(lambda tile: _compare(tile, forest), "id long, links long, a long, b long"))
 
     teams = store(points.groupBy("team").agg(F.sum("copies").alias("team_size"), F.min("first_id").alias("leader")))

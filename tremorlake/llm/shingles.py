@@ -1,6 +1,8 @@
 """Sets of word shingles: their minwise tokens, their sketches and their exact overlap."""
 
+import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +16,8 @@ TOKEN_BYTES = 2
 # The 64-bit words of the two sketches: one bit of each of the first minwise tokens, and parities of hashed bins.
 BIT_WORDS = 2
 PARITY_WORDS = 32
+# The one-bit sketch discards a pair only if it is this many standard deviations short of the threshold.
+SKETCH_SIGMAS = 6
 
 PROFILE = "n_shingles long, fingerprint binary, tokens binary, bits array<long>, parity array<long>"
 
@@ -61,6 +65,38 @@ def profiles(texts: pa.Array, width: int, tokens: int, seed: int) -> dict[str, p
     }
 
 
+@dataclass(frozen=True)
+class Sketches:
+    """The sizes and sketches of a batch of :func:`profiles`, one row per set."""
+
+    sizes: np.ndarray
+    bits: np.ndarray
+    parity: np.ndarray
+
+    @classmethod
+    def of(cls, sets: pa.RecordBatch) -> "Sketches":
+        words = (sets[name].flatten().to_numpy().view(np.uint64) for name in ("bits", "parity"))
+        return cls(sets["n_shingles"].to_numpy(), *(sketch.reshape(len(sets), -1) for sketch in words))
+
+    def possible_links(self, pairs: np.ndarray, threshold: float) -> np.ndarray:
+        """The pairs of rows that may be as similar as ``threshold``.
+
+        Neither sizes nor parities can differ by more than the sets do, so those two tests lose nothing.
+        """
+
+        def most_apart(pairs: np.ndarray) -> np.ndarray:
+            return 0.5 + self.sizes[pairs].sum(axis=0) * (1 - threshold) / (1 + threshold)
+
+        def differing(sketch: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+            return np.bitwise_count(sketch[pairs[0]] ^ sketch[pairs[1]]).sum(axis=1)
+
+        bits, flip = 64 * BIT_WORDS, (1 - threshold) / 2
+        most_flips = math.ceil(bits * flip + SKETCH_SIGMAS * math.sqrt(bits * flip * (1 - flip)))
+        pairs = pairs[:, np.abs(np.subtract(*self.sizes[pairs])) <= most_apart(pairs)]
+        pairs = pairs[:, differing(self.bits, pairs) <= most_flips]
+        return pairs[:, differing(self.parity, pairs) <= most_apart(pairs)]
+
+
 def overlaps(left: pa.Array, right: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The sizes of the intersection and the union of the full sets of each pair of texts."""
     coded = pa.concat_arrays([left, right]).dictionary_encode()

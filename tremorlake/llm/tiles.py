@@ -5,14 +5,21 @@ largest team is its ``majority`` and all others are ``outsiders``. Every pair th
 an outsider, so a node with few outsiders is cheap however large its majority is.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tremorlake.llm.arrays import ranges, run_heads
 from tremorlake.llm.frames import store, store_measured
 
+TILE = ("node", "low", "high")
+
+_PAIRS_PER_STEP = 2**15
+
 
 def grow_leaves(members: DataFrame, branch: Callable[[DataFrame], DataFrame], limit: int, max_depth: int) -> DataFrame:
     """Let nodes with over ``limit`` outsiders ``branch``, recursively, and return the members of the final nodes.
@@ -56,3 +63,32 @@ def deal_to_tiles(members: DataFrame, block_rows: int) -> DataFrame:
     tiled = dealt.where("block != partner OR outsiders > 1")
     tiled = tiled.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
     return tiled.drop("partner", "majority", "insiders", "outsiders")
+
+
+def whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Recut batches sorted by tile so that no tile is split. Most tiles are tiny, so a batch holds many."""
+    held = []
+    for batch in batches:
+        batch = pa.concat_batches([*held, batch])
+        last = _tile_starts(batch)[-1]
+        held = [batch.slice(last)]
+        if last:
+            yield batch.slice(0, last)
+    yield from held
+
+
+def pairs_to_compare(tiles: pa.RecordBatch) -> Iterator[np.ndarray]:
+    """For rows sorted by tile and block: the two rows of each pair from different teams, a bounded number at a time."""
+    block, low, high, team = (tiles[name].to_numpy() for name in ("block", "low", "high", "team"))
+    rows, starts = np.arange(len(tiles)), _tile_starts(tiles)
+    sizes = np.diff(starts, append=len(tiles))
+    second_block = np.repeat(starts + np.add.reduceat(block == low, starts), sizes)
+    first_partner = np.where(low == high, rows + 1, second_block)
+    partners = np.where(block == low, np.repeat(starts + sizes, sizes) - first_partner, 0)
+    for step in np.split(rows, np.flatnonzero(np.diff(np.cumsum(partners) // _PAIRS_PER_STEP)) + 1):
+        pairs = np.stack([np.repeat(step, partners[step]), ranges(first_partner[step], partners[step])])
+        yield pairs[:, team[pairs[0]] != team[pairs[1]]]
+
+
+def _tile_starts(tiles: pa.RecordBatch) -> np.ndarray:
+    return np.flatnonzero(np.any([run_heads(tiles[name].to_numpy()) for name in TILE], axis=0))
