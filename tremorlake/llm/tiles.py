@@ -54,8 +54,11 @@ def deal_to_tiles(members: DataFrame, block_rows: int) -> DataFrame:
 
     A node's outsiders and then its insiders are cut by the hash of their ``id`` into blocks of about
     ``block_rows``. A tile compares the outsiders of ``block`` number ``low`` with the members of block ``high``.
-    Every pair with an outsider is in exactly one tile.
+    Every pair with an outsider is in exactly one tile. A team that holds no more than half of its node saves
+    too little to get blocks of its own, and is dealt with the outsiders.
     """
+    merged = {"majority": "NULL", "insiders": "0", "outsiders": "outsiders + insiders"}
+    members = members.withColumns({n: F.expr(f"if(insiders > outsiders, {n}, {sql})") for n, sql in merged.items()})
     outer, inner = f"ceil(outsiders / {block_rows})", f"ceil(insiders / {block_rows})"
     block = f"if(team = majority, {outer} + pmod(xxhash64(id), {inner}), pmod(xxhash64(id), {outer}))"
     partners = f"sequence(0, {outer} + if(team = majority, 0, {inner}) - 1)"
