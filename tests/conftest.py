@@ -44,6 +44,8 @@ def settings(spark) -> Iterator[Callable[[dict[str, str]], None]]:
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """The input tables: the folder ``TEST_DATASET`` (by default sf0.01) within ``TEST_DATA_DIR``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.01")
     return str(Path(os.environ["TEST_DATA_DIR"], os.environ.get("TEST_DATASET", "sf0.01")))
 
 
