@@ -3,6 +3,7 @@ from datetime import datetime, timedelta
 from tests.compare import assert_same
 from tests.samples import DAY, frame, later, response, stored
 from tremorlake import schemas
+from tremorlake.plans.publish import unfetched_days
 from tremorlake.plans.windows import fetch_planned, plan_windows, unfetched_windows
 from tremorlake.queries import feed as queries
 
@@ -44,3 +45,4 @@ def test_planned_windows_are_fetched_until_each_has_an_answer(spark, warehouse,
         assert unfetched_windows(warehouse).count() == asked - 1
     saved = warehouse.responses.read().select("window_start", "window_end", "http_status")
     assert_same(saved, [(DAY, DAY + timedelta(days=1), status) for status in (200, 0, 200)])
+    assert unfetched_days(warehouse, DAY, DAY).count() == 1

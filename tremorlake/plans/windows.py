@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.operators.keyed import skip_existing
-from tremorlake.plans.publish import RESPONSE_IS_USABLE, next_response_id
+from tremorlake.plans.publish import answered_requests, next_response_id
 from tremorlake.plans.warehouse import Warehouse
-from tremorlake.sources import feed
 from tremorlake.sources.live_feed import IDS_PER_WINDOW, fetch_windows
 from tremorlake.sources.scratch import materialize_measured
 
@@ -55,17 +54,16 @@ def fetch_planned(warehouse: Warehouse, url_template: str, **request_options) ->
     windows, first = materialize_measured(unfetched_windows(warehouse), "coalesce(min(unix_seconds(start_time)), 0)")
     number = f"{next_response_id(warehouse)}L + {IDS_PER_WINDOW} * (unix_seconds(start_time) - {first}L) AS response_id"
     requests = windows.selectExpr(*_SPAN, number)
-    saved = warehouse.responses.append(fetch_windows(requests, url_template, **request_options))
     warehouse.window_requests.append(requests)
-    return saved
+    return warehouse.responses.append(fetch_windows(requests, url_template, **request_options))
 
 
 def unfetched_windows(warehouse: Warehouse) -> DataFrame:
     """The windows of the work list ``warehouse.request_windows`` that have no usable response."""
-    requests = warehouse.window_requests.read()
-    answers = warehouse.responses.read().join(requests, "response_id", "left_semi")
-    usable = feed.parse_responses(answers, fields=[]).where(RESPONSE_IS_USABLE)
-    return skip_existing(warehouse.request_windows.read(), requests.join(usable, "response_id", "left_semi"), _SPAN)
+    planned = warehouse.request_windows.read()
+    requests = warehouse.window_requests.read().join(planned, _SPAN, "left_semi")
+    since = warehouse.responses.read().where(F.col("response_id") >= requests.agg(F.min("response_id")).first()[0])
+    return skip_existing(planned, requests.join(answered_requests(since), "response_id", "left_semi"), _SPAN)
 
 
 def _second(moment: datetime) -> int:
