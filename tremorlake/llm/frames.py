@@ -4,9 +4,10 @@ import math
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from tremorlake.operators.partitions import shuffle_partitions
 from tremorlake.session import configured
 from tremorlake.sources.scratch import store_iteration
 
@@ -58,8 +59,8 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
 
 
-def shelve(docs: DataFrame, shelf_bytes: int = SHELF_BYTES) -> tuple[DataFrame, int]:
-    """Deal documents by hash onto shelves of about ``shelf_bytes``. Returns ``(shelf, doc_id, text)`` and their number.
+def shelve(docs: DataFrame, shelf_bytes: int = SHELF_BYTES) -> tuple[GroupedData, int]:
+    """Group ``(shelf, doc_id, text)`` by hash into shelves of about ``shelf_bytes``, and tell how many there are.
 
     A shelf fits in memory, and holds the same documents however the input is partitioned or a task is retried.
     """
@@ -67,7 +68,13 @@ def shelve(docs: DataFrame, shelf_bytes: int = SHELF_BYTES) -> tuple[DataFrame,
     total_bytes = texts.agg(F.sum(F.octet_length("text").cast("long") + 16)).first()[0] or 0
     shelves = max(1, math.ceil(total_bytes / shelf_bytes))
     shelf = F.pmod(F.xxhash64(F.coalesce("doc_id", F.xxhash64("text"))), F.lit(shelves))
-    return texts.select(shelf.alias("shelf"), "doc_id", "text"), shelves
+    return group_evenly(texts.select(shelf.alias("shelf"), "doc_id", "text"), "shelf", shelves), shelves
+
+
+def group_evenly(rows: DataFrame, number: str, groups: int) -> GroupedData:
+    """Group by a ``number`` below ``groups``. Tasks take the groups in turn, where hashing would double some shares."""
+    tasks = max(2, min(groups, shuffle_partitions(rows)))
+    return rows.withColumn(number, F.col(number).cast("int")).repartitionById(tasks, number).groupBy(number)
 
 
 def in_shelf_order(shelf: pa.Table) -> pa.RecordBatch:

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 
 from tremorlake.llm.arrays import binary_column, run_heads
+from tremorlake.llm.frames import group_evenly
 
 # A sender makes at most this many packets, so that they stay well filled however many receivers there are.
 MAX_FAN_OUT = 4096
@@ -23,13 +24,14 @@ class Route:
     """
 
     columns: Mapping[str, type]
+    receivers: int
     fan_out: int
     hops: int
 
     @classmethod
     def to(cls, receivers: int, **columns: type) -> "Route":
         hops = max(1, math.ceil(math.log(receivers, MAX_FAN_OUT)))
-        return cls(columns | {"addresses": np.uint32}, math.ceil(receivers ** (1 / hops)), hops)
+        return cls(columns | {"addresses": np.uint32}, receivers, math.ceil(receivers ** (1 / hops)), hops)
 
     @property
     def schema(self) -> str:
@@ -43,7 +45,7 @@ class Route:
         """The packets grouped by their final ``receiver``."""
         for hop in reversed(range(self.hops - 1)):
             packets = self._relay(packets, self.fan_out**hop)
-        return packets.groupBy("receiver")
+        return group_evenly(packets, "receiver", self.receivers)
 
     def open(self, packets: pa.Table, column: str) -> np.ndarray:
         """Within a task: one column of all values in the packets."""

@@ -44,8 +44,8 @@ def remove_repeats(docs: DataFrame, window: int = 20, shelf_bytes: int = SHELF_B
     """
     if window < 1:
         raise ValueError("window must be at least 1")
-    shelved, count = shelve(docs, shelf_bytes)
-    return _Search(window, count).run(shelved.groupBy("shelf"))
+    shelves, count = shelve(docs, shelf_bytes)
+    return _Search(window, count).run(shelves)
 
 
 class _Search:

@@ -26,7 +26,7 @@ from tremorlake.operators.joins import Lookup
 from tremorlake.operators.partitions import shuffle_partitions
 from tremorlake.sources.files import SharedPath, locate
 
-_PACKED = "shelf long, place long, n_tokens long, doc_ids array<long>, first_token_no long, tokens binary"
+_PACKED = "shelf int, place long, n_tokens long, doc_ids array<long>, first_token_no long, tokens binary"
 # Shelves are numbered through in this many groups, whose totals are all that is collected.
 _SHELF_GROUPS = 1024
 _READ_BYTES = 4 * 2**20
@@ -85,7 +85,7 @@ def write_training_shards(
     """
     spark, end_id = docs.sparkSession, vocabulary.specials[end_token]
     target, dtype = claim_folder(spark, folder), "<u2" if len(vocabulary.tokens) <= 2**16 else "<u4"
-    shelves = shelve(docs, shelf_bytes)[0].groupBy("shelf")
+    shelves, _ = shelve(docs, shelf_bytes)
     packed = shelves.applyInArrow(lambda shelf: _pack(shelf, vocabulary, sequence_length, end_id, dtype), _PACKED)
     packed, count = store_measured(packed, "count(1)")
     layout = ShardLayout(count, sequence_length, sequences_per_shard, dtype, end_id, key)
