@@ -16,8 +16,6 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The jobs repeat the same plans for every model and batch, so their generated code is worth keeping.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # No job adds jars of its own, so all can share one class loader, and with it that generated code.
-    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
     # Even without a web page, every plan is described anew after each adaptive stage.
     "spark.sql.ui.explainMode": "simple",
