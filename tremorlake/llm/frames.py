@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from tremorlake.operators.joins import Lookup
 from tremorlake.operators.partitions import shuffle_partitions
 from tremorlake.session import configured
 from tremorlake.sources.scratch import store_iteration
@@ -63,14 +64,30 @@ def shelve(docs: DataFrame, shelf_bytes: int = SHELF_BYTES) -> tuple[GroupedData
     """Group ``(shelf, doc_id, text)`` by hash into shelves of about ``shelf_bytes``, and tell how many there are.
 
     A shelf fits in memory, and holds the same documents however the input is partitioned or a task is retried.
+    Rows that share an id share a shelf, unless together they outgrow it: then they are dealt over all shelves.
     """
-    texts = ids_and_texts(docs)
-    total_bytes = texts.agg(F.sum(F.octet_length("text").cast("long") + 16)).first()[0] or 0
+    texts = ids_and_texts(docs).withColumn("key", F.coalesce("doc_id", F.xxhash64("text")))
+    size = F.sum(F.octet_length("text").cast("long") + 16)
+    keys = texts.groupBy("key").agg(size.alias("size"), ((F.count("*") > 1) & (size > shelf_bytes)).alias("crowded"))
+    total_bytes, n_crowded = keys.selectExpr("coalesce(sum(size), 0)", "count_if(crowded)").first()
+    if n_crowded:
+        crowded = Lookup.of(keys.where("crowded").select("key")).hinted()
+        dealt = _with_own_keys(texts.join(crowded, "key", "left_semi"))
+        texts = texts.join(crowded, "key", "left_anti").unionByName(dealt)
     shelves = max(1, math.ceil(total_bytes / shelf_bytes))
-    shelf = F.pmod(F.xxhash64(F.coalesce("doc_id", F.xxhash64("text"))), F.lit(shelves))
+    shelf = F.pmod(F.xxhash64("key"), F.lit(shelves))
     return group_evenly(texts.select(shelf.alias("shelf"), "doc_id", "text"), "shelf", shelves), shelves
 
 
+def _with_own_keys(texts: DataFrame) -> DataFrame:
+    """Give every row a ``key`` of its own. Equal rows are counted, and made again with numbers by many tasks."""
+    counted = texts.groupBy("doc_id", "text").agg(F.count("*").alias("copies"))
+    lanes = counted.selectExpr("*", "explode(sequence(1, ceil(sqrt(copies)))) AS lane")
+    lanes = lanes.repartition(shuffle_partitions(texts), "doc_id", "text", "lane")
+    copies = lanes.selectExpr("*", "explode(sequence(lane, copies, ceil(sqrt(copies)))) AS copy_no")
+    return copies.selectExpr("doc_id", "text", "xxhash64(doc_id, text, copy_no) AS key")
+
+
 def group_evenly(rows: DataFrame, number: str, groups: int) -> GroupedData:
     """Group by a ``number`` below ``groups``. Tasks take the groups in turn, where hashing would double some shares."""
     tasks = max(2, min(groups, shuffle_partitions(rows)))

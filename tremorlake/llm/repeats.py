@@ -39,8 +39,9 @@ def remove_repeats(docs: DataFrame, window: int = 20, shelf_bytes: int = SHELF_B
     few million that a second hash chose.
 
     A null text is empty, and a text shorter than a window is unchanged. A long text is taken whole, by
-    one task. Rows that share an id follow each other in the order of their texts, so a repeated row is
-    a copy of its first. Rows without an id come last. Other columns are ignored; no rows give no rows.
+    one task. Rows that share an id follow each other in the order of their texts (shelf by shelf, if they
+    outgrow one), so a repeated row is a copy of its first. Rows without an id come last. Other columns are
+    ignored; no rows give no rows.
     """
     if window < 1:
         raise ValueError("window must be at least 1")

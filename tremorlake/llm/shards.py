@@ -80,8 +80,9 @@ def write_training_shards(
     waves, the partitioning nor retries.
 
     A null or empty text is just the end token, and a long one runs over as many sequences as it needs.
-    Repeated rows are all written, rows that share an id in the order of their texts, and rows without
-    one last. Other columns are ignored. No rows give a manifest, an empty index and no shard.
+    Repeated rows are all written, however many. Within a shelf, rows that share an id come in the order of
+    their texts, and rows without one last. Other columns are ignored. No rows give a manifest, an empty
+    index and no shard.
     """
     spark, end_id = docs.sparkSession, vocabulary.specials[end_token]
     target, dtype = claim_folder(spark, folder), "<u2" if len(vocabulary.tokens) <= 2**16 else "<u4"
