@@ -3,7 +3,7 @@ import pytest
 
 from tests.compare import assert_same, rows
 from tests.llm.corpus import least_linked, with_clashes
-from tremorlake.llm import queries
+from tremorlake.llm import codes, queries
 from tremorlake.llm.projection_trees import SpillForest, embedding_classes
 
 SCHEMA = "vec_id long, embedding array<double>, label int"
@@ -51,6 +51,24 @@ def test_deep_trees_reach_their_recall_at_the_threshold(spark):
     assert all(component in (vec_id, vec_id - vec_id % 2) for vec_id, _, component, _ in found)
 
 
+@pytest.mark.parametrize("length", [2, 3, 64, 769])
+@pytest.mark.parametrize("cosine", [0.5, 0.93, 0.999999])
+def test_codes_lose_no_pair_at_the_threshold(length, cosine):
+    rng = np.random.default_rng(length)
+    points = np.vstack([rng.standard_normal((200, length)), rng.standard_cauchy((200, length)), np.eye(length)[:2]])
+    partners = [turned(rng, point, cosine) for point in points]
+    coded = codes.encode(np.vstack([points / np.linalg.norm(points, axis=1, keepdims=True), partners]))
+    firsts = np.arange(len(points))
+    assert codes.possible_links(coded, firsts, firsts + len(points), cosine).diagonal().all()
+
+
+def test_codes_are_small_and_rule_out_unrelated_vectors():
+    points, everyone = np.random.default_rng(3).standard_normal((500, 64)), np.arange(500)
+    coded = codes.encode(points / np.linalg.norm(points, axis=1, keepdims=True))
+    assert len(coded[0].as_py()) == 36
+    assert np.array_equal(codes.possible_links(coded, everyone, everyone, 0.93), np.eye(500, dtype=bool))
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     alone = [(n, vector, 1) for n, vector in enumerate(unusable * 2)]

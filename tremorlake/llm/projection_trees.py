@@ -5,7 +5,8 @@
    without being compared. Centres come from a sample, which any large group of near copies is in.
 3. Each tree splits a label's vectors by random hyperplanes, and sends those near a plane to both sides.
    Leaves that turn out crowded are split further.
-4. Leaves are compared in tiles by exact cosines. A pair counts in the first leaf that it shares, so a tile
+4. Leaves are compared in tiles by four-bit codes, so a whole vector travels only to where it may have a link.
+5. There links are verified by exact cosines. A pair counts in the first leaf that it shares, so a tile
    can report numbers of links and a spanning forest rather than pairs. The forests are then united.
 """
 
@@ -20,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tremorlake.llm import codes
 from tremorlake.llm.arrays import mix
 from tremorlake.llm.frames import store, store_measured
 from tremorlake.llm.tiles import TILE, deal_to_tiles, grow_leaves
@@ -88,12 +90,13 @@ def embedding_classes(vectors: DataFrame, forest: SpillForest = SpillForest()) -
     distinct = keyed.where("vector_high IS NOT NULL").groupBy("space", *_VECTOR_KEY, "embedding")
     points = distinct.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
     points = store(points.withColumn("id", F.xxhash64("first_id", *_VECTOR_KEY)))
-    points = store(_with_teams(points, forest))
+    points = store(_with_codes(_with_teams(points, forest)))
 
-    leaves = store(_leaves(points, forest))
-    visits = points.join(leaves.groupBy("id").agg(F.collect_list("node").alias("leaves")), "id")
-    described = visits.select("id", "first_id", "space", "embedding", "copies", "leaves")
-    tiles = deal_to_tiles(leaves, forest.tile_rows).join(described, "id").groupBy("space", *TILE)
+    places = F.collect_list(F.struct(*TILE, "block")).alias("places")
+    visits = points.join(_suspects(points, forest).groupBy("id").agg(places), "id")
+    visits = visits.withColumn("leaves", F.array_distinct("places.node"))
+    described = "id", "first_id", "team", "space", "embedding", "copies", "leaves"
+    tiles = visits.selectExpr(*described, "inline(places)").groupBy("space", *TILE)
     found = store(tiles.applyInArrow(lambda tile: _compare(tile, forest), "id long, links long, a long, b long"))
 
     teams = store(points.groupBy("team").agg(F.sum("copies").alias("team_size"), F.min("first_id").alias("leader")))
@@ -135,6 +138,30 @@ def _with_teams(points: DataFrame, forest: SpillForest) -> DataFrame:
     return points.withColumn("team", team("space", "id", "embedding"))
 
 
+def _with_codes(points: DataFrame) -> DataFrame:
+    @F.arrow_udf("binary")
+    def code(spaces: pa.Array, embeddings: pa.Array) -> pa.Array:
+        groups = [rows for _, rows in _by_space({"space": spaces}, _ROWS_PER_STEP)]
+        coded = pa.concat_arrays([codes.encode(_unit_vectors(embeddings.take(rows))) for rows in groups])
+        return coded.take(np.argsort(np.concatenate(groups)))
+
+    return points.withColumn("code", code("space", "embedding"))
+
+
+def _suspects(points: DataFrame, forest: SpillForest) -> DataFrame:
+    """A point's ``id``, with each tile and ``block`` in which the codes do not rule out a link to another team."""
+
+    def screen(tile: pa.Table) -> pa.Table:
+        (left, right), team = _sides(tile), tile["team"].to_numpy()
+        close = codes.possible_links(tile["code"].combine_chunks(), left, right, forest.threshold)
+        close &= team[left, None] != team[right]
+        return tile.select(["id", *TILE, "block"]).take(np.union1d(left[close.any(axis=1)], right[close.any(axis=0)]))
+
+    coded = _leaves(points, forest).join(points.select("id", "space", "code"), "id")
+    tiles = deal_to_tiles(coded, forest.tile_rows).groupBy("space", *TILE)
+    return store(tiles.applyInArrow(screen, "id long, node long, low long, high long, block long"))
+
+
 def _leaves(points: DataFrame, forest: SpillForest) -> DataFrame:
     """Descend as far as a label's size calls for in one step, and further wherever a node is still crowded."""
     depth = F.expr(f"greatest(1, ceil(log({forest.shrinkage}D, count(*) / {forest.leaf_rows}))) AS levels")
@@ -176,22 +203,27 @@ def _descend(points: DataFrame, forest: SpillForest) -> DataFrame:
 def _compare(tile: pa.Table, forest: SpillForest) -> pa.Table:
     """Per point with links in this tile: their number, and one link ``(a, b)`` of a forest that spans them."""
     tile = tile.combine_chunks().to_batches()[0]
-    block, team, copies, names = (tile[name].to_numpy() for name in ("block", "team", "copies", "first_id"))
-    low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
-    left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
+    team, copies, names = (tile[name].to_numpy() for name in ("team", "copies", "first_id"))
+    left, right = _sides(tile)
     vectors = _scaled_vectors(tile["embedding"])
     norms = np.linalg.norm(vectors, axis=1)
     linked = vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right]) >= forest.threshold
     linked &= team[left, None] != team[right]
     if linked.any():
         linked &= ~_met_before(tile)[np.ix_(left, right)]
-    a, b = np.nonzero(np.triu(linked) if low == high else linked)
+    a, b = np.nonzero(np.triu(linked) if np.array_equal(left, right) else linked)
     a, b = left[a], right[b]
     links = (np.bincount(a, copies[b], len(tile)) + np.bincount(b, copies[a], len(tile))).astype(np.int64)
     spanning = {"a": names, "b": names[least_reachable(a, b, len(tile))]}
     return pa.table({"id": tile["id"], "links": links} | spanning).filter(links > 0)
 
 
+def _sides(tile: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of the two blocks that a tile compares, which may be one and the same."""
+    block = tile["block"].to_numpy()
+    return np.flatnonzero(block == tile["low"][0].as_py()), np.flatnonzero(block == tile["high"][0].as_py())
+
+
 def _met_before(tile: pa.RecordBatch) -> np.ndarray:
     """Which pairs of a tile's points also share a leaf with a smaller number."""
     rows, leaves = pc.list_parent_indices(tile["leaves"]).to_numpy(), tile["leaves"].flatten().to_numpy()
