@@ -53,7 +53,8 @@ class ContainmentIndex:
 
     def first_touching(self, points: DataFrame, output: str, x: str = "longitude", y: str = "latitude") -> DataFrame:
         """Add ``output``: the touching feature with the lowest id, or null."""
-        return self.touching(points, output, x, y).withColumn(output, F.get(output, 0))
+        # No filter is pushed through a generator. With a plain column, each filter would cast the rays again.
+        return self.touching(points, output, x, y).withColumn(output, F.explode_outer(F.slice(output, 1, 1)))
 
 
 def _touches_sql(polygon: str, x: str, y: str) -> str:
