@@ -66,6 +66,8 @@ class Model:
     tests: tuple[DataTest, ...]
     # Many events share a row of such a model, so its rows are the distinct ones.
     shared: bool = False
+    # The calendar or the map limits the rows of such a model, however many events there are.
+    bounded: bool = False
 
     def rows(self, inputs: Inputs) -> DataFrame:
         """Every row that the inputs call for, stored already or not."""
@@ -129,6 +131,7 @@ DATE_DIM = Model(
     derive=keyed_events,
     tests=not_null("date_key", "full_date", "the_year", "the_month", "the_day"),
     shared=True,
+    bounded=True,
 )
 NETWORK_DIM = Model(
     name="network_dim",
@@ -147,6 +150,7 @@ LOCATION_DIM = Model(
     derive=keyed_events,
     tests=(*not_null("location_key"), unique("location_key")),
     shared=True,
+    bounded=True,
 )
 EVENT_INFO_DIM = Model(
     name="event_info_dim",
