@@ -1,4 +1,5 @@
 import os
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack
 from functools import cache
@@ -41,6 +42,24 @@ def settings(spark) -> Iterator[Callable[[dict[str, str]], None]]:
         yield lambda values: changes.enter_context(configured(spark, values))
 
 
+@pytest.fixture
+def stages(spark) -> Iterator[Callable[[], list]]:
+    """Lists the metrics of the stages that this test has run since it last asked."""
+    context, tag, seen = spark.sparkContext, uuid.uuid4().hex, set()
+
+    def latest() -> list:
+        core, tracker = context._jsc.sc(), context.statusTracker()
+        core.listenerBus().waitUntilEmpty()
+        jobs = [tracker.getJobInfo(job) for job in core.statusTracker().getJobIdsForTag(tag)]
+        new = {stage for job in jobs for stage in job.stageIds} - seen
+        seen.update(new)
+        return [core.statusStore().lastStageAttempt(stage) for stage in new if tracker.getStageInfo(stage)]
+
+    context.addJobTag(tag)
+    yield latest
+    context.removeJobTag(tag)
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """The input tables: the folder ``TEST_DATASET`` (by default sf0.01) within ``TEST_DATA_DIR``."""

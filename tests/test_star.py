@@ -70,6 +70,14 @@ def test_a_small_batch_stores_and_tests_only_its_own_keys(warehouse, monkeypatch
     assert set(sizes) == {1}
 
 
+def test_a_key_missing_from_a_large_dimension_is_null_in_the_fact(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 150)
+    views = models.star_views(frame(spark, schemas.RAW_EVENT, [*map(stored, "abc"), stored("d", code=None)]))
+    views["network_dim"] = views["network_dim"].where("NOT network_event_code <=> 'b'")
+    fact = models.FACT_TABLE.rows(views).select("event_id", "network_event_code")
+    assert_same(fact, [("a", "a"), ("b", None), ("c", "c"), ("d", None)])
+
+
 def test_a_build_that_raises_before_the_fact_is_caught_up(spark, warehouse, monkeypatch):
     events, write = [stored("a"), stored("b", later(days=1)), stored("c", region="new")], Table._write
 

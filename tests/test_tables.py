@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same
 from tests.samples import frame, stored
 from tremorlake import schemas
+from tremorlake.operators import joins
 from tremorlake.operators.quality import ContractError
 from tremorlake.queries.quality import check_model_contract
 from tremorlake.schemas import DOUBLE, INT, STRING
@@ -62,6 +63,29 @@ def test_upsert_moves_and_removes_rows_and_spares_other_partitions(spark, items)
     assert [Path(folder).name for folder in items.superseded_folders()] == ["part=1", "part=2"]
 
 
+def test_a_large_upsert_shuffles_keys_rather_than_rows(spark, warehouse, monkeypatch, settings, stages):
+    def wide_rows(first: int, end: int, part: str):
+        text = " || ".join(f"sha2(string(id + {first} + {n}.5), 512)" for n in range(4))
+        return spark.range(first, end, 1, 1).selectExpr("nullif(id, 19999)", text, part).toDF("key", "text", "part")
+
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    old, new = wide_rows(0, 20_000, "1"), wide_rows(19_900, 40_000, "if(id % 1000 = 0, 2, 1)")
+    table = warehouse.table("wide", schemas.struct(key=schemas.LONG, text=STRING, part=INT), ["part"])
+    table.append(old)
+    all_rows = sum(stage.shuffleWriteBytes() for stage in stages())
+    table.upsert(new, ["key"])
+    assert sum(stage.shuffleWriteBytes() for stage in stages()) < all_rows / 5
+    assert_same(table.read(), old.where("key < 19900").union(new))
+
+
+def test_a_full_bloom_filter_drops_no_row_wrongly(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "_FILTER_WORDS", 2)
+    odd = joins.Lookup.of(spark.range(1, 2000, 2))
+    assert_same(joins.without_keys(spark.range(2000), odd, ["id"]), spark.range(0, 2000, 2))
+
+
 def test_a_table_at_a_relative_path_can_be_registered(spark, items):
     relative = replace(items, path=os.path.relpath(items.path))
     assert_same(spark.table(relative.register("nearby", "items")), items.read())

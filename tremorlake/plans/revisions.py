@@ -10,7 +10,7 @@ from tremorlake.operators.ordered import versions
 from tremorlake.plans.load import loadable, to_raw_rows
 from tremorlake.plans.star import ModelResult, revise_models
 from tremorlake.plans.warehouse import Warehouse
-from tremorlake.sources.scratch import materialize
+from tremorlake.sources.scratch import materialize, store_iteration
 from tremorlake.sources.tables import Table
 
 # A change in any of these makes a new version of an event.
@@ -50,12 +50,15 @@ def revise_star_schema(reports: DataFrame, geocoder: Geocoder, warehouse: Wareho
     """
     listed, finished = revised_events(warehouse), warehouse.table("finished_revisions", _REVISION)
     revision_no = (finished.read().agg(F.max("revision_no")).first()[0] or 0) + 1
+    resumed = not listed.read().where(f"revision_no = {revision_no}").isEmpty()
     changes = _changes(reports, warehouse.raw, geocoder)
     entries = changes.withColumn("revision_no", F.lit(revision_no)).select(listed.schema.names)
     listed.append_new(entries, listed.schema.names, among=f"revision_no = {revision_no}")
     _apply(changes, warehouse.raw)
     pending = listed.read().where(f"revision_no = {revision_no}")
-    results = revise_models(pending, warehouse)
+    # What a stopped call has merged already is not among the changes, and must come from the raw table.
+    rows = None if resumed else changes.where("outcome != 'deleted'").drop("outcome")
+    results = revise_models(pending, warehouse, rows)
     finished.append(pending.select("revision_no").limit(1))
     return results
 
@@ -92,8 +95,11 @@ def _changes(reports: DataFrame, raw: Table, geocoder: Geocoder | None) -> DataF
     unmoved = "longitude = stored.longitude AND latitude = stored.latitude"
     labels = {name: F.expr(f"if({unmoved}, stored.{name}, NULL)") for name in ("country", "region")}
     effective = applying.where("stored IS NOT NULL OR NOT status <=> 'deleted'")
-    changes = materialize(effective.withColumns({"outcome": F.expr(outcome), **labels}).drop("stored"))
-    return changes if geocoder is None else geocoder.label(changes)
+    changes = effective.withColumns({"outcome": F.expr(outcome), **labels}).drop("stored")
+    if geocoder is None:
+        return materialize(changes)
+    # Every table reads the changes, most of them only a few columns, so they are labelled once and stored as a table.
+    return store_iteration(geocoder.label(materialize(changes.drop(*labels))))[0]
 
 
 def _apply(changes: DataFrame, raw: Table) -> None:
