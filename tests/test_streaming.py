@@ -62,6 +62,18 @@ def test_faulty_files_and_features_are_quarantined(spark, warehouse, tmp_path):
     assert_same(quarantined, [(1, 1, "incomplete"), (2, -1, "malformed"), (4, -1, "malformed")])
 
 
+def test_many_small_files_are_listed_and_read_by_few_tasks(spark, warehouse, tmp_path, settings, stages):
+    settings({"spark.sql.files.maxPartitionBytes": "1m"})
+    cores, landing = spark.sparkContext.defaultParallelism, str(tmp_path / "landing")
+    expected = [(number, f"e{number}") for number in range(4 * cores + 40)]
+    answers = [response(number, [record(event_id)]) for number, event_id in expected]
+    feed.save_responses(frame(spark, schemas.RESPONSE, answers), landing)
+    stages()
+    catch_up(ingest.ingest_feed_files(landing, warehouse))
+    assert max(stage.numTasks() for stage in stages()) < len(expected) / 2
+    assert_same(ingest.feed_records(warehouse).read().select("response_id", "event_id"), expected)
+
+
 def test_a_repeated_batch_adds_no_fact_row(run, warehouse):
     run(ingest.maintain_star_schema, schemas.RAW_EVENT, [stored("a", code=None, region=None), stored("b")])
     fact = warehouse.star()["fact_table"].selectExpr("event_id", "network_event_code", "location_key IS NULL")
